@@ -68,7 +68,8 @@ def walk_forward_folds(rows: DataFrame, folds: int = 30, min_rows: int = 45) ->
               .withColumn("_n", F.count(F.lit(1)).over(by_code))
               .where(F.col("_n") >= min_rows))
     first_fold = F.greatest(F.lit(0), F.col("_rn") - (F.col("_n") - folds))
-    spread = ranked.withColumn("fold", F.explode(F.sequence(first_fold, F.lit(folds - 1))))
+    spread = (ranked.where(first_fold <= folds - 1)
+              .withColumn("fold", F.explode(F.sequence(first_fold, F.lit(folds - 1)))))
     test_rn = F.col("_n") - folds + F.col("fold")
     return (spread.where(F.col("_rn") <= test_rn)
             .withColumn("role", F.when(F.col("_rn") == test_rn, F.lit("test")).otherwise(F.lit("train")))
