@@ -24,7 +24,8 @@ CASES = {
     "frame_occupancy": (footfall.frame_occupancy, footfall.FRAME_OCCUPANCY_SQL),
     "feed_throughput": (footfall.feed_throughput, footfall.FEED_THROUGHPUT_SQL),
     "running_dwell": (footfall.running_dwell, footfall.RUNNING_DWELL_SQL),
-    "rolling_average_dwell": (footfall.camera_dwell, footfall.ROLLING_AVERAGE_DWELL_SQL),
+    "rolling_average_dwell": (footfall.rolling_average_dwell, footfall.ROLLING_AVERAGE_DWELL_SQL),
+    "camera_dwell": (footfall.camera_dwell, footfall.CAMERA_DWELL_SQL),
     "store_dwell_ticks": (footfall.store_dwell_ticks, footfall.STORE_DWELL_TICKS_SQL),
     "scan_dwell_hold": (footfall.scan_dwell_hold, footfall.SCAN_DWELL_HOLD_SQL),
     "scan_dwell_consume": (footfall.scan_dwell_consume, footfall.SCAN_DWELL_CONSUME_SQL),

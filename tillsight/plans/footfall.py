@@ -110,7 +110,7 @@ SELECT frame_id, camera_id, track_id, ts,
 FROM ({PERSON_DETECTIONS_SQL}) d
 """
 
-ROLLING_AVERAGE_DWELL_SQL = f"""
+CAMERA_DWELL_SQL = f"""
 WITH d AS ({PERSON_DETECTIONS_SQL}),
 ticks AS (SELECT DISTINCT store_id, camera_id, date_trunc('second', timezone('UTC', ts)) AS tick FROM frames),
 firsts AS (SELECT camera_id, track_id, min(ts) AS first FROM d GROUP BY 1, 2),
@@ -124,10 +124,14 @@ SELECT k.store_id, k.camera_id, k.tick, coalesce(per.avg_dwell_sec, 0.0) AS avg_
 FROM ticks k LEFT JOIN per USING (camera_id, tick)
 """
 
+ROLLING_AVERAGE_DWELL_SQL = f"""
+SELECT camera_id, tick, avg_dwell_sec, n_tracks FROM ({CAMERA_DWELL_SQL}) c
+"""
+
 STORE_DWELL_TICKS_SQL = f"""
 SELECT store_id, tick, CASE WHEN sum(n_tracks) > 0 THEN sum(avg_dwell_sec * n_tracks) / sum(n_tracks)
                             ELSE 0.0 END AS avg_dwell_sec, sum(n_tracks) AS n_tracks
-FROM ({ROLLING_AVERAGE_DWELL_SQL}) c GROUP BY 1, 2
+FROM ({CAMERA_DWELL_SQL}) c GROUP BY 1, 2
 """
 
 _SCANS = """(SELECT scan_id, store_id, timezone('UTC', ts) AS ts FROM (SELECT DISTINCT ON (scan_id) * FROM scan_lines)

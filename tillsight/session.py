@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -37,12 +38,55 @@ def build_session(app_name: str = "tillsight", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make sure calendar functions see UTC, whatever session the caller passes."""
+    """Make sure calendar functions see UTC and Python workers can import this package."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per application (like ``--py-files``).
+
+    Grouped model fits run in Python workers, which must import the package.
+    An installed package (under site-packages) is assumed present everywhere.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if app in _SHIPPED or "site-packages" in pkg_dir:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="tillsight-pkg-"), "tillsight.zip")
+    root = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions for grouped model fits: enough tasks to keep every core busy.
+
+    Fit inputs are small (aggregated series) while each group costs real CPU,
+    so size-based coalescing would put all fits into one task; the fit stages
+    therefore repartition explicitly to at least three tasks per core.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 3 * spark.sparkContext.defaultParallelism)
+
+
+def for_fits(df, *keys: str):
+    """Hash-partition ``df`` on the group keys with a fixed task count (not coalesced)."""
+    return df.repartition(fit_partitions(df.sparkSession), *keys)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and written tables.
 
