@@ -10,12 +10,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import demand, features, footfall, reports, series
 from ..operators import tags as stream_tags_ops
 from ..session import new_output_path
-from ..sources.tables import invoice_lines, tag_map
+from ..sources.tables import frames, invoice_lines, tag_map
 from ..streaming import footfall as stream_footfall
 from ..streaming import tags as stream_tags
 from ..streaming.io import Changelog, read_stream
+from ..streaming.recommendations import Recommender
 
 
 def stream_track_state(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -59,3 +61,32 @@ def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
              .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     return registry.newest()
+
+
+def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                              root: str | None = None) -> DataFrame:
+    """Per scan as it arrives: product (assigning new tags), live dwell, next-day need and advice."""
+    root = root or new_output_path(spark, "live_recommendations")
+    lines = invoice_lines(spark, data_dir)
+    panel = series.build_daily_panel(lines)
+    static = os.path.join(root, "static")
+    features.next_step_features(panel).write.mode("overwrite").parquet(os.path.join(static, "next_rows"))
+    demand.train_demand_models(features.lag_features(panel)).write.mode("overwrite").parquet(
+        os.path.join(static, "models"))
+    reports.average_line_quantity(lines).write.mode("overwrite").parquet(os.path.join(static, "averages"))
+    f = frames(spark, data_dir)
+    ticks = footfall.store_dwell_ticks(footfall.rolling_average_dwell(f, footfall.person_detections(f, dedupe=False)))
+    ticks.write.mode("overwrite").parquet(os.path.join(static, "ticks"))
+    no_tags = spark.createDataFrame([], "stock_code string")
+    stream_tags_ops.unmapped_candidates(lines, no_tags).write.mode("overwrite").parquet(os.path.join(static, "cands"))
+    registry = stream_tags.TagRegistry(spark, root, tag_map(spark, data_dir),
+                                       spark.read.parquet(os.path.join(static, "cands")))
+    registry.initialise()
+    stored = {name: spark.read.parquet(os.path.join(static, name))
+              for name in ("next_rows", "models", "averages", "ticks")}
+    rec = Recommender(spark, root, registry, stored["next_rows"], stored["models"], stored["averages"], stored["ticks"])
+    scans = read_stream(spark, data_dir, "scan_lines", max_files_per_trigger)
+    query = (scans.writeStream.foreachBatch(rec.process)
+             .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(rec.out).drop("batch")
