@@ -16,10 +16,6 @@ from ..functions import strip_edges
 REQUIRED_COLUMNS = ["StockCode", "Description", "Quantity", "InvoiceDate", "People_Count", "Time_Spent"]
 TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "M/d/yyyy H:mm"]
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-MAX_FIELDS = 64
-_NEVER = "\u0001\u0002"
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": _NEVER, "mode": "PERMISSIVE"}
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 
 
 def decoded_lines(feed: DataFrame) -> DataFrame:
@@ -34,25 +30,27 @@ def decoded_lines(feed: DataFrame) -> DataFrame:
     return joined.select("file_name", "line_no", "line", F.regexp_replace(text, "\r$", "").alias("text"))
 
 
-def field_count(text) -> F.Column:
-    """Number of CSV fields: one more than the commas outside quoted sections."""
-    unquoted = F.regexp_replace(text, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+# A comma outside double-quoted sections (an even number of quotes follows it).
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def split_fields(text) -> F.Column:
-    """CSV fields of a line (quotes and doubled quotes honoured); empty fields are '' and
-    positions past the line's last field are NULL."""
-    parsed = F.from_csv(text, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    n = field_count(text)
-    return F.transform(F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)]),
-                       lambda x, i: F.when(i < n, F.coalesce(x, F.lit(""))))
+    """CSV fields of a line, unquoted: quoted fields may hold commas and doubled quotes."""
+    def unquote(x):
+        inner = F.regexp_extract(x, r'^"(.*)"$', 1)
+        return F.when(x.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+
+    return F.transform(F.split(text, FIELD_SEPARATOR, -1), unquote)
+
+
+def field_count(fields) -> F.Column:
+    return F.size(fields)
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Per file: header names (trimmed) and field count, from line 1."""
     head = lines.where(F.col("line_no") == 1).select("file_name", split_fields(F.col("text")).alias("_f"))
-    names = F.transform(F.filter("_f", lambda x: x.isNotNull()), lambda x: strip_edges(x))
+    names = F.transform("_f", lambda x: strip_edges(x))
     return head.select("file_name", names.alias("names")).select("file_name", "names",
                                                                   F.size("names").alias("n_fields"))
 
@@ -74,18 +72,19 @@ def _body(feed: DataFrame) -> DataFrame:
     h = headers(lines)
     body = (lines.where((F.col("line_no") > 1) & (F.trim("text") != ""))
             .withColumn("fields", split_fields(F.col("text"))))
-    return body.join(h, "file_name", "left").withColumn("n_line_fields", field_count(F.col("text")))
+    return body.join(h, "file_name", "left").withColumn("n_line_fields", field_count(F.col("fields")))
 
 
 def read_sales_tolerant(feed: DataFrame) -> DataFrame:
     """Lines with at most as many fields as the header, padded with NULL to the header's width."""
     body = _body(feed).where(F.col("n_line_fields") <= F.col("n_fields"))
-    return body.select("file_name", "line_no", F.slice("fields", 1, F.col("n_fields")).alias("fields"))
+    padded = F.transform(F.sequence(F.lit(1), F.col("n_fields")), lambda i: F.try_element_at("fields", i))
+    return body.select("file_name", "line_no", padded.alias("fields"))
 
 
 def _pick(name: str) -> F.Column:
     pos = F.array_position(F.col("names"), name)
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def _text(c: F.Column) -> F.Column:
