@@ -20,9 +20,16 @@ from ..streaming.io import Changelog, read_stream
 from ..streaming.recommendations import Recommender
 
 
+def _source(spark: SparkSession, data_dir: str, table: str, landed: str | None, max_files: int | None) -> DataFrame:
+    """The table's rows as a stream: ``<data_dir>/<table>.parquet``, or every file landed in ``landed``."""
+    if landed:
+        return read_stream(spark, landed, None, max_files)
+    return read_stream(spark, data_dir, table, max_files)
+
+
 def stream_track_state(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                       root: str | None = None) -> DataFrame:
-    frames = read_stream(spark, data_dir, "frames", max_files_per_trigger)
+                       root: str | None = None, landed: str | None = None) -> DataFrame:
+    frames = _source(spark, data_dir, "frames", landed, max_files_per_trigger)
     log = Changelog(spark, "track_state", root)
     log.run(stream_footfall.track_state(frames))
     return log.current(["camera_id", "track_id"]).select("camera_id", "track_id", "first_seen", "last_seen",
@@ -30,16 +37,16 @@ def stream_track_state(spark: SparkSession, data_dir: str, max_files_per_trigger
 
 
 def stream_average_dwell(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                         root: str | None = None) -> DataFrame:
-    frames = read_stream(spark, data_dir, "frames", max_files_per_trigger)
+                         root: str | None = None, landed: str | None = None) -> DataFrame:
+    frames = _source(spark, data_dir, "frames", landed, max_files_per_trigger)
     log = Changelog(spark, "dwell_ticks", root)
     log.run(stream_footfall.average_dwell(frames))
     return log.current(["camera_id", "tick"]).select("camera_id", "tick", "avg_dwell_sec", "n_tracks")
 
 
 def latest_status(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                  root: str | None = None) -> DataFrame:
-    scans = read_stream(spark, data_dir, "scan_lines", max_files_per_trigger)
+                  root: str | None = None, landed: str | None = None) -> DataFrame:
+    scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
     effective = stream_tags_ops.latest_tag_map(tag_map(spark, data_dir))
     log = Changelog(spark, "latest_status", root)
     log.run(stream_tags.latest_status(scans, effective))
@@ -47,7 +54,7 @@ def latest_status(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 
 def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, landed: str | None = None) -> DataFrame:
     """Keep the tag map current as scans arrive; return the newest version."""
     root = root or new_output_path(spark, "tag_registry")
     no_tags = spark.createDataFrame([], "stock_code string")
@@ -56,7 +63,7 @@ def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
         cand_path)
     registry = stream_tags.TagRegistry(spark, root, tag_map(spark, data_dir), spark.read.parquet(cand_path))
     registry.initialise()
-    scans = read_stream(spark, data_dir, "scan_lines", max_files_per_trigger)
+    scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
     query = (scans.writeStream.foreachBatch(registry.process)
              .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -64,7 +71,7 @@ def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
 
 
 def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-                              root: str | None = None) -> DataFrame:
+                              root: str | None = None, landed: str | None = None) -> DataFrame:
     """Per scan as it arrives: product (assigning new tags), live dwell, next-day need and advice."""
     root = root or new_output_path(spark, "live_recommendations")
     lines = invoice_lines(spark, data_dir)
@@ -85,7 +92,7 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
     stored = {name: spark.read.parquet(os.path.join(static, name))
               for name in ("next_rows", "models", "averages", "ticks")}
     rec = Recommender(spark, root, registry, stored["next_rows"], stored["models"], stored["averages"], stored["ticks"])
-    scans = read_stream(spark, data_dir, "scan_lines", max_files_per_trigger)
+    scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
     query = (scans.writeStream.foreachBatch(rec.process)
              .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
