@@ -122,23 +122,38 @@ def assign_new_tags(events: DataFrame, tag_map: DataFrame, lines: DataFrame,
             .select("rfid_uid", "rank", "first_scan_id", "stock_code", "description"))
 
 
-def debounce(events: DataFrame, key: str, gap_seconds: float, order: list[str]) -> DataFrame:
+def debounce(events: DataFrame, key: str, gap_seconds: float, order: list[str],
+             bucket_seconds: int = 3600) -> DataFrame:
     """Keep an event only if it comes ``gap_seconds`` after the last *kept* event of its key.
 
     Events split into bursts wherever the gap to the previous event is at least
     ``gap_seconds`` (such an event is always kept). Within a burst the kept
     chain is a sequential fold, done with ``aggregate`` over the burst's events
-    in order. Bursts are short: their events are all closer than the gap.
-    Returns the input rows that are kept.
+    in order; bursts are short, as their events are all closer than the gap.
+
+    Ordering windows run per (key, hour) so that a busy key is split over many
+    tasks; the previous event and the open burst are carried across hours by a
+    small per-(key, hour) summary. Returns the input rows that are kept.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
-    w = Window.partitionBy(key).orderBy(*order)
     t_us = F.unix_micros("ts")
-    marked = (events.withColumn("_t", t_us)
-              .withColumn("_prev", F.lag("_t").over(w))
-              .withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_us), 1)
-                          .otherwise(0))
-              .withColumn("_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    e = (events.withColumn("_t", t_us)
+         .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
+         .withColumn("_prev", F.lag("_t").over(in_bucket)))
+    last_before = (e.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
+                   .select(key, "_b", F.lag("_last").over(by_bucket).alias("_carry_t")))
+    e = (e.join(last_before, [key, "_b"])
+         .withColumn("_prev", F.coalesce("_prev", "_carry_t"))
+         .withColumn("_start", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_us))
+         .withColumn("_open", F.last(F.when(F.col("_start"), F.col("_t")), ignorenulls=True)
+                     .over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    open_before = (e.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_o"))
+                   .select(key, "_b", F.last("_o", ignorenulls=True)
+                           .over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_o")))
+    marked = (e.join(open_before, [key, "_b"])
+              .withColumn("_burst", F.coalesce("_open", "_carry_o")))
     sort_key = F.struct(*[F.col(c) for c in order])
     bursts = marked.groupBy(key, "_burst").agg(
         F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), F.col("_t").alias("t"),
@@ -148,14 +163,16 @@ def debounce(events: DataFrame, key: str, gap_seconds: float, order: list[str])
                     F.array().cast("array<bigint>").alias("kept"),
                     F.lit(0).alias("i"))
 
-    def step(acc, e):
-        keep = acc["last"].isNull() | (e["t"] - acc["last"] >= gap_us)
-        return F.struct(F.when(keep, e["t"]).otherwise(acc["last"]).alias("last"),
-                        F.when(keep, F.array_append(acc["kept"], acc["i"].cast("bigint"))).otherwise(acc["kept"]).alias("kept"),
+    def step(acc, ev):
+        keep = acc["last"].isNull() | (ev["t"] - acc["last"] >= gap_us)
+        return F.struct(F.when(keep, ev["t"]).otherwise(acc["last"]).alias("last"),
+                        F.when(keep, F.array_append(acc["kept"], acc["i"].cast("bigint"))).otherwise(acc["kept"])
+                        .alias("kept"),
                         (acc["i"] + 1).alias("i"))
 
     folded = bursts.select("ev", F.aggregate("ev", init, step)["kept"].alias("kept"))
-    kept = folded.select(F.explode(F.transform("kept", lambda i: F.element_at("ev", (i + 1).cast("int"))["row"])).alias("r"))
+    kept = folded.select(F.explode(F.transform("kept", lambda i: F.element_at("ev", (i + 1).cast("int"))["row"]))
+                         .alias("r"))
     return kept.select("r.*")
 
 
