@@ -103,11 +103,10 @@ def score_rows(rows: DataFrame, models: DataFrame, key: str = "scan_id") -> Data
 
     def score(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            preds = [float(boosting.predict(forest_of(r), np.asarray([[r[f] for f in FEATURES]], float))[0])
-                     for _, r in pdf.iterrows()]
-            yield pd.DataFrame({key: pdf[key], "stock_code": pdf["stock_code"], "prediction": preds})
+            for _, g in pdf.groupby("stock_code", sort=False):
+                preds = boosting.predict(forest_of(g.iloc[0]), g[FEATURES].to_numpy(float))
+                yield pd.DataFrame({key: g[key].to_numpy(), "stock_code": g["stock_code"].to_numpy(),
+                                    "prediction": preds})
 
     key_type = dict(rows.dtypes)[key]
     return joined.mapInPandas(score, f"{key} {key_type}, stock_code string, prediction double")

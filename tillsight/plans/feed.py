@@ -42,7 +42,9 @@ def ingest_sales_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = out_dir or os.path.join(work_dir(spark), "tables", "sales_ingest",
                                    hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
     feed = sales_feed(spark, data_dir)
-    parsed = feed_ops.parse_sales_feed(feed)
+    staged = os.path.join(root, "parsed")
+    feed_ops.parse_sales_feed(feed).write.mode("overwrite").parquet(staged)
+    parsed = spark.read.parquet(staged)
     _append_new(feed_ops.accepted_lines(parsed), os.path.join(root, "sales_lines"), ["file_name", "line_no"])
     _append_new(feed_ops.quarantined_lines(parsed), os.path.join(root, "quarantine"), ["file_name", "line_no"])
     checks = feed_ops.required_columns_check(feed).where("NOT ok")
