@@ -53,8 +53,8 @@ def advice_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FALLBACK_FORECAST_SQL = f"""
-WITH l AS (SELECT stock_code, invoice_ts, {_ZERO.format('quantity')} AS q FROM {_LINES} x
-           WHERE invoice_ts IS NOT NULL),
+WITH l AS (SELECT stock_code, timezone('UTC', invoice_ts) AS invoice_ts, {_ZERO.format('quantity')} AS q
+           FROM {_LINES} x WHERE invoice_ts IS NOT NULL),
 last AS (SELECT stock_code, max(invoice_ts) AS last_ts FROM l GROUP BY 1),
 trail AS (SELECT l.stock_code, sum(q) / 31.0 AS mean_daily FROM l JOIN last USING (stock_code)
           WHERE l.invoice_ts >= last.last_ts - INTERVAL 30 DAY GROUP BY 1),

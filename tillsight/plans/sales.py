@@ -163,13 +163,13 @@ FROM days d LEFT JOIN s2 USING (code, date) JOIN first_desc f USING (code)
 """
 
 DAILY_TRAILING_SQL = f"""
-WITH l AS (SELECT stock_code, invoice_ts, {_ZERO.format('quantity')} AS q FROM {_LINES} x
-           WHERE invoice_ts IS NOT NULL),
+WITH l AS (SELECT stock_code, timezone('UTC', invoice_ts) AS invoice_ts, {_ZERO.format('quantity')} AS q
+           FROM {_LINES} x WHERE invoice_ts IS NOT NULL),
 last AS (SELECT stock_code, max(invoice_ts) AS last_ts FROM l GROUP BY 1),
-sums AS (SELECT l.stock_code, {_UTC_DATE.format('l.invoice_ts')} AS date, sum(q) AS q
+sums AS (SELECT l.stock_code, CAST(l.invoice_ts AS DATE) AS date, sum(q) AS q
          FROM l JOIN last USING (stock_code) WHERE l.invoice_ts >= last.last_ts - INTERVAL 90 DAY GROUP BY 1, 2),
-days AS (SELECT stock_code, CAST(unnest(generate_series({_UTC_DATE.format('last_ts')} - INTERVAL 90 DAY,
-                {_UTC_DATE.format('last_ts')}, INTERVAL 1 DAY)) AS DATE) AS date FROM last)
+days AS (SELECT stock_code, CAST(unnest(generate_series(CAST(last_ts AS DATE) - INTERVAL 90 DAY,
+                CAST(last_ts AS DATE), INTERVAL 1 DAY)) AS DATE) AS date FROM last)
 SELECT d.stock_code, d.date, coalesce(sums.q, 0.0) AS quantity FROM days d LEFT JOIN sums USING (stock_code, date)
 """
 
@@ -197,8 +197,8 @@ FROM {_LINES} x WHERE stock_code IS NOT NULL GROUP BY 1
 """
 
 PRODUCT_SUMMARY_SQL = f"""
-WITH l AS (SELECT stock_code, description, line_id, invoice_ts, {_ZERO.format('quantity')} AS q
-           FROM {_LINES} x WHERE invoice_ts IS NOT NULL),
+WITH l AS (SELECT stock_code, description, line_id, timezone('UTC', invoice_ts) AS invoice_ts,
+                  {_ZERO.format('quantity')} AS q FROM {_LINES} x WHERE invoice_ts IS NOT NULL),
 last AS (SELECT stock_code, max(invoice_ts) AS last_ts FROM l GROUP BY 1),
 trail AS (SELECT l.stock_code, sum(q) AS s FROM l JOIN last USING (stock_code)
           WHERE l.invoice_ts >= last.last_ts - INTERVAL 90 DAY GROUP BY 1)
