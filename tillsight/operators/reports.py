@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import is_present, strip_edges, trunc_toward_zero, utc_date, zero_if_missing
+from ..functions import is_present, strip_edges, trunc_toward_zero, zero_if_missing
 from .cleaning import dated_lines, net_quantity_lines, priced_lines, report_lines, unique_lines
 from .series import trailing_daily
 

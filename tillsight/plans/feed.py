@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import work_dir
+from ..session import table_path
 from ..sources import sales_feed as feed_ops
 from ..sources.tables import sales_feed
 
@@ -39,8 +38,7 @@ def ingest_sales_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     is new, so a rerun over the same files adds nothing. Returns the stored
     sales lines.
     """
-    root = out_dir or os.path.join(work_dir(spark), "tables", "sales_ingest",
-                                   hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
+    root = out_dir or table_path(spark, "sales_ingest", data_dir)
     feed = sales_feed(spark, data_dir)
     staged = os.path.join(root, "parsed")
     feed_ops.parse_sales_feed(feed).write.mode("overwrite").parquet(staged)

@@ -13,7 +13,7 @@ from ..operators import reports, series
 from ..operators.arima import ar_difference_forecast, order_grid, seasonal_search
 from ..operators.stockplan import daily_seasonal_models, plan_lines
 from ..operators.stockplan import stock_plan as _stock_plan
-from ..session import work_dir
+from ..session import table_path
 from ..sources.sinks import read_keyed_table, write_keyed_table
 from ..sources.tables import invoice_lines
 
@@ -81,7 +81,7 @@ def stock_plan(spark: SparkSession, data_dir: str, horizon: int = 14, out_dir: s
     """
     lines = invoice_lines(spark, data_dir)
     plan, models = _stock_plan(lines, _plan_start(lines), horizon)
-    root = out_dir or os.path.join(work_dir(spark), "tables")
+    root = out_dir or os.path.dirname(table_path(spark, "stock_plan", data_dir))
     write_keyed_table(models, os.path.join(root, "stock_plan_models"), ["stock_code"])
     stored_models = read_keyed_table(spark, os.path.join(root, "stock_plan_models"))
     plan, _ = _stock_plan(lines, _plan_start(lines), horizon, models=stored_models)

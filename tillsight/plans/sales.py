@@ -7,13 +7,11 @@ tables; the tests compare the two.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, reports, series
 from ..operators.features import history_gate as _history_gate
-from ..session import work_dir
+from ..session import table_path
 from ..sources.sinks import read_keyed_table, write_keyed_table
 from ..sources.tables import invoice_lines
 
@@ -31,7 +29,7 @@ def build_daily_panel(spark: SparkSession, data_dir: str, path: str | None = Non
 
     A rebuild overwrites the stored panel whole.
     """
-    path = path or os.path.join(work_dir(spark), "tables", "daily_panel")
+    path = path or table_path(spark, "daily_panel", data_dir)
     panel = series.build_daily_panel(invoice_lines(spark, data_dir))
     write_keyed_table(panel, path, ["stock_code", "date"])
     return read_keyed_table(spark, path)

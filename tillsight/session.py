@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -105,6 +106,12 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable folder for a table derived from ``data_dir`` (rebuilds replace it)."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return os.path.join(work_dir(spark), "tables", tag, name)
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared work folder."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
