@@ -97,3 +97,20 @@ def test_registry_equals_batch_assignment(spark):
             .unionByName(assigned.select((F.lit(top) + F.col("rank")).alias("entry_no"), "rfid_uid", "stock_code",
                                          "description", F.lit("assigned").alias("source"))))
     assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns), context="registry")
+
+
+def test_stream_lockout_equals_batch_with_late_files(spark):
+    d = data_dir("odd")
+    base = tempfile.mkdtemp(prefix="stream-")
+    s = scan_lines(spark, d)
+    folder = os.path.join(base, "landed")
+    _land(s, folder, 3, "scan_id", [1, 0])
+    root = os.path.join(base, "lockout")
+    streams.stream_debounce_scans(spark, d, 1, root=root, landed=folder)
+    more = os.path.join(base, "more")
+    _land(s, more, 3, "scan_id", [2])
+    for name in os.listdir(more):
+        os.replace(os.path.join(more, name), os.path.join(folder, "late-" + name))
+    got = streams.stream_debounce_scans(spark, d, 1, root=root, landed=folder)
+    want = tag_jobs.debounce_scans(spark, d)
+    assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns), context="lockout")

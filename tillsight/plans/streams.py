@@ -97,3 +97,12 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
              .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(rec.out).drop("batch")
+
+
+def stream_debounce_scans(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                          root: str | None = None, landed: str | None = None) -> DataFrame:
+    """The one-second reader lockout over scan lines read as a stream; the kept scans."""
+    scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
+    log = Changelog(spark, "lockout", root)
+    log.run(stream_tags.stream_lockout(scans))
+    return log.current(["scan_id"]).where("kept").select("scan_id", "reader_id", "ts", "rfid_uid")
