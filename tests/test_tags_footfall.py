@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.plans import footfall, tags
 
@@ -61,3 +62,19 @@ def test_approx_distinct_within_bounds(spark, folder):
     assert set(got_v) == set(exact_v)
     for k, n in exact_v.items():
         assert abs(got_v[k] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_hold_with_daily_summary_equals_full_history(spark):
+    from tillsight.operators.asof import attach_latest, daily_last, prior_values
+    from tillsight.operators.tags import scan_events
+    from tillsight.sources.tables import scan_lines
+
+    d = data_dir("odd")
+    events = scan_events(scan_lines(spark, d))
+    ticks = footfall.store_dwell_ticks(spark, d)
+    full = attach_latest(events, ticks, mode="hold")
+    days = events.select("store_id", F.to_date("ts").alias("_day")).distinct()
+    own_days = ticks.join(days, (ticks["store_id"] == days["store_id"]) & (F.to_date(ticks["tick"]) == days["_day"]),
+                          "left_semi")
+    bounded = attach_latest(events, own_days, mode="hold", prior=prior_values(events, daily_last(ticks)))
+    assert_same_rows(rows_of_spark(bounded, full.columns), rows_of_spark(full, full.columns), context="hold")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import demand, features, footfall, reports, series
 from ..operators import tags as stream_tags_ops
@@ -18,6 +19,7 @@ from ..streaming import footfall as stream_footfall
 from ..streaming import tags as stream_tags
 from ..streaming.io import Changelog, read_stream
 from ..streaming.recommendations import Recommender
+from ..operators.asof import daily_last
 
 
 def _source(spark: SparkSession, data_dir: str, table: str, landed: str | None, max_files: int | None) -> DataFrame:
@@ -83,15 +85,19 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
     reports.average_line_quantity(lines).write.mode("overwrite").parquet(os.path.join(static, "averages"))
     f = frames(spark, data_dir)
     ticks = footfall.store_dwell_ticks(footfall.rolling_average_dwell(f, footfall.person_detections(f, dedupe=False)))
-    ticks.write.mode("overwrite").parquet(os.path.join(static, "ticks"))
+    (ticks.withColumn("day", F.to_date("tick")).write.mode("overwrite").partitionBy("store_id", "day")
+     .parquet(os.path.join(static, "ticks")))
+    daily_last(spark.read.parquet(os.path.join(static, "ticks"))).write.mode("overwrite").parquet(
+        os.path.join(static, "tick_days"))
     no_tags = spark.createDataFrame([], "stock_code string")
     stream_tags_ops.unmapped_candidates(lines, no_tags).write.mode("overwrite").parquet(os.path.join(static, "cands"))
     registry = stream_tags.TagRegistry(spark, root, tag_map(spark, data_dir),
                                        spark.read.parquet(os.path.join(static, "cands")))
     registry.initialise()
     stored = {name: spark.read.parquet(os.path.join(static, name))
-              for name in ("next_rows", "models", "averages", "ticks")}
-    rec = Recommender(spark, root, registry, stored["next_rows"], stored["models"], stored["averages"], stored["ticks"])
+              for name in ("next_rows", "models", "averages", "ticks", "tick_days")}
+    rec = Recommender(spark, root, registry, stored["next_rows"], stored["models"], stored["averages"], stored["ticks"],
+                      stored["tick_days"])
     scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
     query = (scans.writeStream.foreachBatch(rec.process)
              .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
