@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,11 @@ def ingest_sales_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or table_path(spark, "sales_ingest", data_dir)
     feed = sales_feed(spark, data_dir)
-    staged = os.path.join(root, "parsed")
-    feed_ops.parse_sales_feed(feed).write.mode("overwrite").parquet(staged)
+    staged = os.path.join(root, "parsed", uuid.uuid4().hex)
+    feed_ops.parse_sales_feed(feed).write.parquet(staged)
     parsed = spark.read.parquet(staged)
     _append_new(feed_ops.accepted_lines(parsed), os.path.join(root, "sales_lines"), ["file_name", "line_no"])
     _append_new(feed_ops.quarantined_lines(parsed), os.path.join(root, "quarantine"), ["file_name", "line_no"])
     checks = feed_ops.required_columns_check(feed).where("NOT ok")
-    checks.write.mode("overwrite").parquet(os.path.join(root, "rejected_files"))
+    checks.write.mode("append").parquet(os.path.join(root, "rejected_files"))
     return spark.read.parquet(os.path.join(root, "sales_lines")).select(*feed_ops.SALES_COLUMNS)

@@ -64,7 +64,7 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ]
     preds_path = os.path.join(root, "backtest")
     rows = features.lag_features(panel)
-    demand.walk_forward_backtest(features.walk_forward_folds(rows)).write.mode("overwrite").parquet(preds_path)
+    demand.walk_forward_backtest(features.walk_forward_folds(rows)).write.parquet(preds_path)
     preds = spark.read.parquet(preds_path)
     parts.append(_long(demand.backtest_metrics(preds), "backtest", F.col("stock_code"), F.lit("metrics"),
                        {"mae": "mae", "rmse": "rmse", "r2": "r2"}))

@@ -61,7 +61,7 @@ def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
     root = root or new_output_path(spark, "tag_registry")
     no_tags = spark.createDataFrame([], "stock_code string")
     cand_path = os.path.join(root, "candidates")
-    stream_tags_ops.unmapped_candidates(invoice_lines(spark, data_dir), no_tags).write.mode("overwrite").parquet(
+    stream_tags_ops.unmapped_candidates(invoice_lines(spark, data_dir), no_tags).write.mode("ignore").parquet(
         cand_path)
     registry = stream_tags.TagRegistry(spark, root, tag_map(spark, data_dir), spark.read.parquet(cand_path))
     registry.initialise()
@@ -79,18 +79,18 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
     lines = invoice_lines(spark, data_dir)
     panel = series.build_daily_panel(lines)
     static = os.path.join(root, "static")
-    features.next_step_features(panel).write.mode("overwrite").parquet(os.path.join(static, "next_rows"))
-    demand.train_demand_models(features.lag_features(panel)).write.mode("overwrite").parquet(
+    features.next_step_features(panel).write.mode("ignore").parquet(os.path.join(static, "next_rows"))
+    demand.train_demand_models(features.lag_features(panel)).write.mode("ignore").parquet(
         os.path.join(static, "models"))
-    reports.average_line_quantity(lines).write.mode("overwrite").parquet(os.path.join(static, "averages"))
+    reports.average_line_quantity(lines).write.mode("ignore").parquet(os.path.join(static, "averages"))
     f = frames(spark, data_dir)
     ticks = footfall.store_dwell_ticks(footfall.rolling_average_dwell(f, footfall.person_detections(f, dedupe=False)))
-    (ticks.withColumn("day", F.to_date("tick")).write.mode("overwrite").partitionBy("store_id", "day")
+    (ticks.withColumn("day", F.to_date("tick")).write.mode("ignore").partitionBy("store_id", "day")
      .parquet(os.path.join(static, "ticks")))
-    daily_last(spark.read.parquet(os.path.join(static, "ticks"))).write.mode("overwrite").parquet(
+    daily_last(spark.read.parquet(os.path.join(static, "ticks"))).write.mode("ignore").parquet(
         os.path.join(static, "tick_days"))
     no_tags = spark.createDataFrame([], "stock_code string")
-    stream_tags_ops.unmapped_candidates(lines, no_tags).write.mode("overwrite").parquet(os.path.join(static, "cands"))
+    stream_tags_ops.unmapped_candidates(lines, no_tags).write.mode("ignore").parquet(os.path.join(static, "cands"))
     registry = stream_tags.TagRegistry(spark, root, tag_map(spark, data_dir),
                                        spark.read.parquet(os.path.join(static, "cands")))
     registry.initialise()
