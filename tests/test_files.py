@@ -14,7 +14,7 @@ def test_tag_map_round_trip_and_missing(spark):
     df = spark.createDataFrame(rows, files.TAG_MAP_SCHEMA)
     files.write_tag_map(df, os.path.join(folder, "map"))
     back = files.read_tag_map(spark, os.path.join(folder, "map")).collect()
-    assert [tuple(r) for r in back] == sorted(rows)
+    assert sorted(tuple(r) for r in back) == sorted(rows)
     assert files.read_tag_map(spark, os.path.join(folder, "absent")).count() == 0
 
 
