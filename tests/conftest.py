@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tillsight.session import build_session  # noqa: E402
+from tillsight.session import build_session
 
 SHOP_TABLES = ("invoice_lines", "sales_feed", "tag_map", "scan_lines", "frames")
 
