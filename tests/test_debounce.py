@@ -12,6 +12,7 @@ from tillsight.operators.tags import debounce
 
 @pytest.mark.parametrize("bucket_seconds", [1, 2, 3600])
 def test_debounce_matches_sequential_scan(spark, bucket_seconds):
+    # Made-up reads from two readers, some closer than the lockout, some exactly one second apart.
     random.seed(5)
     base = dt.datetime(2024, 1, 1, 0, 59, 58)
     rows, t = [], 0.0

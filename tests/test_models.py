@@ -83,6 +83,7 @@ def test_stock_plan_gate_and_fallback(spark):
 
 
 def _panel_rows(spark, n_days, code="P", seed=0):
+    # Made-up daily panel rows for one product.
     rng = np.random.default_rng(seed)
     rows = [(code, dt.date(2024, 1, 1) + dt.timedelta(days=i), float(rng.integers(0, 20)),
              float(rng.integers(5, 30)), float(rng.normal(150, 20))) for i in range(n_days)]
