@@ -30,6 +30,7 @@ CASES = {
     "store_dwell_ticks": (footfall.store_dwell_ticks, footfall.STORE_DWELL_TICKS_SQL),
     "scan_dwell_hold": (footfall.scan_dwell_hold, footfall.SCAN_DWELL_HOLD_SQL),
     "scan_dwell_consume": (footfall.scan_dwell_consume, footfall.SCAN_DWELL_CONSUME_SQL),
+    "daily_footfall": (footfall.daily_footfall, footfall.DAILY_FOOTFALL_SQL),
 }
 
 

@@ -146,3 +146,25 @@ def store_dwell_ticks(camera_dwell: DataFrame) -> DataFrame:
                     F.when(F.col("n_tracks") > 0, F.col("_w") / F.col("n_tracks")).otherwise(F.lit(0.0))
                     .alias("avg_dwell_sec"),
                     F.col("n_tracks").cast("bigint").alias("n_tracks")))
+
+
+def daily_footfall(frames: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per shop and UTC day: cameras and frames seen, distinct people, mean dwell and peak occupancy.
+
+    A person is a (camera, track) with a detection that day; their dwell is the
+    span of that day's sightings. Peak occupancy is the most people in one frame.
+    """
+    tracks_in_frame = F.transform(F.filter(_detections(frames), _is_person), lambda d: d["track_id"])
+    occupancy = (frames.select("frame_id", "store_id", "camera_id", "ts",
+                               F.size(F.array_distinct(tracks_in_frame)).alias("people"))
+                 .dropDuplicates(["frame_id"]))
+    per_day = occupancy.groupBy("store_id", utc_date("ts").alias("date")).agg(
+        F.count_distinct("camera_id").alias("cameras"), F.count(F.lit(1)).alias("frames"),
+        F.max("people").alias("peak_people"))
+    tracks = (detections.groupBy("store_id", utc_date("ts").alias("date"), "camera_id", "track_id")
+              .agg(micros_between(F.min("ts"), F.max("ts")).alias("_span")))
+    people = tracks.groupBy("store_id", "date").agg(
+        F.count(F.lit(1)).alias("visitors"), (F.avg("_span") / F.lit(1_000_000.0)).alias("mean_dwell_sec"))
+    return (per_day.join(people, ["store_id", "date"], "left")
+            .select("store_id", "date", "cameras", "frames", F.coalesce("visitors", F.lit(0)).alias("visitors"),
+                    "mean_dwell_sec", "peak_people"))

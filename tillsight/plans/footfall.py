@@ -50,6 +50,11 @@ def store_dwell_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return footfall.store_dwell_ticks(camera_dwell(spark, data_dir))
 
 
+def daily_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = frames(spark, data_dir)
+    return footfall.daily_footfall(f, footfall.person_detections(f, dedupe=False))
+
+
 def _scan_dwell(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     events = tags.scan_events(scan_lines(spark, data_dir))
     return attach_latest(events, store_dwell_ticks(spark, data_dir), mode=mode)
@@ -152,3 +157,17 @@ SELECT scan_id, store_id, ts,
             THEN avg_dwell_sec ELSE 0.0 END AS dwell_sec
 FROM a
 """
+
+DAILY_FOOTFALL_SQL = f"""
+WITH f AS (SELECT frame_id, store_id, camera_id, CAST(timezone('UTC', ts) AS DATE) AS date FROM {_FRAMES} x),
+d AS ({PERSON_DETECTIONS_SQL}),
+occ AS (SELECT f.frame_id, f.store_id, f.camera_id, f.date, count(DISTINCT d.track_id) AS people
+        FROM f LEFT JOIN d USING (frame_id) GROUP BY ALL),
+per_day AS (SELECT store_id, date, count(DISTINCT camera_id) AS cameras, count(*) AS frames,
+                   max(people) AS peak_people FROM occ GROUP BY ALL),
+tracks AS (SELECT store_id, CAST(ts AS DATE) AS date, camera_id, track_id, epoch_us(max(ts)) - epoch_us(min(ts)) AS span
+           FROM d GROUP BY ALL),
+people AS (SELECT store_id, date, count(*) AS visitors, avg(span) / 1e6 AS mean_dwell_sec FROM tracks GROUP BY ALL)
+SELECT p.store_id, p.date, p.cameras, p.frames, coalesce(q.visitors, 0) AS visitors, q.mean_dwell_sec, p.peak_people
+FROM per_day p LEFT JOIN people q USING (store_id, date)
+"""
