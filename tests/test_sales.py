@@ -29,6 +29,7 @@ CASES = {
     "top_codes": (sales.top_codes, sales.TOP_CODES_SQL),
     "recent_frequent_codes": (sales.recent_frequent_codes, sales.RECENT_FREQUENT_CODES_SQL),
     "first_codes": (sales.first_codes, sales.FIRST_CODES_SQL),
+    "sales_by_weekday_hour": (sales.sales_by_weekday_hour, sales.SALES_BY_WEEKDAY_HOUR_SQL),
     "history_gate": (sales.history_gate, sales.HISTORY_GATE_SQL),
     "build_daily_panel": (sales.build_daily_panel, sales.DAILY_PANEL_SQL),
 }

@@ -145,3 +145,10 @@ def footfall_correlation(sparse: DataFrame, min_days: int = 10) -> DataFrame:
     return (stats.where(F.col("n_days") >= min_days)
             .select("stock_code", "n_days",
                     F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")).alias("correlation")))
+
+
+def sales_by_weekday_hour(lines: DataFrame) -> DataFrame:
+    """Report lines per weekday and hour: lines, units, revenue and mean people count."""
+    return (report_lines(lines).groupBy("day_name", "hour")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
+                 F.sum("revenue").alias("revenue"), F.avg("people_count").alias("mean_people")))

@@ -109,6 +109,10 @@ def first_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.first_codes(invoice_lines(spark, data_dir))
 
 
+def sales_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_by_weekday_hour(invoice_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over views named after the tables.
 # ---------------------------------------------------------------------------
@@ -289,3 +293,10 @@ SELECT p.stock_code, panel_days, coalesce(weeks, 0) AS weeks, coalesce(hours, 0)
        coalesce(hours, 0) >= 24 AS hourly_ok, panel_days >= 48 AS backtest_ok
 FROM p LEFT JOIN w USING (stock_code) LEFT JOIN h USING (stock_code)
 """
+
+SALES_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT dayname(timezone('UTC', invoice_ts)) AS day_name, CAST(hour(timezone('UTC', invoice_ts)) AS INTEGER) AS hour,
+       count(*) AS lines, sum(quantity) AS quantity, sum(quantity * CAST(price AS DOUBLE)) AS revenue,
+       avg(people_count) AS mean_people
+FROM {_REPORT} r GROUP BY 1, 2
+"""
