@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from ..session import prepare
 from .blocks import SPACE, TextBlock, split_batch
 
+ENCODE_BYTES = 6 << 20
+
 
 def byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte in byte-level vocabularies.
@@ -206,7 +208,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", ids:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(source.value)
         for batch in batches:
-            for part in split_batch(batch, text):
+            for part in split_batch(batch, text, ENCODE_BYTES):
                 flat, sizes = encoder.encode(part.column(text))
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield _replaced(part, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))

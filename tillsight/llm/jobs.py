@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import bpe, languages, personal, quality, tokenfile
+from . import bpe, contamination, languages, near_duplicates, personal, quality, tokenfile
 
 
 def _tokenizer(name: str) -> str:
@@ -65,3 +65,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the words that repeat benchmark passages, the items they come from, and a verdict."""
+    found = contamination.find_contamination(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                             read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), contamination.contaminated().alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document; the one with the smallest id is kept."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import prepare
-from .bpe import encoder_for, read_tokenizer
+from .bpe import ENCODE_BYTES, encoder_for, read_tokenizer
 from .blocks import split_batch
 
 DIRECTORY_STEP = 512
@@ -107,7 +107,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first = encoder_for(source.value, words_only=True), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in split_batch(batch, "text"):
+            for rows in split_batch(batch, "text", ENCODE_BYTES):
                 ids, sizes = encoder.encode(rows.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 one = [[part], [first], [rows.column("doc_id").to_pylist()], [sizes + 1], [DirectCodes.of(ids).to_bytes()]]
@@ -124,14 +124,14 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows with ``start``: how many ids stand before the row in the whole collection.
 
-    Only one total per part meets in a single task.
+    Only one total per part meets in a single task and is sent to all tasks.
     """
     rows = spark.read.schema(_FILE).parquet(path)
     totals = rows.groupBy("part").agg(
         F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)).alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
-    return rows.join(starts, "part").select((F.col("before") + F.col("first")).alias("start"), "doc_ids", "sizes", "codes")
+    return rows.join(F.broadcast(starts), "part").select((F.col("before") + F.col("first")).alias("start"), "doc_ids", "sizes", "codes")
 
 
 def _documents(rows: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
