@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import bpe, contamination, languages, near_duplicates, personal, quality, tokenfile
+from . import bpe, contamination, languages, near_duplicates, passages, personal, quality, tokenfile
 
 
 def _tokenizer(name: str) -> str:
@@ -80,3 +80,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document; the one with the smallest id is kept."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat a passage found elsewhere, and a digest of the words that stay."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

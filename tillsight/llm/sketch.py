@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +42,32 @@ def rarity(keys: DataFrame) -> Column:
     values = np.zeros(CELLS, dtype=np.int64)
     values[found["cell"].to_numpy()] = found["n"].to_numpy()
     return _shared(keys.sparkSession, np.minimum(values, 2**31 - 1).astype(np.int32))
+
+
+BITS = 27
+
+
+def bitmap(keys: DataFrame) -> Broadcast:
+    """Hashes in the single column of ``keys`` as a bitmap of 16 MB for Python tasks; see ``marked``.
+
+    Each task packs the bits of some chunks, so the driver receives the finished bitmap only.
+    """
+    place = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - BITS)
+    places = keys.select(F.shiftright(place, 16).alias("chunk"), place.bitwiseAND(F.lit(65535)).alias("bit")).distinct()
+
+    def pack(chunk: pa.Table) -> pa.Table:
+        bits = np.zeros(65536, dtype=np.uint8)
+        bits[chunk["bit"].to_numpy()] = 1
+        return pa.table({"chunk": chunk["chunk"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    packed = places.groupBy("chunk").applyInArrow(pack, "chunk long, bits binary").toArrow()
+    whole = np.zeros((1 << BITS - 16, 8192), dtype=np.uint8)
+    for chunk, bits in zip(packed["chunk"].to_pylist(), packed["bits"].to_pylist()):
+        whole[chunk] = np.frombuffer(bits, dtype=np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(whole.ravel())
+
+
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which unsigned hashes may be in a bitmap; those that went in always are."""
+    place = hashes >> np.uint64(64 - BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
