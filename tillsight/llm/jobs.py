@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import bpe, contamination, languages, near_duplicates, passages, personal, quality, tokenfile
+from . import bpe, contamination, fluency, languages, near_duplicates, passages, personal, quality, tokenfile
 
 
 def _tokenizer(name: str) -> str:
@@ -86,3 +86,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat a passage found elsewhere, and a digest of the words that stay."""
     cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document under models learned outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
+    model = fluency.train(docs.where("not held_out"))
+    return fluency.score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
