@@ -34,14 +34,11 @@ def plain_words(text: Column) -> Column:
 
 def _anchors(items: DataFrame, common: Column, window: int) -> DataFrame:
     """One row per item and anchor: the word, the words before it (nearest first) and those after it."""
-    items = items.where(F.size("words") > 0).withColumn("id", F.monotonically_increasing_id())
-    ranked = F.struct(F.get(common, sketch.cell(F.col("word"))).alias("n"), "word", "at")
-    items = items.select("*", F.posexplode("words").alias("at", "word")).groupBy("id").agg(
-        F.first("item_id").alias("item_id"), F.first("words").alias("words"),
-        F.sort_array(F.collect_list(F.struct("at", ranked.alias("rank")))).alias("ranked")).withColumn("size", F.size("words"))
+    ranked = F.transform("words", lambda w, i: F.struct(F.get(common, sketch.cell(w)).alias("n"), w.alias("word"), i.alias("at")))
+    items = items.withColumn("size", F.size("words")).where("size > 0").withColumn("ranked", ranked)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("size") - window + 1))
     items = items.withColumn("anchor", F.explode(F.array_distinct(
-        F.transform(starts, lambda s: F.array_min(F.slice("ranked.rank", s, window))))))
+        F.transform(starts, lambda s: F.array_min(F.slice("ranked", s, window))))))
     at = F.col("anchor.at")
     return items.select(
         "item_id", F.col("anchor.word").alias("word"), F.least("size", F.lit(window)).alias("needed"),
@@ -74,13 +71,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     kept = [c for c in docs.columns if c not in (text, "n_words", "n_hit", "items")]
     docs = docs.select(F.struct(*kept).alias("row"), plain_words(F.col(text)).alias("words"))
     items = items.select(F.col(item_id).alias("item_id"), plain_words(F.col(item_text)).alias("words"))
-    common = sketch.rarity(docs.select(F.explode("words")))
+    # An outer explode saves a filter for empty texts that would split each text once more.
+    common = sketch.rarity(docs.select(F.explode_outer("words")))
     anchors = _anchors(items, common, window)
     wanted = sketch.seen(anchors.select("word"))
 
     found = (docs.withColumn("id", F.monotonically_increasing_id()).withColumn("n_words", F.size("words"))
              .select("*", F.posexplode_outer("words").alias("at", "word"))
-             .withColumn("anchor", F.coalesce(F.get(wanted, sketch.cell(F.col("word"))), F.lit(False))))
+             .withColumn("anchor", sketch.has(wanted, F.col("word"))))
     # The first word of each text stays in any case, so that every text has a row. It gets a key of its own
     # unless it may be an anchor; texts without anchors thus spread over all tasks of the join.
     found = found.where(F.col("anchor") | (F.coalesce("at", F.lit(0)) == 0)).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import bpe, contamination, fluency, languages, near_duplicates, passages, personal, quality, tokenfile
+from . import bpe, contamination, fluency, languages, lines, near_duplicates, passages, personal, quality, tokenfile
 
 
 def _tokenizer(name: str) -> str:
@@ -93,3 +93,8 @@ def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
     model = fluency.train(docs.where("not held_out"))
     return fluency.score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the collection."""
+    return lines.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

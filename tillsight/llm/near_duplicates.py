@@ -142,7 +142,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: in
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
         nodes.select("set_id", "text_key"), "set_id").checkpoint()
-    texts = texts.where(F.get(sketch.seen(wanted.select("text_key")), sketch.cell(F.col("text_key"))))
+    texts = texts.where(sketch.has(sketch.seen(wanted.select("text_key")), F.col("text_key")))
     found = texts.join(wanted, "text_key").dropDuplicates(["set_id"]).select("set_id", "text")
     sets = found.mapInArrow(_sets, "set_id long, shingles array<long>").checkpoint()
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")

@@ -14,13 +14,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CELLS = 1 << 20
+CELLS = 1 << 14
+BITS = 27
 
 
 def cell(*keys: Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(CELLS)).cast("int")
 
 
+def _place(*keys: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - BITS)
+
+
 def _shared(spark: SparkSession, values: np.ndarray) -> Column:
     """The array as a scalar subquery: evaluated once and read in place by every expression."""
     row = pa.table({"cells": pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))})
@@ -28,23 +33,33 @@ def _shared(spark: SparkSession, values: np.ndarray) -> Column:
 
 
 def seen(keys: DataFrame) -> Column:
-    """Whether each cell holds any row of ``keys``, as an array."""
-    found = keys.select(cell(*[F.col(c) for c in keys.columns]).alias("cell")).distinct().toArrow()
-    values = np.zeros(CELLS, dtype=bool)
-    values[found["cell"].to_numpy()] = True
+    """The rows of ``keys`` as a bitmap of 16 MB; see ``has``."""
+    place = _place(*[F.col(c) for c in keys.columns])
+    found = (keys.select(F.shiftright(place, 6).alias("at"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("by"))
+             .groupBy("at").agg(F.bit_or(F.call_function("shiftleft", "one", "by")).alias("bits")).toArrow())
+    values = np.zeros(1 << BITS - 6, dtype=np.int64)
+    values[found["at"].to_numpy()] = found["bits"].to_numpy()
     return _shared(keys.sparkSession, values)
 
 
+def has(bits: Column, *keys: Column) -> Column:
+    """Whether a key may be among those given to ``seen``; always true for those that are, false for missing keys."""
+    place = _place(*keys)
+    word = F.get(bits, F.shiftright(place, 6).cast("int"))
+    found = F.call_function("getbit", word, place.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return found & keys[0].isNotNull()
+
+
 def rarity(keys: DataFrame) -> Column:
-    """How many rows of ``keys`` fall into each cell, as an array; it orders keys from rare to common."""
+    """How common the rows of ``keys`` are, by ``cell``: eight steps for each doubling of their number.
+
+    The array is a constant, so functions that run on the elements of arrays can use it too.
+    """
     found = (keys.select(cell(*[F.col(c) for c in keys.columns]).alias("cell")).groupBy("cell")
              .agg(F.count("*").alias("n")).toArrow())
-    values = np.zeros(CELLS, dtype=np.int64)
-    values[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return _shared(keys.sparkSession, np.minimum(values, 2**31 - 1).astype(np.int32))
-
-
-BITS = 27
+    steps = np.zeros(CELLS, dtype=np.int64)
+    steps[found["cell"].to_numpy()] = 8 * np.log2(found["n"].to_numpy()) + 1
+    return F.split(F.lit(",".join(map(str, steps.tolist()))), ",").cast("array<long>")
 
 
 def bitmap(keys: DataFrame) -> Broadcast:
