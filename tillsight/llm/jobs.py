@@ -79,7 +79,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document; the one with the smallest id is kept."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return groups.select("doc_id", "n_shingles", "component_id").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

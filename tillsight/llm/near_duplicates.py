@@ -154,6 +154,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: in
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component_id``, the smallest id among its near duplicates.
 
+    ``text_key`` is a hash of the text, ``first`` marks the row with the smallest id (and then key) of its group.
+
     Two texts are linked if their sets share at least ``percent`` of all their
     shingles; groups follow links of links. A text of fewer than five words is
     one shingle. A text without words has none and is linked with nothing.
@@ -193,7 +195,22 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     labels = components(links.union(_confirmed(rest, nodes, texts, percent)))
 
     known = rows.where("set_id is not null").join(labels, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
-    smallest = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = known.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
-    return grouped.union(rows.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("component"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = known.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(rank).alias("first"))
+    grouped = known.join(first, "component").select("doc_id", "text_key", "n_shingles", "component_id", (rank == F.col("first")).alias("first"))
+    return grouped.union(rows.where("set_id is null").select("doc_id", "text_key", "n_shingles", "doc_id", F.lit(True)))
+
+
+def keep_first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near duplicates: that with the smallest id, and of rows with equal ids and texts any one.
+
+    Texts without words all stay, also missing ones. Columns stay as they are.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text).withColumn("_drop", F.xxhash64("doc_id", "text_key")).checkpoint()
+    key = F.xxhash64(F.col(doc_id).cast("long"), F.xxhash64(text))
+    docs = sketch.without(docs, groups.where("not first").select("_drop").distinct(), key)
+    again = groups.where("first and n_shingles > 0").groupBy("_drop").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = sketch.has(sketch.seen(again.select("_drop")), key) & F.col(text).rlike("[^ \\t-\\r]")
+    repeated = F.coalesce(repeated, F.lit(False))
+    return docs.where(~repeated).union(docs.where(repeated).dropDuplicates([doc_id, text]))

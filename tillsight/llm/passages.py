@@ -97,20 +97,31 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     whole = places.join(counts.where("n > 1").select("stretch"), "stretch").select("text_key", "first", "end")
     open_ends = sketch.bitmap(counts.where("n = 1").select("anchor"))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, text and place in it of every window that an anchor with an open end stands for."""
+        found = Stretches(part.column("text"))
+        at = np.flatnonzero(sketch.marked(seeds.value, found.anchors) & sketch.marked(open_ends.value, found.anchors))
+        starts = copy_ranges(np.arange(len(found.words)), found.first[at], found.count[at])
+        owner, offset = (np.repeat(x[at], found.count[at]) for x in (found.owner, found.offset))
+        return _range_hashes(found.words, starts, starts + WINDOW, _WORD_BASE), owner, starts - offset
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in split_batch(batch, "text"):
-                found = Stretches(part.column("text"))
-                at = np.flatnonzero(sketch.marked(seeds.value, found.anchors) & sketch.marked(open_ends.value, found.anchors))
-                starts = copy_ranges(np.arange(len(found.words)), found.first[at], found.count[at])
-                owner, offset = (np.repeat(x[at], found.count[at]) for x in (found.owner, found.offset))
-                hashes = _range_hashes(found.words, starts, starts + WINDOW, _WORD_BASE)
-                yield _batches({"text_key": part.column("text_key").take(pa.array(owner)), "window": signed(hashes), "first": starts - offset})
-
-    path = new_output_path(spark, "windows")
-    texts.mapInArrow(windows, "text_key long, window long, first long").write.parquet(path)
-    single = spark.read.parquet(path)
-    single = single.join(_repeated(single, "window"), "window").select("text_key", "first", (F.col("first") + WINDOW).alias("end"))
+                yield _batches({"window": signed(windows(part)[0])})
+
+    repeated = _repeated(texts.mapInArrow(hashes, "window long"), "window").checkpoint()
+    likely = sketch.bitmap(repeated)
+
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in split_batch(batch, "text"):
+                found, owner, first = windows(part)
+                at = sketch.marked(likely.value, found)
+                yield _batches({"text_key": part.column("text_key").take(pa.array(owner[at])), "window": signed(found[at]), "first": first[at]})
+
+    single = texts.mapInArrow(places_of, "text_key long, window long, first long").join(repeated, "window")
+    single = single.select("text_key", "first", (F.col("first") + WINDOW).alias("end"))
     return whole.union(single).distinct().groupBy("text_key").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CELLS = 1 << 14
-BITS = 27
+BITS = 24
+PYTHON_BITS = 27
 
 
 def cell(*keys: Column) -> Column:
@@ -33,7 +34,7 @@ def _shared(spark: SparkSession, values: np.ndarray) -> Column:
 
 
 def seen(keys: DataFrame) -> Column:
-    """The rows of ``keys`` as a bitmap of 16 MB; see ``has``."""
+    """The rows of ``keys`` as a bitmap of 2 MB; see ``has``."""
     place = _place(*[F.col(c) for c in keys.columns])
     found = (keys.select(F.shiftright(place, 6).alias("at"), F.expr("1L").alias("one"), place.bitwiseAND(F.lit(63)).cast("int").alias("by"))
              .groupBy("at").agg(F.bit_or(F.call_function("shiftleft", "one", "by")).alias("bits")).toArrow())
@@ -50,6 +51,12 @@ def has(bits: Column, *keys: Column) -> Column:
     return found & keys[0].isNotNull()
 
 
+def without(df: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is not in the single column of ``keys``; only rows that may be are shuffled."""
+    maybe = has(seen(keys), key)
+    return df.where(~maybe).union(df.where(maybe).join(keys, key == F.col(keys.columns[0]), "left_anti"))
+
+
 def rarity(keys: DataFrame) -> Column:
     """How common the rows of ``keys`` are, by ``cell``: eight steps for each doubling of their number.
 
@@ -67,7 +74,7 @@ def bitmap(keys: DataFrame) -> Broadcast:
 
     Each task packs the bits of some chunks, so the driver receives the finished bitmap only.
     """
-    place = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - BITS)
+    place = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - PYTHON_BITS)
     places = keys.select(F.shiftright(place, 16).alias("chunk"), place.bitwiseAND(F.lit(65535)).alias("bit")).distinct()
 
     def pack(chunk: pa.Table) -> pa.Table:
@@ -76,7 +83,7 @@ def bitmap(keys: DataFrame) -> Broadcast:
         return pa.table({"chunk": chunk["chunk"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
     packed = places.groupBy("chunk").applyInArrow(pack, "chunk long, bits binary").toArrow()
-    whole = np.zeros((1 << BITS - 16, 8192), dtype=np.uint8)
+    whole = np.zeros((1 << PYTHON_BITS - 16, 8192), dtype=np.uint8)
     for chunk, bits in zip(packed["chunk"].to_pylist(), packed["bits"].to_pylist()):
         whole[chunk] = np.frombuffer(bits, dtype=np.uint8)
     return keys.sparkSession.sparkContext.broadcast(whole.ravel())
@@ -84,5 +91,5 @@ def bitmap(keys: DataFrame) -> Broadcast:
 
 def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which unsigned hashes may be in a bitmap; those that went in always are."""
-    place = hashes >> np.uint64(64 - BITS)
+    place = hashes >> np.uint64(64 - PYTHON_BITS)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
