@@ -156,13 +156,29 @@ def _lagged(x: np.ndarray, lag: int, t: np.ndarray) -> np.ndarray:
     return x[t - lag]
 
 
+def _settles(lags: list[int], weights: np.ndarray) -> bool:
+    """Whether the effect of a shock fades: all roots of the lag polynomial lie inside the unit circle."""
+    if not lags:
+        return True
+    polynomial = np.zeros(max(lags) + 1)
+    polynomial[0] = 1.0
+    np.subtract.at(polynomial, lags, weights)
+    return bool(np.all(np.abs(np.roots(polynomial)) < 0.999))
+
+
 def fit_seasonal(y: np.ndarray, s: int, d: int, D: int, grid: list[tuple[int, int, int, int]], horizon: int):
-    """Pick (p, q, P, Q) by AIC; return (order, aic, forecast, coefficients) or None."""
+    """Pick (p, q, P, Q) by AIC; return (order, aic, forecast, coefficients) or None.
+
+    A series that is not differenced varies around its mean. Orders whose
+    estimates are not stationary and invertible are passed over.
+    """
     y = np.asarray(y, float)
     w = _difference(y, d, D, s)
     n = len(w)
     if n < 3 or not np.all(np.isfinite(w)):
         return None
+    mean = w.mean() if d + D == 0 else 0.0
+    w = w - mean
     m = max(1, min(2 * s, n // 4))
     e = np.full(n, np.nan)
     if n > 2 * m:
@@ -186,13 +202,17 @@ def fit_seasonal(y: np.ndarray, s: int, d: int, D: int, grid: list[tuple[int, in
         feasible.append(order)
     if not feasible:
         return None
-    max_lag = max([max([k for _, k in lags_of(*o)], default=0) for o in feasible])
-    t0 = m + max_lag
-    while feasible and n - t0 < max(len(lags_of(*o)) for o in feasible) + 3:
-        feasible = feasible[:-1]
-        max_lag = max([max([k for _, k in lags_of(*o)], default=0) for o in feasible], default=0)
-        t0 = m + max_lag
-    if not feasible or n - t0 < 3:
+    def reach(order):
+        return max((k for _, k in lags_of(*order)), default=0)
+
+    # Orders are compared on the same points. Where a series is short, those that look back furthest go first.
+    while feasible and n - m - max(map(reach, feasible)) < max(len(lags_of(*o)) for o in feasible) + 3:
+        longest = max(map(reach, feasible))
+        feasible = [o for o in feasible if reach(o) < longest]
+    if not feasible:
+        return None
+    t0 = m + max(map(reach, feasible))
+    if n - t0 < 3:
         return None
     t = np.arange(t0, n)
     best = None
@@ -210,7 +230,10 @@ def fit_seasonal(y: np.ndarray, s: int, d: int, D: int, grid: list[tuple[int, in
             continue
         aic = len(t) * math.log(max(sigma2, 1e-12)) + 2 * (len(lags) + 1)
         if best is None or aic < best[1]:
-            best = (order, aic, beta, lags)
+            own, shocks = ([(k, b) for b, (src, k) in zip(beta, lags) if src == kind] for kind in "we")
+            if (_settles([k for k, _ in own], np.array([b for _, b in own]))
+                    and _settles([k for k, _ in shocks], np.array([-b for _, b in shocks]))):
+                best = (order, aic, beta, lags)
     if best is None:
         return None
     order, aic, beta, lags = best
@@ -219,7 +242,7 @@ def fit_seasonal(y: np.ndarray, s: int, d: int, D: int, grid: list[tuple[int, in
         v = sum(b * (wx if src == "w" else ex)[len(wx) - k] for b, (src, k) in zip(beta, lags))
         wx.append(v)
         ex.append(0.0)
-    forecast = _undifference(y, np.asarray(wx[n:]), d, D, s)
+    forecast = _undifference(y, np.asarray(wx[n:]) + mean, d, D, s)
     if not np.all(np.isfinite(forecast)):
         return None
     return order, aic, forecast, beta

@@ -143,10 +143,10 @@ def backtest_metrics(predictions: DataFrame) -> DataFrame:
     per = predictions.groupBy("stock_code").agg(
         F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
         F.sum(e * e).alias("sse"), F.avg("actual").alias("mean_actual"),
-        F.collect_list("actual").alias("_a"))
+        F.collect_list("actual").alias("_a"), (F.min("actual") < F.max("actual")).alias("varies"))
     sst = F.aggregate("_a", F.lit(0.0), lambda acc, a: acc + (a - F.col("mean_actual")) * (a - F.col("mean_actual")))
     return per.select("stock_code", "mae", "rmse",
-                      F.when(sst > 0, 1 - F.col("sse") / sst)
+                      F.when(F.col("varies"), 1 - F.col("sse") / sst)
                       .when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("r2"))
 
 
@@ -185,7 +185,7 @@ def _people_scenarios(pdf: pd.DataFrame, mode: str) -> pd.DataFrame:
     for k, f in enumerate(FEATURES):
         if f.startswith("people_lag_"):
             X[:, k] = values
-    preds = boosting.predict(forest, X)
+    preds = np.where(np.isnan(values), np.nan, boosting.predict(forest, X))  # no prediction for an unknown count
     return pd.DataFrame({"stock_code": code, "label": labels, "point": np.arange(len(values)),
                          "people_value": values, "prediction": preds})
 

@@ -80,7 +80,7 @@ def average_line_quantity(lines: DataFrame) -> DataFrame:
 def compare_products(lines: DataFrame) -> DataFrame:
     """Total quantity of the two most frequent descriptions.
 
-    When both start with 'PACK OF', the third most frequent replaces the second.
+    When both start with 'PACK OF', the third most frequent, if there is one, replaces the second.
     """
     per_desc = (report_lines(lines).groupBy("description")
                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("total_quantity")))
@@ -88,6 +88,7 @@ def compare_products(lines: DataFrame) -> DataFrame:
     top3 = _numbered(per_desc.orderBy(*order).limit(3), order, "pos")
     packs = F.sum(F.when((F.col("pos") <= 2) & F.col("description").startswith("PACK OF"), 1)
                   .otherwise(0)).over(Window.partitionBy())
+    packs = F.when(F.count("*").over(Window.partitionBy()) == 3, packs).otherwise(0)
     picked = top3.withColumn("_packs", packs).where(
         (F.col("pos") == 1)
         | ((F.col("pos") == 2) & (F.col("_packs") < 2))

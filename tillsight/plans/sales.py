@@ -217,7 +217,7 @@ FROM {_LINES} x WHERE quantity IS NOT NULL AND NOT isnan(quantity) GROUP BY 1
 COMPARE_PRODUCTS_SQL = f"""
 WITH d AS (SELECT description, count(*) AS n, sum(quantity) AS total_quantity FROM {_REPORT} r GROUP BY 1),
 r AS (SELECT *, row_number() OVER (ORDER BY n DESC, description) AS pos FROM d),
-packs AS (SELECT count(*) FILTER (WHERE pos <= 2 AND starts_with(description, 'PACK OF')) AS k FROM r)
+packs AS (SELECT CASE WHEN count(*) > 2 THEN count(*) FILTER (WHERE pos <= 2 AND starts_with(description, 'PACK OF')) ELSE 0 END AS k FROM r)
 SELECT CAST(CASE WHEN pos = 1 THEN 1 ELSE 2 END AS INTEGER) AS slot, description, total_quantity
 FROM r, packs WHERE pos = 1 OR (pos = 2 AND k < 2) OR (pos = 3 AND k = 2)
 """

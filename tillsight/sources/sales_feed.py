@@ -94,7 +94,7 @@ def _text(c: F.Column) -> F.Column:
 
 def _number(c: F.Column, type_: str = "double") -> F.Column:
     t = F.trim(c)
-    return F.when(t.rlike(PLAIN_NUMBER), t.cast(type_))
+    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(type_))
 
 
 def _timestamp(c: F.Column) -> F.Column:
