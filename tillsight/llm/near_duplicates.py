@@ -7,9 +7,9 @@ counting bits, with the chance of equal bits taken out; pairs that pass are
 compared on their full sets.
 
 Equal sets are one node from the start, so exact copies cost nothing more.
-Within a band's bucket every node is first compared with one hub only. Nodes
-that this leaves in another component than their hub are then compared with the
-rest of the bucket: no pair that could still join two components is left out,
+Within a band's bucket every node is first compared with one hub only, and if
+that leaves them in different components with a second one. Nodes still in
+another component than their hub are then compared with the rest of the bucket: no pair that could still join two components is left out,
 and a large group of copies never yields all its pairs.
 """
 
@@ -30,8 +30,8 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BITS = 2
-# Five standard deviations below the threshold for 128 hashes of two bits.
-ESTIMATE_MARGIN = 0.25
+# Over four standard deviations of the estimate at the threshold, for 128 hashes of two bits.
+ESTIMATE_MARGIN = 0.2
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, HASHES), dtype=np.uint32) | np.uint32(1)
 
@@ -160,8 +160,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     shingles; groups follow links of links. A text of fewer than five words is
     one shingle. A text without words has none and is linked with nothing.
     Repeated rows stay and fall into one group; ids are ignored in comparisons.
-    With 32 bands of 4 hashes, a pair at the threshold is missed once in
-    200,000 cases.
+    A pair right at the threshold is missed about once in 50,000 cases.
     """
     spark = prepare(docs.sparkSession)
     work_dir(spark)
@@ -183,16 +182,29 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     pairs = (pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b").checkpoint())
     links = _confirmed(pairs, nodes, texts, percent).checkpoint()
 
-    labels = components(links)
-    placed = (buckets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-              .join(labels.toDF("hub", "hub_component"), "hub", "left")
-              .withColumn("hub_component", F.coalesce("hub_component", "hub")).join(bits, "set_id"))
-    apart = placed.where("component != hub_component").select("band", F.col("set_id").alias("a"), F.col("component").alias("ca"),
-                                                              F.col("bits").alias("x"))
+    def split_buckets(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All places in buckets with their component, and those whose component is not their hub's."""
+        placed = (buckets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+                  .join(labels.toDF("hub", "hub_component"), "hub", "left")
+                  .withColumn("hub_component", F.coalesce("hub_component", "hub")).join(bits, "set_id"))
+        apart = placed.where("component != hub_component").select(
+            "band", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("x"))
+        return placed, apart
+
+    def joining(apart: DataFrame, others: DataFrame) -> DataFrame:
+        """Pairs within a bucket that would join two components."""
+        found = apart.join(others, "band").where((F.col("ca") != F.col("cb")) & alike("x", "y"))
+        return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+
+    # A second hub, another in each bucket of a group, takes in most of what the first one left.
+    placed, apart = split_buckets(components(links))
+    second = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("set_id", "band"), "set_id", "component", "bits")).alias("h"))
+    second = second.select("band", F.col("h.set_id").alias("b"), F.col("h.component").alias("cb"), F.col("h.bits").alias("y"))
+    links = links.union(_confirmed(joining(apart, second), nodes, texts, percent)).checkpoint()
+
+    placed, apart = split_buckets(components(links))
     others = placed.where("set_id != hub").select("band", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("y"))
-    rest = apart.join(others, "band").where((F.col("ca") != F.col("cb")) & alike("x", "y"))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    labels = components(links.union(_confirmed(rest, nodes, texts, percent)))
+    labels = components(links.union(_confirmed(joining(apart, others), nodes, texts, percent)))
 
     known = rows.where("set_id is not null").join(labels, "set_id", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("component"))
