@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +34,15 @@ def _append_new(df: DataFrame, path: str, keys: list[str]) -> None:
 def ingest_sales_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the landed files; store accepted lines, quarantined lines and rejected files.
 
-    Accepted and quarantined lines are appended only when their (file, line)
-    is new, so a rerun over the same files adds nothing. Returns the stored
-    sales lines.
+    Every table takes only lines and files that it does not hold yet, so a rerun
+    over the same files adds nothing. Returns the stored sales lines.
     """
     root = out_dir or table_path(spark, "sales_ingest", data_dir)
     feed = sales_feed(spark, data_dir)
-    staged = os.path.join(root, "parsed", uuid.uuid4().hex)
-    feed_ops.parse_sales_feed(feed).write.parquet(staged)
-    parsed = spark.read.parquet(staged)
-    _append_new(feed_ops.accepted_lines(parsed), os.path.join(root, "sales_lines"), ["file_name", "line_no"])
-    _append_new(feed_ops.quarantined_lines(parsed), os.path.join(root, "quarantine"), ["file_name", "line_no"])
-    checks = feed_ops.required_columns_check(feed).where("NOT ok")
-    checks.write.mode("append").parquet(os.path.join(root, "rejected_files"))
+    lines = ["file_name", "line_no"]
+    _append_new(feed_ops.parse_sales_feed(feed), os.path.join(root, "parsed"), lines)
+    parsed = spark.read.parquet(os.path.join(root, "parsed"))
+    _append_new(feed_ops.accepted_lines(parsed), os.path.join(root, "sales_lines"), lines)
+    _append_new(feed_ops.quarantined_lines(parsed), os.path.join(root, "quarantine"), lines)
+    _append_new(feed_ops.required_columns_check(feed).where("NOT ok"), os.path.join(root, "rejected_files"), ["file_name"])
     return spark.read.parquet(os.path.join(root, "sales_lines")).select(*feed_ops.SALES_COLUMNS)

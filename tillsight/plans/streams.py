@@ -1,7 +1,8 @@
 """Streaming jobs run over the landed tables until all available input is processed.
 
-Each returns the final table of its changelog; the changelog and checkpoint
-live under the shared work folder, so a stopped job resumes where it left off.
+Each returns the final table of what it stored. Stored rows and checkpoints live in
+a folder of the shared work folder that belongs to the job and its input, so a
+stopped job resumes where it left off and a repeated call reads only new files.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ..operators import demand, features, footfall, reports, series
 from ..operators import tags as stream_tags_ops
-from ..session import new_output_path
-from ..sources.tables import frames, invoice_lines, tag_map
+from ..functions import strip_edges
+from ..session import table_path
+from ..sources.tables import frames, invoice_lines, once_per, tag_map
 from ..streaming import footfall as stream_footfall
 from ..streaming import tags as stream_tags
 from ..streaming.io import Changelog, read_stream
@@ -32,16 +34,15 @@ def _source(spark: SparkSession, data_dir: str, table: str, landed: str | None,
 def stream_track_state(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                        root: str | None = None, landed: str | None = None) -> DataFrame:
     frames = _source(spark, data_dir, "frames", landed, max_files_per_trigger)
-    log = Changelog(spark, "track_state", root)
-    log.run(stream_footfall.track_state(frames))
-    return log.current(["camera_id", "track_id"]).select("camera_id", "track_id", "first_seen", "last_seen",
-                                                          "sightings")
+    log = Changelog(spark, root or table_path(spark, "track_state", landed or data_dir))
+    log.run(stream_footfall.track_sightings(frames), "append")
+    return stream_footfall.track_state(log.all_rows())
 
 
 def stream_average_dwell(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                          root: str | None = None, landed: str | None = None) -> DataFrame:
     frames = _source(spark, data_dir, "frames", landed, max_files_per_trigger)
-    log = Changelog(spark, "dwell_ticks", root)
+    log = Changelog(spark, root or table_path(spark, "dwell_ticks", landed or data_dir))
     log.run(stream_footfall.average_dwell(frames))
     return log.current(["camera_id", "tick"]).select("camera_id", "tick", "avg_dwell_sec", "n_tracks")
 
@@ -50,7 +51,7 @@ def latest_status(spark: SparkSession, data_dir: str, max_files_per_trigger: int
                   root: str | None = None, landed: str | None = None) -> DataFrame:
     scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
     effective = stream_tags_ops.latest_tag_map(tag_map(spark, data_dir))
-    log = Changelog(spark, "latest_status", root)
+    log = Changelog(spark, root or table_path(spark, "latest_status", landed or data_dir))
     log.run(stream_tags.latest_status(scans, effective))
     return log.current(["store_id"])
 
@@ -58,7 +59,7 @@ def latest_status(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                         root: str | None = None, landed: str | None = None) -> DataFrame:
     """Keep the tag map current as scans arrive; return the newest version."""
-    root = root or new_output_path(spark, "tag_registry")
+    root = root or table_path(spark, "tag_registry", landed or data_dir)
     no_tags = spark.createDataFrame([], "stock_code string")
     cand_path = os.path.join(root, "candidates")
     stream_tags_ops.unmapped_candidates(invoice_lines(spark, data_dir), no_tags).write.mode("ignore").parquet(
@@ -75,14 +76,15 @@ def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
 def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                               root: str | None = None, landed: str | None = None) -> DataFrame:
     """Per scan as it arrives: product (assigning new tags), live dwell, next-day need and advice."""
-    root = root or new_output_path(spark, "live_recommendations")
+    root = root or table_path(spark, "live_recommendations", landed or data_dir)
     lines = invoice_lines(spark, data_dir)
     panel = series.build_daily_panel(lines)
     static = os.path.join(root, "static")
     features.next_step_features(panel).write.mode("ignore").parquet(os.path.join(static, "next_rows"))
     demand.train_demand_models(features.lag_features(panel)).write.mode("ignore").parquet(
         os.path.join(static, "models"))
-    reports.average_line_quantity(lines).write.mode("ignore").parquet(os.path.join(static, "averages"))
+    trimmed = lines.withColumn("stock_code", strip_edges("stock_code"))
+    reports.average_line_quantity(trimmed).write.mode("ignore").parquet(os.path.join(static, "averages"))
     f = frames(spark, data_dir)
     ticks = footfall.store_dwell_ticks(footfall.rolling_average_dwell(f, footfall.person_detections(f, dedupe=False)))
     (ticks.withColumn("day", F.to_date("tick")).write.mode("ignore").partitionBy("store_id", "day")
@@ -102,13 +104,20 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
     query = (scans.writeStream.foreachBatch(rec.process)
              .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(rec.out).drop("batch")
+    # A scan delivered again in a later batch keeps its first recommendation.
+    rows = spark.read.parquet(rec.out)
+    first = F.min_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch")
+    return rows.groupBy("scan_id").agg(first.alias("r")).select("r.*")
 
 
 def stream_debounce_scans(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
                           root: str | None = None, landed: str | None = None) -> DataFrame:
-    """The one-second reader lockout over scan lines read as a stream; the kept scans."""
+    """The one-second reader lockout over scan lines read as a stream; the kept scans.
+
+    A late scan can change which later ones are kept, so the stream stores all
+    scan events and the lockout is decided over them when the result is read.
+    """
     scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
-    log = Changelog(spark, "lockout", root)
-    log.run(stream_tags.stream_lockout(scans))
-    return log.current(["scan_id"]).where("kept").select("scan_id", "reader_id", "ts", "rfid_uid")
+    log = Changelog(spark, root or table_path(spark, "lockout", landed or data_dir))
+    log.run(stream_tags_ops.scan_events(scans, dedupe=False), "append")
+    return stream_tags_ops.debounce_scans(once_per(log.all_rows().drop("batch"), "scan_id"))

@@ -30,17 +30,18 @@ def decoded_lines(feed: DataFrame) -> DataFrame:
     return joined.select("file_name", "line_no", "line", F.regexp_replace(text, "\r$", "").alias("text"))
 
 
-# A comma outside double-quoted sections (an even number of quotes follows it).
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma before it. A field that starts with a quote runs to the closing quote, doubled ones aside.
+# Nothing is tried twice, so the time grows with the length of the line only.
+FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+)?+|[^,]*+)'
+QUOTED = r'^"((?:[^"]++|"")*+)"?'
 
 
 def split_fields(text) -> F.Column:
     """CSV fields of a line, unquoted: quoted fields may hold commas and doubled quotes."""
     def unquote(x):
-        inner = F.regexp_extract(x, r'^"(.*)"$', 1)
-        return F.when(x.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+        return F.when(x.startswith('"'), F.replace(F.regexp_replace(x, QUOTED, "$1"), F.lit('""'), F.lit('"'))).otherwise(x)
 
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1), unquote)
 
 
 def field_count(fields) -> F.Column:

@@ -1,10 +1,9 @@
 """Streaming footfall: per-track state and the rolling average dwell per camera.
 
-Frames may arrive late by up to the allowed lateness (default one hour). Late
-frames within it revise the ticks they touch; the revised ticks are emitted
-again and the changelog keeps the latest value, so the final table equals
-the batch result whatever the micro-batch boundaries. Frames later than the
-watermark are dropped explicitly.
+Track state keeps every sighting, however late. For the rolling dwell, frames may
+arrive late by up to the allowed lateness (default one hour). Late frames within
+it revise the ticks they touch; the revised ticks are emitted again and the
+changelog keeps the latest value. Frames later than the watermark are left out.
 """
 
 from __future__ import annotations
@@ -23,16 +22,19 @@ LATENESS = "1 hour"
 RETENTION_SECONDS = 3600
 
 
-def track_state(frames: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per (camera, track): first seen, last seen and distinct frames, in update mode.
+def track_sightings(frames: DataFrame) -> DataFrame:
+    """One row per sighting of a tracked person, as the frames arrive."""
+    return person_detections(frames, dedupe=False).select("camera_id", "track_id", "frame_id", "ts")
 
-    Re-delivered frames are dropped by a watermark-bounded de-duplication whose
-    key includes the frame time, so its state expires with the watermark.
+
+def track_state(sightings: DataFrame) -> DataFrame:
+    """Per (camera, track): first seen, last seen and distinct frames, over all stored sightings.
+
+    The result depends neither on the order in which frames came nor on how late
+    they were, and a frame delivered twice counts once.
     """
-    det = person_detections(frames, dedupe=False)
-    det = det.withWatermark("ts", lateness).dropDuplicates(["camera_id", "track_id", "frame_id", "ts"])
-    return det.groupBy("camera_id", "track_id").agg(
-        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count(F.lit(1)).alias("sightings"))
+    return sightings.groupBy("camera_id", "track_id").agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count_distinct("frame_id").alias("sightings"))
 
 
 DWELL_OUT = "camera_id string, store_id string, tick timestamp, avg_dwell_sec double, n_tracks bigint"
