@@ -12,7 +12,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 from tillsight.session import build_session
 
-SHOP_TABLES = ("invoice_lines", "sales_feed", "tag_map", "scan_lines", "frames")
+SHOP_TABLES = ("invoice_lines", "sales_feed", "tag_map", "scan_lines", "frames", "invoice_shops")
 
 
 def data_root() -> str:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import footfall, tags
 from ..operators.asof import attach_latest
+from ..session import new_output_path
+from ..sources.sinks import write_csv_report
 from ..sources.tables import frames, scan_lines
 
 
@@ -13,8 +15,11 @@ def person_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return footfall.person_detections(frames(spark, data_dir))
 
 
-def track_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return footfall.track_dwell(footfall.person_detections(frames(spark, data_dir), dedupe=False))
+def track_dwell(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dwell of every tracked person; also written as a CSV report ordered by camera and track."""
+    report = footfall.track_dwell(footfall.person_detections(frames(spark, data_dir), dedupe=False))
+    write_csv_report(report, out_dir or new_output_path(spark, "dwell_report"), ["camera_id", "track_id"])
+    return report
 
 
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

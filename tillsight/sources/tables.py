@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import prepare
 
-SHOP_TABLES = ("invoice_lines", "sales_feed", "tag_map", "scan_lines", "frames")
+SHOP_TABLES = ("invoice_lines", "sales_feed", "tag_map", "scan_lines", "frames", "invoice_shops")
 
 
 def table_path(data_dir: str, name: str) -> str:
