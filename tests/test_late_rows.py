@@ -60,3 +60,13 @@ def test_long_lines_with_many_quotes(spark):
     fields = spark.createDataFrame([(text,), ("",), (",",)], "t string").select(sales_feed.split_fields(F.col("t"))).collect()
     assert fields[0][0] == ["a", '"x,' * 30_000, "", '5" plate', "open, end"]
     assert fields[1][0] == [""] and fields[2][0] == ["", ""]
+
+
+def test_scan_delivered_again_is_recommended_once(spark):
+    d = data_dir("sf0.001")
+    scans = spark.read.parquet(os.path.join(d, "scan_lines.parquet")).coalesce(1)
+    folder = os.path.join(tempfile.mkdtemp(prefix="late-"), "landed")
+    for _ in range(2):
+        scans.write.mode("append").parquet(folder)
+    got = [r.scan_id for r in streams.live_scan_recommendations(spark, d, 1, landed=folder).select("scan_id").collect()]
+    assert sorted(got) == sorted(r.scan_id for r in tags.scan_events(scans).select("scan_id").collect())
