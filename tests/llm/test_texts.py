@@ -31,14 +31,20 @@ def in_order(rows):
     return sorted(map(str, rows))
 
 
-def test_near_duplicates(docs):
-    rows = documents()
+def groups_of(rows):
+    """For each row its shingles and the group that links of similar sets put it in."""
     sets = [shingles(t) for _, t, *_ in rows]
     group = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
+    return sets, group
+
+
+def test_near_duplicates(docs):
+    rows = documents()
+    sets, group = groups_of(rows)
     least = defaultdict(list)
     for g, (doc_id, *_) in zip(group, rows):
         least[g].append(doc_id)
@@ -50,6 +56,20 @@ def test_near_duplicates(docs):
     assert kept.where("text rlike '\\\\S'").count() == len({g for g, s in zip(group, sets) if s})
 
 
+def test_near_duplicates_among_edited_copies(spark):
+    # Most copies have too many words of their own to be similar to any other.
+    r = np.random.default_rng(11)
+    base, rows = [f"w{i}" for i in range(300)], []
+    for i in range(90):
+        copy = list(base)
+        for k in r.choice(300, r.integers(2, 25), replace=False):
+            copy[k] = f"own{i}x{k}" if i % 3 else f"w{k + 1}"
+        rows.append((i, " ".join(copy)))
+    _, group = groups_of(rows)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.select("doc_id", "component_id").collect())) == [(i, group.index(g)) for i, g in enumerate(group)]
+
+
 def test_near_duplicate_estimate(spark):
     import pyarrow as pa
 

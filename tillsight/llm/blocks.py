@@ -123,6 +123,11 @@ def window_hashes(words: np.ndarray, size: int, base: int = _WORD_BASE) -> np.nd
     return _range_hashes(words, starts, starts + size, base)
 
 
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of ``words[start:end]``, equal to ``window_hashes`` of the same words."""
+    return _range_hashes(words, starts, ends, _WORD_BASE)
+
+
 def span_of(words: np.ndarray, base: int = _WORD_BASE) -> np.uint64:
     """The hash of a whole word sequence, equal to ``window_hashes`` of that size."""
     return _range_hashes(words, np.array([0]), np.array([len(words)]), base)[0]

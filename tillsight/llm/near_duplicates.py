@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path, prepare, work_dir
 from . import sketch
-from .blocks import TextBlock, mix, signed, split_batch, window_hashes
+from .blocks import TextBlock, mix, range_hashes, signed, split_batch, window_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BITS = 2
+# So many different hubs a group of copies has; more need more comparisons of full sets.
+HUBS = 4
 # Over four standard deviations of the estimate at the threshold, for 128 hashes of two bits.
 ESTIMATE_MARGIN = 0.2
 
@@ -44,10 +46,9 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(block)), sizes)
     windows = window_hashes(words, SHINGLE)
     inside = owner[:len(windows)] == owner[SHINGLE - 1:]
-    short = [(i, window_hashes(words[bounds[i]:bounds[i + 1]], sizes[i])[0])
-             for i in np.flatnonzero((sizes > 0) & (sizes < SHINGLE))]
-    owner = np.concatenate([owner[:len(windows)][inside], np.array([i for i, _ in short], dtype=np.int64)])
-    hashes = np.concatenate([windows[inside], np.array([h for _, h in short], dtype=np.uint64)])
+    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
+    owner = np.concatenate([owner[:len(windows)][inside], short])
+    hashes = np.concatenate([windows[inside], range_hashes(words, bounds[short], bounds[short + 1])])
     order = np.lexsort((hashes, owner))
     owner, hashes = owner[order], hashes[order]
     fresh = np.ones(len(hashes), dtype=bool)
@@ -55,6 +56,11 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[fresh], np.bincount(owner[fresh], minlength=len(block))
 
 
+def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One id for each non-empty set, equal for equal sets."""
+    return mix(np.add.reduceat(mix(hashes), np.cumsum(sizes) - sizes) + sizes.astype(np.uint64))
+
+
 def _signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Set id, band keys and packed low bits for each non-empty set."""
     first = np.cumsum(sizes) - sizes
@@ -64,8 +70,7 @@ def _signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     keys = mix(np.add.reduce(mixed.reshape(-1, BANDS, ROWS) * np.array([1, 3, 5, 7], dtype=np.uint64), axis=2))
     low = (mixed & np.uint64(2**BITS - 1)).reshape(-1, HASHES * BITS // 64, 64 // BITS)
     packed = np.bitwise_or.reduce(low << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
-    set_ids = mix(np.add.reduceat(mix(hashes), first) + sizes.astype(np.uint64))
-    return signed(set_ids), signed(keys), signed(packed)
+    return signed(_set_ids(hashes, sizes)), signed(keys), signed(packed)
 
 
 _SIGNED = "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, bits array<long>"
@@ -138,13 +143,44 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("set_id"), F.col("b").alias("component"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
-        nodes.select("set_id", "text_key"), "set_id").checkpoint()
+def _full_sets(ids: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``shingles`` of every ``set_id`` in ``ids``."""
+    wanted = ids.distinct().join(nodes.select("set_id", "text_key"), "set_id").checkpoint()
     texts = texts.where(sketch.has(sketch.seen(wanted.select("text_key")), F.col("text_key")))
     found = texts.join(wanted, "text_key").dropDuplicates(["set_id"]).select("set_id", "text")
-    sets = found.mapInArrow(_sets, "set_id long, shingles array<long>").checkpoint()
+    return found.mapInArrow(_sets, "set_id long, shingles array<long>").checkpoint()
+
+
+def _in_common(ids: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """For every ``set_id`` in ``ids`` how many of its shingles any other set has too, as ``common``; sets without one are left out."""
+    own = _full_sets(ids, nodes, texts).select("set_id", F.explode("shingles").alias("shingle"))
+    wanted = sketch.bitmap(own.select("shingle"))
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The least and greatest set with each wanted shingle, so that copies in a block give one row."""
+        for batch in batches:
+            for part in split_batch(batch, "text"):
+                hashes, sizes = shingle_sets(part.column("text"))
+                sizes = sizes[sizes > 0]
+                if not len(sizes):
+                    continue
+                at = sketch.marked(wanted.value, hashes)
+                owner, hashes = signed(np.repeat(_set_ids(hashes, sizes), sizes))[at], hashes[at]
+                order = np.lexsort((owner, hashes))
+                owner, hashes = owner[order], hashes[order]
+                edge = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+                last = np.append(edge[1:], len(hashes))[:len(edge)] - 1
+                yield pa.RecordBatch.from_arrays([pa.array(signed(hashes[edge])), pa.array(owner[edge]), pa.array(owner[last])],
+                                                 names=["shingle", "low", "high"])
+
+    shared = (texts.select("text").mapInArrow(owners, "shingle long, low long, high long").groupBy("shingle")
+              .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high").select("shingle"))
+    return own.join(shared, "shingle").groupBy("set_id").agg(F.count("*").alias("common"))
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), nodes, texts)
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -169,10 +205,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     texts.mapInArrow(_sign, _SIGNED).write.parquet(path)
     rows = spark.read.parquet(path)
 
-    nodes = rows.where("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "text_key", "bands", "bits").checkpoint()
-    places = nodes.select("set_id", F.explode("bands").alias("band"))
-    shared = places.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = places.join(shared, "band").checkpoint()
+    nodes = rows.where("set_id is not null").dropDuplicates(["set_id"]).select(
+        "set_id", "text_key", "n_shingles", "bands", "bits").checkpoint()
+    places = nodes.select("set_id", F.posexplode("bands").alias("turn", "band"))
+    first = F.min(F.struct(F.xxhash64("set_id", F.col("turn") % HUBS), "set_id"))
+    shared = places.groupBy("band").agg(first["set_id"].alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = places.drop("turn").join(shared, "band").checkpoint()
     bits = nodes.select("set_id", "bits")
 
     def alike(x: str, y: str) -> Column:
@@ -182,29 +220,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     pairs = (pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b").checkpoint())
     links = _confirmed(pairs, nodes, texts, percent).checkpoint()
 
-    def split_buckets(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """All places in buckets with their component, and those whose component is not their hub's."""
-        placed = (buckets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-                  .join(labels.toDF("hub", "hub_component"), "hub", "left")
-                  .withColumn("hub_component", F.coalesce("hub_component", "hub")).join(bits, "set_id"))
-        apart = placed.where("component != hub_component").select(
-            "band", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("x"))
-        return placed, apart
-
-    def joining(apart: DataFrame, others: DataFrame) -> DataFrame:
-        """Pairs within a bucket that would join two components."""
-        found = apart.join(others, "band").where((F.col("ca") != F.col("cb")) & alike("x", "y"))
-        return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-
-    # A second hub, another in each bucket of a group, takes in most of what the first one left.
-    placed, apart = split_buckets(components(links))
-    second = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("set_id", "band"), "set_id", "component", "bits")).alias("h"))
-    second = second.select("band", F.col("h.set_id").alias("b"), F.col("h.component").alias("cb"), F.col("h.bits").alias("y"))
-    links = links.union(_confirmed(joining(apart, second), nodes, texts, percent)).checkpoint()
-
-    placed, apart = split_buckets(components(links))
-    others = placed.where("set_id != hub").select("band", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("y"))
-    labels = components(links.union(_confirmed(joining(apart, others), nodes, texts, percent)))
+    labels = components(links)
+    placed = (buckets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+              .join(labels.toDF("hub", "hub_component"), "hub", "left")
+              .withColumn("hub_component", F.coalesce("hub_component", "hub")).join(nodes.select("set_id", "bits", "n_shingles"), "set_id"))
+    apart = placed.where("component != hub_component").select(
+        "band", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("x"), F.col("n_shingles").alias("n")).checkpoint()
+
+    # Sets of n and m shingles that are similar share at least this part of n + m.
+    share = percent / (100 + percent)
+    common = _in_common(apart.select(F.col("a").alias("set_id")), nodes, texts).withColumnRenamed("set_id", "a")
+    apart = apart.join(common, "a").where(100 * F.col("common") >= percent * F.col("n"))
+    others = placed.where("set_id != hub").select(
+        "band", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("y"), F.col("n_shingles").alias("m"))
+    possible = F.least("common", "m") >= share * (F.col("n") + F.col("m")) - 1e-6
+    pairs = apart.join(others, "band").where((F.col("ca") != F.col("cb")) & possible & alike("x", "y"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    labels = components(links.union(_confirmed(pairs, nodes, texts, percent)))
 
     known = rows.where("set_id is not null").join(labels, "set_id", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("component"))
