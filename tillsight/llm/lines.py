@@ -8,35 +8,69 @@ rule out most other pairs, and the full sets decide the rest.
 Equal lines count as one from the start. Each run first compares all its lines
 with the earliest line that has it. Only lines that this leaves without a match
 are then compared with the other earlier lines of their runs, so a large group
-of similar lines does not yield all its pairs. All steps are column expressions
-and joins.
+of similar lines does not yield all its pairs. Python tasks hash and order the
+runs of a block of lines at once; everything between lines is a join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_output_path, prepare, work_dir
 from . import sketch
+from .blocks import signed, split_batch
+from .near_duplicates import shingle_sets
 
-SHINGLE = 5
 SIMILARITY = 0.75
+CELL_BITS = 14
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from split_batch(batch, "line")
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _blocks(batches):
+        hashes, sizes = shingle_sets(part.column("line"))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        yield pa.RecordBatch.from_arrays([part.column("line_key"), pa.ListArray.from_arrays(offsets, pa.array(signed(hashes)))],
+                                         names=["line_key", "runs"])
 
 
-def _with_runs(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``runs``: hashes of its distinct runs of five words, or of the whole line if it is shorter."""
-    # The words are a column of their own, so that the function over them does not split the line again for each run.
-    lines = lines.withColumn("words", F.array_remove(F.split(F.lower("line"), "[ \\t-\\r]+"), ""))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - SHINGLE + 1))
-    runs = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, SHINGLE))))
-    return lines.withColumn("runs", runs).drop("words", "line")
+def _rarity(lines: DataFrame) -> Broadcast:
+    """How common runs are, by the first bits of their hash: eight steps for each doubling of their number."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << CELL_BITS, dtype=np.int64)
+        for part in _blocks(batches):
+            n += np.bincount(_cells(shingle_sets(part.column("line"))[0]), minlength=len(n))
+        found = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], names=["cell", "n"])
 
+    found = lines.select("line").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    steps = np.zeros(1 << CELL_BITS, dtype=np.int16)
+    steps[found["cell"].to_numpy()] = 8 * np.log2(found["n"].to_numpy()) + 1
+    return lines.sparkSession.sparkContext.broadcast(steps)
 
-def _rare_first(runs: Column, common: Column) -> Column:
-    """Runs in one order for all lines: by how common their cell is, then by hash."""
-    return F.sort_array(F.transform(runs, lambda r: F.shiftleft(F.get(common, sketch.cell(r)), 52).bitwiseOR(
-        F.shiftrightunsigned(r, 12))))
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _prefixes(lines: pa.Array, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest runs of each line, the line and place in its order of each, and the sizes of all sets."""
+    hashes, sizes = shingle_sets(lines)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, steps[_cells(hashes)], owner))
+    places = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = places <= np.repeat(sizes - np.ceil(SIMILARITY * sizes), sizes)
+    return hashes[order][rare], owner[rare], places[rare], sizes
 
 
 def _could_match(n: str, i: str, m: str, j: str) -> Column:
@@ -49,8 +83,8 @@ def _could_match(n: str, i: str, m: str, j: str) -> Column:
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``line_key`` of pairs whose full sets are similar to those of ``other``."""
     wanted = pairs.select(F.explode(F.array("line_key", "other")).alias("line_key")).distinct()
-    texts = lines.where(sketch.has(sketch.seen(wanted), F.col("line_key"))).select("line_key", "line")
-    sets = _with_runs(texts.dropDuplicates(["line_key"])).checkpoint()
+    texts = lines.where(sketch.has(sketch.seen(wanted), F.col("line_key"))).select("line_key", F.lower("line").alias("line"))
+    sets = texts.dropDuplicates(["line_key"]).mapInArrow(_sets, "line_key long, runs array<long>").checkpoint()
     both = pairs.join(sets, "line_key").join(sets.toDF("other", "others"), "other")
     shared = F.size(F.array_intersect("runs", "others"))
     return both.where(shared >= SIMILARITY * (F.size("runs") + F.size("others") - shared)).select("line_key").distinct()
@@ -72,17 +106,37 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lines = (keyed.select(F.col(doc_id).alias("doc"), "_key", F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
              .where(F.col("line").rlike("[^ \t-\r]")).withColumn("line_key", F.xxhash64("line"))
              .withColumn("place", F.struct("doc", "_key", "no")))
-    sets = _with_runs(lines.select("line_key", "place", "line"))
-    # Every set has a run. An outer explode saves a filter that would first compute each set once more.
-    common = sketch.rarity(sets.select(F.explode_outer("runs")))
-    sets = sets.withColumn("runs", _rare_first(F.col("runs"), common)).withColumn("n", F.size("runs"))
-    length = F.col("n") - F.ceil(SIMILARITY * F.col("n")).cast("int") + 1
-    prefixes = sets.select("line_key", "place", "n", F.posexplode_outer(F.slice("runs", 1, length)).alias("i", "run"))
+    plain = lines.select("line_key", "place", F.lower("line").alias("line"))
+    common = _rarity(plain)
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each run once for a block of lines, with the least and greatest line that has it."""
+        for part in _blocks(batches):
+            runs, owner, *_ = _prefixes(part.column("line"), common.value)
+            keys = (part.column("line_key").to_numpy() >> 32).astype(np.int32)[owner]
+            order = np.lexsort((keys, runs))
+            runs, keys = runs[order], keys[order]
+            first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+            last = np.append(first[1:], len(runs)) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(signed(runs[first])), pa.array(keys[first]), pa.array(keys[last])], names=["run", "a", "b"])
+
     # A run matters only if lines that differ have it.
-    other = prefixes.select("run", F.shiftright("line_key", 32).cast("int").alias("line"))
-    shared = other.groupBy("run").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("run")
+    shared = (plain.select("line_key", "line").mapInArrow(owners, "run long, a int, b int").groupBy("run")
+              .agg(F.min("a").alias("a"), F.max("b").alias("b")).where("a != b").select("run"))
+    wanted = sketch.bitmap(shared)
+
+    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _blocks(batches):
+            runs, owner, places, sizes = _prefixes(part.column("line"), common.value)
+            at = sketch.marked(wanted.value, runs)
+            runs, owner, places = runs[at], owner[at], places[at]
+            rows = part.select(["line_key", "place"]).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([pa.array(signed(runs)), *rows.columns, pa.array(sizes[owner], pa.int64()), pa.array(places)],
+                                             names=["run", "line_key", "place", "n", "i"])
+
+    schema = f"run long, line_key long, place {lines.schema['place'].dataType.simpleString()}, n long, i long"
     path = new_output_path(spark, "prefixes")
-    prefixes.where(sketch.has(sketch.seen(shared), F.col("run"))).groupBy("run", "line_key").agg(
+    plain.mapInArrow(entries_of, schema).groupBy("run", "line_key").agg(
         F.min("place").alias("place"), F.first("n").alias("n"), F.first("i").alias("i")).write.parquet(path)
     entries = spark.read.parquet(path)
 
