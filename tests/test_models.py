@@ -134,3 +134,11 @@ def test_gap_fill_keeps_totals(spark):
     filled = series.fill_gaps(s, "stock_code", "date", "1 DAY", ["quantity"])
     rows = filled.orderBy("date").collect()
     assert len(rows) == 7 and sum(r["quantity"] for r in rows) == 6
+
+
+def test_refitted_models_see_no_later_days(spark):
+    rows = spark.sql("select code as stock_code, date_add(date'2024-03-01', d) as date from values ('a'), ('b') t(code), (select explode(sequence(0, 9)) as d)")
+    refits = spark.sql("select 'a' as stock_code, timestamp'2024-03-05 10:00:00' as trained_at")
+    found = demand.known_at_fit(rows, refits)
+    assert found.columns == rows.columns
+    assert sorted((r.stock_code, r.date.day) for r in found.collect()) == [("a", d) for d in range(1, 5)]

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import round_half_even
+from ..functions import round_half_even, utc_date
 from ..session import for_fits
 from . import boosting
 from .features import FEATURES, MEASURE_LAGS, lag_features
@@ -210,6 +210,12 @@ def people_scenarios(sparse: DataFrame, mode: str = "sweep") -> DataFrame:
         "stock_code string, label string, point int, people_value double, prediction double")
 
 
+def known_at_fit(rows: DataFrame, refits: DataFrame) -> DataFrame:
+    """The lag rows of refitted products for days that were over when the fit took place (``trained_at``)."""
+    fits = refits.select("stock_code", utc_date("trained_at").alias("_fit_day"))
+    return rows.join(fits, "stock_code").where(F.col("date") < F.col("_fit_day")).drop("_fit_day")
+
+
 def refresh_schedule(scans: DataFrame, max_age_seconds: int = 3600) -> DataFrame:
     """Refit times per product: a scan refits when the product's model is missing or older than the limit.
 

@@ -89,6 +89,15 @@ def build_daily_panel(lines: DataFrame) -> DataFrame:
                      ["quantity", "avg_people_count", "avg_time_spent"], keep=["description"])
 
 
+def daily_panel_size(lines: DataFrame) -> DataFrame:
+    """The number of rows of the dense daily panel as ``panel_rows``: every day from each code's first to its last."""
+    days = (dated_lines(lines, ["stock_code", "invoice_ts"])
+            .select(strip_edges("stock_code").alias("stock_code"), utc_date("invoice_ts").alias("date"))
+            .where(F.col("stock_code").isNotNull())
+            .groupBy("stock_code").agg((F.date_diff(F.max("date"), F.min("date")) + 1).alias("days")))
+    return days.agg(F.coalesce(F.sum("days"), F.lit(0)).alias("panel_rows"))
+
+
 def trailing_daily(clean: DataFrame, days: int) -> DataFrame:
     """Daily net quantity over the ``days + 1`` dates ending on each code's last sale.
 

@@ -58,14 +58,15 @@ def refresh_stale_models(spark: SparkSession, data_dir: str, max_age_seconds: in
 
     A scan refits its product's model when none exists or the model is older
     than ``max_age_seconds`` at the scan's time; a failed fit leaves no entry.
+    Models learn only from days that were over at their fit time.
     """
     events = tags.scan_events(scan_lines(spark, data_dir))
     resolved = tags.resolve_tags(events, tags.latest_tag_map(tag_map(spark, data_dir)))
     scans = resolved.where("mapped").select("scan_id", strip_edges("stock_code").alias("stock_code"), "ts")
     refits = (demand.refresh_schedule(scans, max_age_seconds).groupBy("stock_code")
               .agg(F.max("ts").alias("trained_at"), F.count(F.lit(1)).alias("refits")))
-    rows = features.lag_features(_panel(spark, data_dir)).join(refits.select("stock_code"), "stock_code", "left_semi")
-    models = demand.train_demand_models(rows)
+    rows = features.lag_features(_panel(spark, data_dir))
+    models = demand.train_demand_models(demand.known_at_fit(rows, refits))
     return (refits.join(models, "stock_code").where(F.col("status") == "ok")
             .select("stock_code", "trained_at", "refits", "n_rows", "base_score", "max_depth", "feature",
                     "threshold", "value", "importance"))

@@ -13,7 +13,7 @@ from .sales import _LINES, _REPORT, _STRIP, DAILY_PANEL_SQL
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = invoice_lines(spark, data_dir)
     report_rows = cleaning.report_lines(lines).select(F.count(F.lit(1))).scalar()
-    panel_rows = series.build_daily_panel(lines).select(F.count(F.lit(1))).scalar()
+    panel_rows = series.daily_panel_size(lines).scalar()
     return profiling.dataset_overview(lines, report_rows, panel_rows)
 
 
