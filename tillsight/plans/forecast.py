@@ -41,7 +41,7 @@ def weekly_forecast(spark: SparkSession, data_dir: str, horizon: int = 1) -> Dat
 def _ranked_candidates(spark: SparkSession, data_dir: str, descending: bool) -> DataFrame:
     lines = invoice_lines(spark, data_dir)
     cands = reports.recent_frequent_codes(lines)
-    weekly = series.weekly_series(lines).join(cands.select("stock_code"), "stock_code", "left_semi")
+    weekly = series.weekly_series(lines.join(cands.select("stock_code"), "stock_code", "left_semi"))
     fc = weekly_forecast_of(weekly).where((F.col("status") == "ok") & (F.col("step") == 1))
     desc = series.first_descriptions(lines)
     labelled = (fc.withColumn("_code", strip_edges("stock_code"))
