@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillsight.llm import bpe, contamination, fluency, languages, lines, near_duplicates, passages, personal, quality, tokenfile
 from tillsight.session import new_output_path
 
@@ -195,6 +196,12 @@ def test_languages_told_apart(spark):
     assert 0.6 < found[2].score < 0.8
 
 
+def test_readable_documents_stay_without_any_label(spark):
+    rows = [(1, "some words", None), (2, "12 3!", None), (3, None, None), (4, "été", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.readable(spark, docs, "unused").collect()) == [1, 4]
+
+
 def test_fluency(docs):
     train = [words(lower(t)) + [None] for _, t, *_ in documents()]
     count = Counter(x for w in train for x in w)

@@ -130,8 +130,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred``, ``score`` (its share of the text) and ``lang_shares`` to every row.
 
     The prediction is the language with the largest share. Texts that are
-    missing or hold no letter get ``und`` with score 0 and no shares. Columns
-    with these names are replaced, all others stay.
+    missing or hold no letter get ``und`` with score 0 and no shares. If the
+    model knows no language, all other texts get a null prediction and score.
+    Columns with these names are replaced, all others stay.
     """
     spark = prepare(docs.sparkSession)
     sent = spark.sparkContext.broadcast(model)
@@ -149,8 +150,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                 names, scores, maps = [], [], []
                 for row, readable in zip(shares, letters):
                     found = readable and len(row) > 0
-                    names.append(known.languages[row.argmax()] if found else UNKNOWN)
-                    scores.append(min(1.0, float(row.max())) if found else 0.0)
+                    unread = (None, None) if readable else (UNKNOWN, 0.0)
+                    names.append(known.languages[row.argmax()] if found else unread[0])
+                    scores.append(min(1.0, float(row.max())) if found else unread[1])
                     maps.append([(known.languages[i], float(row[i])) for i in np.flatnonzero(row)] if found else [])
                 values = [pa.array(names, pa.string()), pa.array(scores), pa.array(maps, pa.map_(pa.string(), pa.float64()))]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + values, names=schema.names)
