@@ -162,6 +162,11 @@ def test_personal_data(spark):
         "é a.b@c.example.com, x": [("email", 2, 19)], "from 10.0.0.255 and 10.0.0.256": [("ip", 5, 15)],
         "+1 (269) 555-3296 4524132264652876": [("phone", 0, 17), ("card", 18, 34)],
         "pay to GB82 WEST 1234 5698 7654 32 now": [("iban", 7, 34)], "pay to GB83 WEST 1234 5698 7654 32 now": [],
+        "Call 415-555-0132 or 415-555-0199": [("phone", 5, 17), ("phone", 21, 33)],
+        "SSN: 123-45-6789, 987-65-4321": [("national_id", 5, 16), ("national_id", 18, 29)],
+        "Tel." + " 415-555-0132," * 50: [("phone", 5 + 14 * i, 17 + 14 * i) for i in range(50)],
+        "call 415-555-0132" + " then read on" * 4 + " 415-555-0199": [("phone", 5, 17)],
+        "my-db-2-password=made-up-value-17": [("secret", 17, 33)],
         "call 555-123-4567": [("phone", 5, 17)], "part 555-123-4567": [], "": [], None: [], "a" * 100_000 + "1" * 100_000: [],
     }
     df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, spans int")

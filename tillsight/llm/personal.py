@@ -23,8 +23,12 @@ class Detector:
     """One kind of personal data.
 
     ``plain`` detectors report every confirmed match. The others report a match
-    whose ``score``, raised by ``bonus`` if ``context`` occurs in the characters
-    before it, reaches ``MIN_SCORE``, and which overlaps no span reported before.
+    whose ``score``, raised by ``bonus`` if it has context, reaches
+    ``MIN_SCORE``, and which overlaps no span reported before.
+
+    A match has context if ``context`` occurs in the ``CONTEXT_CHARS`` characters
+    before it. Unless it must stand ``adjacent``, context also passes from match
+    to match over gaps of that length, so it holds for a list of any length.
     """
 
     kind: str
@@ -35,6 +39,7 @@ class Detector:
     score: float = 0.6
     context: str = ""
     bonus: float = 0.3
+    adjacent: bool = False
 
 
 def _digits(match: Column) -> Column:
@@ -66,6 +71,10 @@ def _any(match: Column) -> Column:
     return F.lit(True)
 
 
+def _last(text: Column) -> Column:
+    return F.right(text, F.lit(CONTEXT_CHARS))
+
+
 _LOCAL = "[A-Za-z0-9._%+-]"
 DETECTORS = (
     Detector("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", _any, "@", plain=True),
@@ -86,7 +95,7 @@ DETECTORS = (
              context="ssn|social security|national id"),
     Detector("secret", r"\bAKIA[0-9A-Z]{16}\b", _any, "AKIA"),
     Detector("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{16,}+", _any, "[0-9]", score=0.2,
-             context="(?:password|passwd|token|secret|api[_ -]?key)[\\x20\"':=]{1,6}$"),
+             context="(?:password|passwd|token|secret|api[_ -]?key)[\\x20\"':=]{1,6}$", adjacent=True),
 )
 KINDS = tuple(dict.fromkeys(d.kind for d in DETECTORS))
 
@@ -101,10 +110,14 @@ def _proposals(text: Column, detector: Detector) -> Column:
     def step(walked: Column, piece: Column) -> Column:
         start = walked["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        score = F.lit(detector.score)
+        score, near, before = F.lit(detector.score), F.lit(False), F.lit("")
         if detector.context:
-            near = F.lower(F.right(piece["gap"], F.lit(CONTEXT_CHARS))).rlike(detector.context)
+            before = _last(F.concat(walked["before"], _last(piece["gap"])))
+            near = F.lower(before).rlike(detector.context)
+            if not detector.adjacent:
+                near = near | (walked["near"] & (F.length(piece["gap"]) <= CONTEXT_CHARS))
             score = score + F.when(near, detector.bonus).otherwise(0.0)
+            before = _last(F.concat(before, F.coalesce(piece["match"], F.lit(""))))
         good = piece["match"].isNotNull() & detector.confirmed(piece["match"])
         if not detector.plain:
             good = good & (score >= MIN_SCORE)
@@ -112,10 +125,11 @@ def _proposals(text: Column, detector: Detector) -> Column:
                         F.lit(detector.kind).alias("kind"), piece["match"].alias("text"), score.alias("score"),
                         F.lit(detector.plain).alias("plain"))
         spans = F.when(good, F.concat(walked["spans"], F.array(span))).otherwise(walked["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct(end.alias("at"), near.alias("near"), before.alias("before"), spans.alias("spans"))
 
     none = F.array().cast(_SPAN)
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("near"), F.lit("").alias("before"), none.alias("spans"))
+    walked = F.aggregate(pieces, start, step)["spans"]
     return F.when(text.rlike(detector.gate), F.when(F.size(matches) > 0, walked).otherwise(none)).otherwise(none)
 
 
