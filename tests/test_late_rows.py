@@ -62,6 +62,31 @@ def test_long_lines_with_many_quotes(spark):
     assert fields[1][0] == [""] and fields[2][0] == ["", ""]
 
 
+def test_later_calls_use_what_is_known_by_then(spark):
+    # Made-up sales, frames and scans; the second product and its day come after the first call.
+    data = tempfile.mkdtemp(prefix="later-")
+    landed = os.path.join(data, "landed")
+    sold = ("line_id long, invoice string, invoice_ts timestamp, stock_code string, description string, quantity double, "
+            "price decimal(18,4), people_count double, time_spent double, customer_id string, country string, category string")
+    tables = {"tag_map": "entry_no long, rfid_uid string, stock_code string, description string",
+              "invoice_lines": sold, "frames": FRAMES}
+    spark.createDataFrame([], tables["tag_map"]).write.parquet(os.path.join(data, "tag_map.parquet"))
+    for i, (code, seconds) in enumerate([("P1", 10), ("P2", 50)]):
+        day = NOON + timedelta(days=i)
+        rows = {"invoice_lines": [(i, "1", day, code, code, 4.0 + i, None, 1.0, 1.0, "c", "x", "y")],
+                "frames": [(10 * i + k, "c", "s", 10 * i + k, day + timedelta(seconds=k * seconds), [i], [0], [0.9]) for k in (0, 1)]}
+        for name, new in rows.items():
+            spark.createDataFrame(new, tables[name]).write.mode("append").parquet(os.path.join(data, f"{name}.parquet"))
+        scan = (i, "s", "r", day + timedelta(minutes=10), f"RFID_UID:A{i}")
+        spark.createDataFrame([scan], "scan_id long, store_id string, reader_id string, ts timestamp, line string").write.mode(
+            "append").parquet(landed)
+        registry = streams.tag_registry_stream(spark, data, landed=landed).collect()
+        found = streams.live_scan_recommendations(spark, data, landed=landed).orderBy("scan_id").collect()
+    assert {r.rfid_uid: r.stock_code for r in registry} == {"A0": "P1", "A1": "P2"}
+    assert [(r.stock_code, r.avg_line_quantity) for r in found] == [("P1", 4.0), ("P2", 5.0)]
+    assert found[0].dwell_sec != found[1].dwell_sec
+
+
 def test_scan_delivered_again_is_recommended_once(spark):
     d = data_dir("sf0.001")
     scans = spark.read.parquet(os.path.join(d, "scan_lines.parquet")).coalesce(1)

@@ -3,6 +3,8 @@
 Each returns the final table of what it stored. Stored rows and checkpoints live in
 a folder of the shared work folder that belongs to the job and its input, so a
 stopped job resumes where it left off and a repeated call reads only new files.
+Tables derived from other inputs are written anew on each call, so new scans meet
+the products, models and dwell known by then.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import demand, features, footfall, reports, series
 from ..operators import tags as stream_tags_ops
 from ..functions import strip_edges
-from ..session import table_path
+from ..session import new_output_path, table_path
 from ..sources.tables import frames, invoice_lines, once_per, tag_map
 from ..streaming import footfall as stream_footfall
 from ..streaming import tags as stream_tags
@@ -61,9 +63,8 @@ def tag_registry_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
     """Keep the tag map current as scans arrive; return the newest version."""
     root = root or table_path(spark, "tag_registry", landed or data_dir)
     no_tags = spark.createDataFrame([], "stock_code string")
-    cand_path = os.path.join(root, "candidates")
-    stream_tags_ops.unmapped_candidates(invoice_lines(spark, data_dir), no_tags).write.mode("ignore").parquet(
-        cand_path)
+    cand_path = new_output_path(spark, "candidates")
+    stream_tags_ops.unmapped_candidates(invoice_lines(spark, data_dir), no_tags).write.parquet(cand_path)
     registry = stream_tags.TagRegistry(spark, root, tag_map(spark, data_dir), spark.read.parquet(cand_path))
     registry.initialise()
     scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
@@ -79,20 +80,18 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
     root = root or table_path(spark, "live_recommendations", landed or data_dir)
     lines = invoice_lines(spark, data_dir)
     panel = series.build_daily_panel(lines)
-    static = os.path.join(root, "static")
-    features.next_step_features(panel).write.mode("ignore").parquet(os.path.join(static, "next_rows"))
-    demand.train_demand_models(features.lag_features(panel)).write.mode("ignore").parquet(
-        os.path.join(static, "models"))
+    static = new_output_path(spark, "live_inputs")
+    features.next_step_features(panel).write.parquet(os.path.join(static, "next_rows"))
+    demand.train_demand_models(features.lag_features(panel)).write.parquet(os.path.join(static, "models"))
     trimmed = lines.withColumn("stock_code", strip_edges("stock_code"))
-    reports.average_line_quantity(trimmed).write.mode("ignore").parquet(os.path.join(static, "averages"))
+    reports.average_line_quantity(trimmed).write.parquet(os.path.join(static, "averages"))
     f = frames(spark, data_dir)
     ticks = footfall.store_dwell_ticks(footfall.rolling_average_dwell(f, footfall.person_detections(f, dedupe=False)))
-    (ticks.withColumn("day", F.to_date("tick")).write.mode("ignore").partitionBy("store_id", "day")
+    (ticks.withColumn("day", F.to_date("tick")).write.partitionBy("store_id", "day")
      .parquet(os.path.join(static, "ticks")))
-    daily_last(spark.read.parquet(os.path.join(static, "ticks"))).write.mode("ignore").parquet(
-        os.path.join(static, "tick_days"))
+    daily_last(spark.read.parquet(os.path.join(static, "ticks"))).write.parquet(os.path.join(static, "tick_days"))
     no_tags = spark.createDataFrame([], "stock_code string")
-    stream_tags_ops.unmapped_candidates(lines, no_tags).write.mode("ignore").parquet(os.path.join(static, "cands"))
+    stream_tags_ops.unmapped_candidates(lines, no_tags).write.parquet(os.path.join(static, "cands"))
     registry = stream_tags.TagRegistry(spark, root, tag_map(spark, data_dir),
                                        spark.read.parquet(os.path.join(static, "cands")))
     registry.initialise()
