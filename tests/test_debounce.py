@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from tillsight.operators.demand import refresh_schedule
 from tillsight.operators.tags import debounce
 
 
@@ -27,3 +28,20 @@ def test_debounce_matches_sequential_scan(spark, bucket_seconds):
             want.append(i)
             last[reader] = ts
     assert got == sorted(want)
+
+
+def test_refits_of_a_busy_product(spark, capsys):
+    # Made-up scans: one product is scanned every few minutes for weeks, others now and then.
+    r = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, r.choice(["A", "A", "A", "B", "C", None]), base + dt.timedelta(minutes=5 * (i // 2))) for i in range(25_000)]
+    want, last = [], {}
+    for i, code, ts in rows:
+        if code and (code not in last or ts - last[code] >= dt.timedelta(hours=1)):
+            want.append(i)
+            last[code] = ts
+    r.shuffle(rows)
+    refits = refresh_schedule(spark.createDataFrame(rows, "scan_id long, stock_code string, ts timestamp"))
+    assert sorted(x.scan_id for x in refits.collect()) == want
+    refits.explain()
+    assert "collect_list" not in capsys.readouterr().out  # no row holds all scans of a product

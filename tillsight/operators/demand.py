@@ -8,8 +8,12 @@ on how Spark partitions the work.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +21,6 @@ from ..functions import round_half_even, utc_date
 from ..session import for_fits
 from . import boosting
 from .features import FEATURES, MEASURE_LAGS, lag_features
-from .tags import debounce
 
 MODEL_COLUMNS = ("base_score double, max_depth int, feature array<int>, threshold array<double>, "
                  "value array<double>, importance array<double>")
@@ -219,7 +222,27 @@ def known_at_fit(rows: DataFrame, refits: DataFrame) -> DataFrame:
 def refresh_schedule(scans: DataFrame, max_age_seconds: int = 3600) -> DataFrame:
     """Refit times per product: a scan refits when the product's model is missing or older than the limit.
 
-    This is the one-hour lockout of a product's model, as a keyed debounce in
-    event time. Returns ``stock_code, scan_id, ts`` for every refit.
+    Scans pass by in order of product and time, and only the last refit of the
+    current product is kept in mind, so a product may have any number of scans.
+    Returns ``scan_id, stock_code, ts`` for every refit.
     """
-    return debounce(scans.select("scan_id", "stock_code", "ts"), "stock_code", max_age_seconds, ["ts", "scan_id"])
+    max_age = round(max_age_seconds * 1_000_000)
+
+    def refits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product, due = None, 0
+        for batch in batches:
+            times = batch.column("ts").cast(pa.int64()).to_numpy()
+            runs = pc.run_end_encode(batch.column("stock_code"))
+            kept, start = [], 0
+            for code, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if code != product:
+                    product, due = code, times[start]
+                while (at := start + int(np.searchsorted(times[start:end], due))) < end:
+                    kept.append(at)
+                    start, due = at + 1, times[at] + max_age
+                start = end
+            yield batch.take(pa.array(kept, pa.int64()))
+
+    scans = scans.select("scan_id", "stock_code", "ts").where("stock_code is not null and ts is not null")
+    return (scans.repartition("stock_code").sortWithinPartitions("stock_code", "ts", "scan_id")
+            .mapInArrow(refits, scans.schema))
