@@ -219,6 +219,27 @@ def test_fluency(docs):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("share", [1, 1000])
+def test_fluency_counts_rare_pairs(docs, monkeypatch, share):
+    monkeypatch.setattr(fluency, "SHARE", share)
+    texts = [words(lower(t)) + [None] for _, t, *_ in documents()]
+    count, pairs = Counter(x for w in texts for x in w), Counter(p for w in texts for p in zip(w, w[1:]))
+    n, size, explained = sum(count.values()), sum(count.values()) + len(count) + 1, Counter()
+    least = -(-n // share)
+    for p, times in pairs.items():
+        pairs[p] = (least * 2 ** int(np.log2(times / least)) if times * share >= n else times) - 0.75
+        explained[p[0]] += pairs[p]
+
+    def chance(before, word):
+        rest = 1 - min(0.99, explained[before] / count[before])
+        return pairs[before, word] / count[before] + rest * (count[word] + 1) / size
+
+    want = [np.log10((count[w[0]] + 1) / size) + sum(np.log10(chance(*p)) for p in zip(w, w[1:])) for w in texts]
+    found = [r.score for r in fluency.score_texts(docs, fluency.train(docs)).collect()]
+    # The filter takes a few rare pairs for frequent ones.
+    assert np.allclose(sorted(found), sorted(want), rtol=1e-4 if share == 1 else 0.03, atol=0.01 if share == 1 else 1)
+
+
 def test_empty_tables(spark):
     none, no_items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], ITEMS)
     for result in (near_duplicates.keep_first_of_groups(none), passages.remove_repeated_passages(none), lines.remove_repeated_lines(none),

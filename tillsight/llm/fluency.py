@@ -6,8 +6,9 @@ probe fails. Words and pairs count as frequent by their share of all training
 tokens, so at most ``SHARE`` of each exist whatever the size of the corpus, and
 the model that every task receives has a fixed upper bound.
 
-Counts of all other words stay in a table. They join the rare words of each
-text, which are few, by a shuffle. Words are told apart by 64-bit hashes.
+Counts of all other words and pairs stay in tables. They join the rare words and
+pairs of each text by a shuffle. Each adds a term of its own to the text's score,
+so terms are summed in any order. Words are told apart by 63-bit hashes.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from .blocks import TextBlock, mix, signed, split_batch
 
 SHARE = 1 << 22
 DISCOUNT = 0.75
+MOST_FOLLOWED = 0.99
 END = np.uint64(0x5851F42D4C957F2D)
+RARE = 1 << 63
 
 
 class LogFrequencyFilter:
@@ -65,7 +68,10 @@ class LogFrequencyFilter:
 
 @dataclass
 class FluencyModel:
-    """Frequent words with their counts, the share of each one's followers that the filter knows, and the filter."""
+    """Frequent words with their counts, the share of each one's followers that pairs explain, and their pairs.
+
+    ``rare_words`` and ``all_pairs`` are the paths of the tables with the other counts.
+    """
 
     words: np.ndarray
     counts: np.ndarray
@@ -73,14 +79,16 @@ class FluencyModel:
     pairs: LogFrequencyFilter
     tokens: int
     vocabulary: int
-    table: str
+    rare_words: str
+    all_pairs: str
 
-    def place(self, words: np.ndarray) -> np.ndarray:
-        """The index of each frequent word, -1 for others."""
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """The index of each frequent word; for others their hash as a negative number."""
+        others = signed(words | np.uint64(RARE))
         if not len(self.words):
-            return np.full(len(words), -1)
+            return others
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
+        return np.where(self.words[at] == words, at, others)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +108,7 @@ def _frequent(n: Column, total: int) -> Column:
 
 
 def train(docs: DataFrame, text: str = "text") -> FluencyModel:
-    """Count all words and frequent word pairs of all given texts; missing texts count as empty."""
+    """Count all words and word pairs of all given texts; missing texts count as empty."""
     spark = prepare(docs.sparkSession)
     docs = docs.select(F.col(text).alias("text"))
 
@@ -118,29 +126,56 @@ def train(docs: DataFrame, text: str = "text") -> FluencyModel:
     known = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(known)
     model = FluencyModel(known[order], frequent["n"].to_numpy()[order], np.zeros(len(order)),
-                         LogFrequencyFilter(known[:0], known[:0], 1), total, vocabulary, table)
+                         LogFrequencyFilter(known[:0], known[:0], 1), total, vocabulary,
+                         new_output_path(spark, "rare-words"), new_output_path(spark, "pairs"))
     sent = spark.sparkContext.broadcast(model)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in split_batch(batch, "text"):
                 tokens, bounds = _tokens(part.column("text"))
-                at = sent.value.place(tokens)
-                inside = (at[:-1] >= 0) & (at[1:] >= 0)
+                inside = np.ones(len(tokens) - 1, dtype=bool)
                 inside[bounds[1:-1] - 1] = False
                 keys, first, n = np.unique(_pair_keys(tokens)[inside], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(at[:-1][inside][first]), pa.array(n)],
+                words = sent.value.codes(tokens[:-1][inside][first])
+                yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(words), pa.array(n)],
                                                  names=["pair", "first", "n"])
 
-    found = (docs.mapInArrow(pairs, "pair long, first long, n long").groupBy("pair")
-             .agg(F.min("first").alias("first"), F.sum("n").alias("n")).where(_frequent(F.col("n"), total)).toArrow())
+    (docs.mapInArrow(pairs, "pair long, first long, n long").groupBy("pair")
+     .agg(F.min("first").alias("first"), F.sum("n").alias("n")).write.parquet(model.all_pairs))
+    stored = spark.read.parquet(model.all_pairs)
+    found = stored.where(_frequent(F.col("n"), total)).toArrow()
     keys, n = found["pair"].to_numpy().view(np.uint64), found["n"].to_numpy()
     model.pairs = LogFrequencyFilter(keys, n, -(-total // SHARE))
-    known = np.bincount(found["first"].to_numpy(), np.maximum(0, model.pairs.counts(keys) - DISCOUNT), len(order))
-    model.followed = np.minimum(0.99, known / np.maximum(1, model.counts))
+    followers = np.bincount(found["first"].to_numpy(), np.maximum(0, model.pairs.counts(keys) - DISCOUNT), len(order))
+    others = (stored.where(~_frequent(F.col("n"), total)).groupBy(F.col("first").alias("word"))
+              .agg(F.sum(F.col("n") - DISCOUNT).alias("followers")))
+    more = others.where("word >= 0").toArrow()
+    followers = followers + np.bincount(more["word"].to_numpy(), more["followers"].to_numpy(), len(order))
+    model.followed = np.minimum(MOST_FOLLOWED, followers / np.maximum(1, model.counts))
+    rare = counts.where(~_frequent(F.col("n"), total)).select(F.col("word").bitwiseOR(F.lit(-RARE)).alias("word"), "n")
+    rest = 1 - F.least(F.lit(MOST_FOLLOWED), F.coalesce("followers", F.lit(0.0)) / F.col("n"))
+    (rare.join(others.where("word < 0"), "word", "left").select("word", "n", rest.alias("rest"))
+     .write.parquet(model.rare_words))
     return model
 
 
+PAIR = T.StructType().add("pair", T.LongType()).add("weight", T.FloatType())
+RARE_PAIR = T.StructType(list(PAIR)).add("first", T.LongType()).add("second", T.LongType())
+
+
+def _weighed(pairs: DataFrame, words: DataFrame, size: int) -> DataFrame:
+    """Complete the weights of pairs by their rare words; pairs with a word never seen in training go."""
+    first, second = F.col("first") < 0, F.col("second") < 0
+    # Each join looks up a rare word, the same one twice if the other is frequent: so no frequent word gathers rows.
+    left = words.select(F.col("word").alias("a"), (F.col("n") * F.col("rest")).alias("left"))
+    single = words.select(F.col("word").alias("b"), ((F.col("n") + 1) / F.lit(float(size))).alias("single"))
+    found = (pairs.withColumn("a", F.when(first, F.col("first")).otherwise(F.col("second")))
+             .withColumn("b", F.when(second, F.col("second")).otherwise(F.col("first"))).join(left, "a").join(single, "b"))
+    weight = F.col("weight") * F.when(first, F.col("left")).otherwise(1.0) * F.when(second, F.col("single")).otherwise(1.0)
+    return found.select("id", "pair", weight.cast("float").alias("weight"))
+
+
 def score_texts(docs: DataFrame, model: FluencyModel, text: str = "text") -> DataFrame:
     """Replace every text by its log10 probabilities under single words and under word pairs.
 
@@ -151,47 +186,66 @@ def score_texts(docs: DataFrame, model: FluencyModel, text: str = "text") -> Dat
     columns stay, those named like added ones are replaced.
     """
     spark = prepare(docs.sparkSession)
-    sent = spark.sparkContext.broadcast(model)
+    sent, size = spark.sparkContext.broadcast(model), model.tokens + model.vocabulary + 1
     added = ("n_tokens", "n_known", "base_score", "score")
     kept = [c for c in docs.columns if c != text and c not in added]
     schema = (T.StructType([T.StructField("row", T.StructType([docs.schema[c] for c in kept]))]
                            + [T.StructField(c, T.LongType() if c.startswith("n_") else T.DoubleType()) for c in added]
-                           + [T.StructField("rare", T.ArrayType(T.LongType()))]))
+                           + [T.StructField("rare", T.ArrayType(T.LongType())),
+                              T.StructField("pairs", T.ArrayType(PAIR)), T.StructField("rare_pairs", T.ArrayType(RARE_PAIR))]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
-        size = m.tokens + m.vocabulary + 1
         for batch in batches:
             for part in split_batch(batch, "text"):
                 tokens, bounds = _tokens(part.column("text"))
-                at = m.place(tokens)
-                known, counts = at >= 0, np.append(m.counts, 0)
+                codes = m.codes(tokens)
+                known, counts = codes >= 0, np.append(m.counts, 0)
+                at = np.where(known, codes, -1)
                 single = (counts[at] + 1) / size
-                before = np.append(-1, at[:-1])
-                before[bounds[:-1]] = -1
+                follows = np.ones(len(tokens), dtype=bool)
+                follows[bounds[:-1]] = False
+                before = np.where(follows, np.append(-1, at[:-1]), -1)
+                keys = np.append(END, _pair_keys(tokens))
                 pair = np.zeros(len(tokens))
-                both = np.flatnonzero((before >= 0) & known)
-                seen = np.maximum(0, m.pairs.counts(_pair_keys(tokens)[both - 1]) - DISCOUNT)
-                pair[both] = np.minimum(1, seen / m.counts[before[both]])
+                frequent = (before >= 0) & known
+                both = np.flatnonzero(frequent)
+                seen = m.pairs.counts(keys[both])
+                pair[both] = np.minimum(1, np.maximum(0, seen - DISCOUNT) / m.counts[before[both]])
                 rest = 1 - np.append(m.followed, 0)[before]
                 mixed = np.log10(np.where(known, pair + rest * single, rest))
+                weight = np.where(before >= 0, counts[before] * rest, 1) * np.where(known, single, 1)
+                stored = np.zeros(len(tokens), dtype=bool)
+                stored[both[seen == 0]] = True
 
                 def total(values: np.ndarray) -> np.ndarray:
                     return np.add.reduceat(values, bounds[:-1])
 
-                rare = np.concatenate([[0], np.cumsum(~known)])[bounds]
+                def lists(chosen: np.ndarray, *columns: np.ndarray, item: T.StructType | None = None) -> pa.Array:
+                    ends = pa.array(np.concatenate([[0], np.cumsum(chosen)])[bounds], pa.int32())
+                    values = [pa.array(c[chosen]) for c in columns]
+                    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(values, item.names) if item else values[0])
+
+                links = signed(keys), weight.astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), pa.array(np.diff(bounds)), pa.array(total(known.astype(np.int64))),
-                     pa.array(total(np.where(known, np.log10(single), 0))), pa.array(total(mixed)),
-                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(signed(tokens[~known])))], names=schema.names)
+                     pa.array(total(np.where(known, np.log10(single), 0))), pa.array(total(mixed)), lists(~known, codes),
+                     lists(stored, *links, item=PAIR),
+                     lists(follows & ~frequent, *links, np.append(0, codes[:-1]), codes, item=RARE_PAIR)], names=schema.names)
 
     path = new_output_path(spark, "scores")
     docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text")).mapInArrow(score, schema).withColumn(
         "id", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + model.vocabulary + 1)))
-    rare = (rows.select("id", F.explode("rare").alias("word")).join(spark.read.parquet(model.table), "word", "left")
-            .groupBy("id").agg(F.count("n").alias("more"), F.sum(chance).alias("rest")))
-    more, rest = F.coalesce("more", F.lit(0)), F.coalesce("rest", F.lit(0.0))
-    return rows.join(rare, "id", "left").select("row.*", "n_tokens", (F.col("n_known") + more).alias("n_known"),
-                                                (F.col("base_score") + rest).alias("base_score"), (F.col("score") + rest).alias("score"))
+    words = spark.read.parquet(model.rare_words)
+    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size)))
+    word_terms = rows.select("id", F.explode("rare").alias("word")).join(words, "word", "left").select(
+        "id", F.col("n").isNotNull().cast("long").alias("known"), chance.alias("base"),
+        (chance + F.log10(F.coalesce("rest", F.lit(1.0)))).alias("full"))
+    pairs = rows.select("id", F.inline("pairs")).unionByName(_weighed(rows.select("id", F.inline("rare_pairs")), words, size))
+    counts = spark.read.parquet(model.all_pairs).where(~_frequent(F.col("n"), model.tokens)).select("pair", "n")
+    pair_terms = pairs.join(counts, "pair").select("id", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
+                                                   F.log10(1 + (F.col("n") - DISCOUNT) / F.col("weight")).alias("full"))
+    terms = word_terms.unionByName(pair_terms).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("known", "base", "full")])
+    return rows.join(terms, "id", "left").select("row.*", "n_tokens", *[
+        (F.col(c) + F.coalesce(term, F.lit(0))).alias(c) for c, term in (("n_known", "known"), ("base_score", "base"), ("score", "full"))])
