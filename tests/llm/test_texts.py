@@ -207,6 +207,21 @@ def test_readable_documents_stay_without_any_label(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.readable(spark, docs, "unused").collect()) == [1, 4]
 
 
+def test_language_shares_do_not_depend_on_neighbours():
+    # Invented languages: the fourth blends the others with words of its own, so it beats any two of them, but not all three.
+    import pyarrow as pa
+
+    rng = np.random.default_rng(3)
+    make = lambda letters, n: " ".join("".join(rng.choice(list(letters), 4)) for _ in range(n)) + " "
+    parts = ("abcd", "efgh", "ijkl")
+    texts = [make(p, 3000) for p in parts] + ["".join(make(p, 1000) for p in parts) + make("mnop", 3000)]
+    grams = [languages._trigrams(languages.TextBlock(pa.array([t]))) for t in texts]
+    model = languages.LanguageModel(list("ABCD"), np.array([np.bincount(g, minlength=languages.BUCKETS) for g in grams]))
+    mixed, pair = "".join(make(p, 100) for p in parts), make("abcd", 100) + make("efgh", 100)
+    alone, among = model.shares(pa.array([mixed]))[:, 0], model.shares(pa.array([pair, mixed]))[:, 1]
+    assert np.flatnonzero(alone).tolist() == [0, 1, 2] and np.allclose(alone, among)
+
+
 def test_fluency(docs):
     train = [words(lower(t)) + [None] for _, t, *_ in documents()]
     count = Counter(x for w in train for x in w)

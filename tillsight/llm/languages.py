@@ -79,8 +79,6 @@ class LanguageModel:
             fits = totals(np.log((chances * spread(kept)).sum(axis=0))) / 3
             penalised = fits - (size - 1) * 3 * np.log(sizes + 1)
             better = penalised > score
-            if not better.any():
-                break
             best[:, better], score[better] = kept[:, better], penalised[better]
         shares[:, filled] = best
         return shares
