@@ -1,14 +1,14 @@
-"""Removal of passages that stand in more than one place, found by seeding and extending.
+"""Removal of passages that stand in more than one place, found by counting hashes.
 
 Every window of 35 words is represented by one of its 18-word runs, the one
 with the smallest hash. Neighbouring windows mostly share that run, which is
 their anchor. Two equal windows have the same anchor, so only anchors that
-occur twice can seed a repeat.
+occur twice can belong to a repeat.
 
-A seed is first extended over all windows that it stands for. If that whole
-stretch occurs elsewhere, all of it is repeated. At the ends of a repeat the
-stretch differs from its partners'; there the windows are compared one by one
-with those of every other place that has the same anchor.
+All neighbouring windows with one anchor form a stretch. If that whole stretch
+occurs elsewhere, all of it is repeated. At the ends of a repeat the
+stretch differs from its partners'; there the hash of each window is counted
+among those of all places that have the same anchor.
 
 Places are only ever counted and joined by hash, so a passage may occur in any
 number of texts without its pairs being formed. Windows are equal if 64-bit
