@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_path
 from ..sources.tables import read_table
-from . import bpe, contamination, fluency, languages, lines, near_duplicates, passages, personal, quality, tokenfile
+from . import bpe, contamination, fluency, languages, lines, near_duplicates, passages, personal, quality, tokenfile, vector_codes, whitening
+from .vectors import usable
 
 
 def _tokenizer(name: str) -> str:
@@ -98,3 +100,28 @@ def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the collection."""
     return lines.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every usable embedding, the error it makes, and the error of its label's embeddings in all."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label").where(usable(F.col("embedding")))
+    books = vector_codes.train_codebooks(vectors, order="vec_id")
+    path = new_output_path(spark, "codes")
+    vector_codes.encode_vectors(vectors, books).drop("embedding").write.parquet(path)
+    coded = spark.read.parquet(path)
+    # Read back, the totals have a known size, by which the join is planned.
+    coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).write.parquet(f"{path}-labels")
+    found = coded.join(spark.read.parquet(f"{path}-labels"), F.col("label").eqNullSafe(F.col("of")))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist() if books else [])).encode()).hexdigest()
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def white_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding in up to 16 uncorrelated components of unit variance, one row for each."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(usable(F.col("embedding")))
+    model = whitening.fit_whitening(vectors, most=16, steps=64, shift=1_000_000)
+    white = whitening.whiten_vectors(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.lit(model.explained.tolist() if model else []).cast("array<double>")
+    return white.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", F.get(explained, "at").alias("explained"),
+                        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
