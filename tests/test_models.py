@@ -12,17 +12,10 @@ from tillsight.operators import arima, boosting, demand, features, series
 from tillsight.operators.stockplan import stock_plan
 
 
-def test_boosting_many_equals_single_and_fits_a_step():
+def test_boosting_fits_a_step():
     rng = np.random.default_rng(3)
     X = rng.normal(size=(120, 9))
     y = np.where(X[:, 0] > 0.2, 7.0, 1.0)
-    single = [boosting.fit(X[:100 + k], y[:100 + k], **boosting.PRESETS["monitor"]) for k in range(3)]
-    stacked = boosting.fit_many(np.concatenate([X[:100 + k] for k in range(3)]),
-                                np.concatenate([y[:100 + k] for k in range(3)]),
-                                np.concatenate([np.full(100 + k, k) for k in range(3)]), 3,
-                                **boosting.PRESETS["monitor"])
-    for a, b in zip(single, stacked):
-        assert np.allclose(boosting.predict(a, X), boosting.predict(b, X))
     f = boosting.fit(X, y, **boosting.PRESETS["scenario"])
     assert np.abs(boosting.predict(f, X) - y).max() < 1e-3
     assert f.importance.argmax() == 0 and abs(f.importance.sum() - 1) < 1e-9
@@ -73,13 +66,22 @@ def test_stock_plan_gate_and_fallback(spark):
     plan, models = stock_plan(lines, F.lit(dt.date(2024, 4, 1)))
     got = {(r["stock_code"], r["date"]): r for r in plan.collect()}
     a = [got[("A", dt.date(2024, 4, 1) + dt.timedelta(days=k))] for k in range(14)]
-    mean_a = 15.0 / 91
     assert all(r["method"] == "fallback" and r["predicted_quantity"] == 1 for r in a)
     assert a[0]["total_stock_needed"] == 14 and a[0]["history_end"] == dt.date(2024, 3, 5)
     b = [got[("B", dt.date(2024, 4, 1) + dt.timedelta(days=k))] for k in range(14)]
     assert all(r["method"] == "model" and r["predicted_quantity"] >= 0 for r in b)
     assert sum(r["predicted_quantity"] for r in b) == b[0]["total_stock_needed"]
-    assert mean_a < 1
+
+
+def test_fallback_plans_from_the_last_31_days(spark):
+    # Made-up lines: A sold 31 units on each of its 10 last days and much more before; M has no known quantity.
+    day = lambda k: dt.datetime(2024, 6, 30, 12) - dt.timedelta(days=k)
+    rows = [(k, "A", day(k), 31.0) for k in range(10)] + [(50, "A ", day(40), 5000.0), (60, "M", day(3), None), (61, "M", day(2), float("nan"))]
+    rows += [(70, "H", day(0), 77.5)]
+    lines = spark.createDataFrame(rows, "line_id long, stock_code string, invoice_ts timestamp, quantity double")
+    plan = stock_plan(lines, F.lit(dt.date(2024, 7, 1)))[0].collect()
+    found = {(r["stock_code"], r["predicted_quantity"], r["total_stock_needed"], r["avg_daily_need"], r["history_end"].day) for r in plan}
+    assert len(plan) == 42 and found == {("A", 10, 140, 10.0, 30), ("M", 1, 14, 1.0, 28), ("H", 2, 28, 2.5, 30)}
 
 
 def _panel_rows(spark, n_days, code="P", seed=0):
@@ -99,20 +101,24 @@ def test_next_day_need_gates_and_is_non_negative(spark):
     assert need["P"]["date"] == dt.date(2024, 1, 1) + dt.timedelta(days=40)
 
 
-def test_backtest_folds_ignore_later_rows(spark):
+def test_backtest_tests_the_last_thirty_days_and_ignores_later_rows(spark):
     panel = _panel_rows(spark, 60)
-    rows = features.lag_features(panel)
-    base = {r["fold"]: r["predicted"] for r in demand.walk_forward_backtest(features.walk_forward_folds(rows)).collect()}
-    changed_panel = panel.withColumn("quantity", F.when(F.col("date") >= dt.date(2024, 2, 25), F.lit(999.0))
-                                     .otherwise(F.col("quantity")))
-    rows2 = features.lag_features(changed_panel)
-    preds2 = demand.walk_forward_backtest(features.walk_forward_folds(rows2))
-    dates = {r["fold"]: r["date"] for r in preds2.collect()}
-    changed = {r["fold"]: r["predicted"] for r in preds2.collect()}
-    assert len(base) == 30
-    for fold, date in dates.items():
-        if date <= dt.date(2024, 2, 25):
-            assert changed[fold] == base[fold]
+    day = lambda k: dt.date(2024, 1, 1) + dt.timedelta(days=k)
+    cut = day(50)
+    changed = panel.withColumn("quantity", F.when(F.col("date") >= cut, F.lit(999.0)).otherwise(F.col("quantity")))
+    rows, later = features.lag_features(panel), features.lag_features(changed)
+    base = {r["fold"]: r for r in demand.walk_forward_backtest(rows).collect()}
+    assert {f: r["date"] for f, r in base.items()} == {f: day(30 + f) for f in range(30)}
+    quantity = {r["date"]: r["quantity"] for r in panel.collect()}
+    assert all(r["actual"] == quantity[r["date"]] for r in base.values())
+    for r in demand.walk_forward_backtest(later, together=30).collect():
+        if r["date"] <= cut:
+            assert r["predicted"] == base[r["fold"]]["predicted"]
+    folds = features.walk_forward_folds(rows.unionByName(features.lag_features(_panel_rows(spark, 47, code="S")))).collect()
+    tests = {r["fold"]: r["date"] for r in folds if r["role"] == "test"}
+    assert tests == {f: day(30 + f) for f in range(30)} and {r["stock_code"] for r in folds} == {"P"}
+    for f, date in tests.items():
+        assert sorted(r["date"] for r in folds if r["fold"] == f and r["role"] == "train") == [day(k) for k in range(3, 30 + f)]
 
 
 def test_backtest_metrics_formula(spark):

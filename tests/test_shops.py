@@ -34,7 +34,7 @@ def test_plan_of_chosen_products(spark):
     rows = {r.stock_code: r for r in shops.chosen_products_plan(spark, d, [f" {code} ", code, "never sold"], 5).collect()}
     assert set(rows) == {code, "never sold"}
     assert rows["never sold"].method == "none" and rows["never sold"].total_stock_needed is None
-    assert rows[code].method in ("model", "fallback") and rows[code].total_stock_needed == round(5 * rows[code].avg_daily_need)
+    assert rows[code].method in ("model", "fallback") and abs(rows[code].total_stock_needed - 5 * rows[code].avg_daily_need) <= 2.5
 
 
 def test_backtest_of_plans(spark):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import round_half_even, utc_date
 from ..session import for_fits
 from . import boosting
-from .features import FEATURES, MEASURE_LAGS, lag_features
+from .features import FEATURES, MEASURE_LAGS, folded_rows, lag_features
 
 MODEL_COLUMNS = ("base_score double, max_depth int, feature array<int>, threshold array<double>, "
                  "value array<double>, importance array<double>")
@@ -115,29 +115,34 @@ def score_rows(rows: DataFrame, models: DataFrame, key: str = "scan_id") -> Data
     return joined.mapInPandas(score, f"{key} {key_type}, stock_code string, prediction double")
 
 
-def walk_forward_backtest(folds: DataFrame, preset: str = "monitor") -> DataFrame:
-    """Refit on each fold's training rows and predict its test row (clamped, rounded).
+def walk_forward_backtest(rows: DataFrame, folds: int = 30, min_rows: int = 45, preset: str = "monitor",
+                          together: int = 5) -> DataFrame:
+    """Predict each of a product's last ``folds`` rows by a model refitted on all rows before it (clamped, rounded).
 
-    ``folds`` are lag rows spread over folds with a ``role`` column. Returns
-    ``stock_code, fold, date, actual, predicted, importance``.
+    ``rows`` are lag rows. A product's rows go to a task once for every
+    ``together`` folds, so a product with a long history still uses several tasks.
+    Returns ``stock_code, fold, date, actual, predicted, importance``.
     """
-    def run_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        tr, te = pdf[pdf["role"] == "train"], pdf[pdf["role"] == "test"]
-        code, fold = pdf["stock_code"].iloc[0], int(pdf["fold"].iloc[0])
-        forest = _fit_or_none(tr[FEATURES].to_numpy(float), tr["quantity"].to_numpy(float), preset)
-        if forest is None or len(te) != 1:
-            return pd.DataFrame(columns=["stock_code", "fold", "date", "actual", "predicted", "importance"])
-        p = float(boosting.predict(forest, te[FEATURES].to_numpy(float))[0])
-        return pd.DataFrame({"stock_code": [code], "fold": [fold], "date": [te["date"].iloc[0]],
-                             "actual": [float(te["quantity"].iloc[0])],
-                             "predicted": [max(0, int(np.round(p)))],
-                             "importance": [forest.importance.tolist()]})
-
-    return (for_fits(folds.select("stock_code", "fold", "date", "role", "quantity", *FEATURES), "stock_code", "fold")
-            .groupBy("stock_code", "fold")
-            .applyInPandas(run_fold, "stock_code string, fold int, date date, actual double, predicted bigint, "
-                                     "importance array<double>"))
+    columns = ["stock_code", "fold", "date", "actual", "predicted", "importance"]
+
+    def run_folds(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_rn")
+        X, y, found = pdf[FEATURES].to_numpy(float), pdf["quantity"].to_numpy(float), []
+        code, group, n = pdf["stock_code"].iloc[0], int(pdf["_group"].iloc[0]), int(pdf["_n"].iloc[0])
+        for fold in range(group * together, min(folds, (group + 1) * together)):
+            test = n - folds + fold
+            forest = _fit_or_none(X[:test], y[:test], preset)
+            if forest is not None:
+                p = float(boosting.predict(forest, X[test:test + 1])[0])
+                found.append((code, fold, pdf["date"].iloc[test], float(y[test]), max(0, int(np.round(p))),
+                              forest.importance.tolist()))
+        return pd.DataFrame(found, columns=columns)
+
+    spread = folded_rows(rows.select("stock_code", "date", "quantity", *FEATURES), folds, min_rows, together)
+    needed = spread.where(F.col("_rn") <= F.col("_n") - folds + (F.col("_group") + 1) * together)
+    return (for_fits(needed, "stock_code", "_group").groupBy("stock_code", "_group")
+            .applyInPandas(run_folds, "stock_code string, fold int, date date, actual double, predicted bigint, "
+                                      "importance array<double>"))
 
 
 def backtest_metrics(predictions: DataFrame) -> DataFrame:

@@ -56,25 +56,33 @@ def chronological_split(rows: DataFrame, test_share: float = 0.2) -> DataFrame:
                        F.when(rn > n - n_test, F.lit("test")).otherwise(F.lit("train")).alias("part"))
 
 
-def walk_forward_folds(rows: DataFrame, folds: int = 30, min_rows: int = 45) -> DataFrame:
-    """Fold f tests row n - folds + f (date order) and trains on every earlier row.
+def folded_rows(rows: DataFrame, folds: int, min_rows: int, together: int = 1) -> DataFrame:
+    """Each row once for every group of ``together`` folds that needs it, of codes with ``min_rows`` rows or more.
 
-    Each row is spread only over the folds it belongs to: row r is training data
-    for folds whose test row comes after it, and the test row of at most one.
-    Returns ``stock_code, fold, date, role`` plus the input's columns.
+    Fold f tests the row with number ``_n - folds + 1 + f`` of the code's ``_n``
+    rows in date order, so the last fold tests the last row. A group needs all
+    rows up to its last test row. Adds ``_group``, ``_rn`` and ``_n``.
     """
     by_code = Window.partitionBy("stock_code")
     ranked = (rows.withColumn("_rn", F.row_number().over(by_code.orderBy("date")))
               .withColumn("_n", F.count(F.lit(1)).over(by_code))
               .where(F.col("_n") >= min_rows))
-    first_fold = F.greatest(F.lit(0), F.col("_rn") - (F.col("_n") - folds))
-    spread = (ranked.where(first_fold <= folds - 1)
-              .withColumn("fold", F.explode(F.sequence(first_fold, F.lit(folds - 1)))))
-    test_rn = F.col("_n") - folds + F.col("fold")
-    return (spread.where(F.col("_rn") <= test_rn)
-            .withColumn("role", F.when(F.col("_rn") == test_rn, F.lit("test")).otherwise(F.lit("train")))
-            .withColumn("fold", F.col("fold").cast("int"))
-            .drop("_rn", "_n"))
+    first_fold = F.greatest(F.lit(0), F.col("_rn") - (F.col("_n") - folds + 1))
+    return ranked.withColumn("_group", F.explode(F.sequence(F.floor(first_fold / together).cast("int"),
+                                                            F.lit((folds - 1) // together))))
+
+
+def walk_forward_folds(rows: DataFrame, folds: int = 30, min_rows: int = 45) -> DataFrame:
+    """Thirty one-day-ahead tests: each fold tests one of the last rows and trains on every earlier row.
+
+    Each row is spread only over the folds it belongs to: row r is training data
+    for folds whose test row comes after it, and the test row of at most one.
+    Returns ``stock_code, fold, date, role`` plus the input's columns.
+    """
+    test = F.col("_n") - folds + 1 + F.col("fold")
+    spread = folded_rows(rows, folds, min_rows).withColumnRenamed("_group", "fold").where(F.col("_rn") <= test)
+    is_test = F.col("_rn") == test
+    return spread.withColumn("role", F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop("_rn", "_n")
 
 
 def history_gate(panel: DataFrame, weekly: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import is_present, round_half_even, strip_edges, utc_date
+from ..functions import round_half_even, strip_edges, utc_date, zero_if_missing
 from .arima import order_grid, seasonal_search
-from .cleaning import unique_lines
+from .cleaning import dated_lines
 from .series import trailing_daily
 
 DAILY_GRID = order_grid(3, 3, 2, 2)
+SERIES_DAYS = 90
+FALLBACK_DAYS = 30
 
 
 def plan_lines(lines: DataFrame) -> DataFrame:
-    """Dated lines with a quantity, trimmed code: ``stock_code, invoice_ts, quantity``."""
-    keep = F.col("invoice_ts").isNotNull() & is_present("quantity")
-    clean = unique_lines(lines, ["stock_code", "invoice_ts", "quantity"], keep)
-    return clean.select(strip_edges("stock_code").alias("stock_code"), "invoice_ts", "quantity")
+    """Dated lines with trimmed codes, a missing quantity as 0: ``stock_code, invoice_ts, quantity``."""
+    clean = dated_lines(lines, ["stock_code", "invoice_ts", "quantity"])
+    return clean.select(strip_edges("stock_code").alias("stock_code"), "invoice_ts", zero_if_missing("quantity").alias("quantity"))
+
+
+def plan_series(lines: DataFrame) -> DataFrame:
+    """The daily net quantities that plans are made from; see ``trailing_daily``."""
+    return trailing_daily(plan_lines(lines), SERIES_DAYS)
 
 
 def daily_seasonal_models(series: DataFrame, horizon: int = 14, min_active_days: int = 14) -> DataFrame:
@@ -29,33 +35,33 @@ def daily_seasonal_models(series: DataFrame, horizon: int = 14, min_active_days:
             .withColumn("fitted_at", F.current_timestamp()))
 
 
-def stock_plan(lines: DataFrame, start, horizon: int = 14, days: int = 90, min_active_days: int = 14,
-               models: DataFrame | None = None):
+def stock_plan(lines: DataFrame, start, horizon: int = 14, min_active_days: int = 14, models: DataFrame | None = None):
     """Per-day plan rows and the model table.
 
     Days are ``start`` .. ``start + horizon - 1``. Model days need
-    ``max(0, round_half_even(forecast))``; fallback days need
-    ``round_half_even(max(1, mean of the trailing series))``. A stored model
-    table can be passed in ``models`` to plan without refitting.
+    ``max(0, round_half_even(forecast))``. In the fallback the daily mean of the
+    last 31 days, 1 at least, is the average need, and each day needs it
+    rounded. A stored model table can be passed in ``models`` to plan without
+    refitting.
     """
-    series = trailing_daily(plan_lines(lines), days)
+    series = plan_series(lines)
     if models is None:
         models = daily_seasonal_models(series, horizon, min_active_days)
-    per_code = series.groupBy("stock_code").agg(F.avg("quantity").alias("series_mean"),
-                                                F.max(utc_date("last_ts")).alias("history_end"))
+    per_code = trailing_daily(plan_lines(lines), FALLBACK_DAYS).groupBy("stock_code").agg(
+        F.greatest(F.lit(1.0), F.avg("quantity")).alias("recent_mean"), F.max(utc_date("last_ts")).alias("history_end"))
     fitted = models.where(F.col("status") == "ok").select("stock_code", "forecast")
     joined = per_code.join(fitted, "stock_code", "left")
     is_model = F.col("forecast").isNotNull()
-    fallback = round_half_even(F.greatest(F.lit(1.0), F.col("series_mean"))).cast("bigint")
+    fallback = round_half_even("recent_mean").cast("bigint")
     need = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)),
                        lambda k: F.when(is_model, F.greatest(F.lit(0), round_half_even(F.col("forecast")[k]).cast("bigint")))
                        .otherwise(fallback))
-    with_need = joined.select("stock_code", "history_end", need.alias("need"),
+    with_need = joined.select("stock_code", "history_end", "recent_mean", need.alias("need"),
                               F.when(is_model, F.lit("model")).otherwise(F.lit("fallback")).alias("method"))
     total = F.aggregate("need", F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     days_df = with_need.select("stock_code", "history_end", "method", total.alias("total_stock_needed"),
+                               F.when(F.col("method") == "model", total / F.lit(horizon)).otherwise(F.col("recent_mean")).alias("avg_daily_need"),
                                F.posexplode("need").alias("k", "predicted_quantity"))
     plan = days_df.select("stock_code", F.date_add(start, F.col("k")).alias("date"), "predicted_quantity",
-                          "total_stock_needed", (F.col("total_stock_needed") / F.lit(horizon)).alias("avg_daily_need"),
-                          "method", "history_end")
+                          "total_stock_needed", "avg_daily_need", "method", "history_end")
     return plan, models

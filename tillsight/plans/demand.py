@@ -3,12 +3,16 @@ walk-forward backtests and model upkeep for scanned products."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import strip_edges
 from ..operators import demand, features, series, tags
-from ..sources.tables import invoice_lines, scan_lines, tag_map
+from ..session import table_path
+from ..sources.sinks import computed_once
+from ..sources.tables import invoice_lines, scan_lines, table_state, tag_map
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +41,9 @@ def footfall_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = features.lag_features(_panel(spark, data_dir))
-    return demand.walk_forward_backtest(features.walk_forward_folds(rows))
+    """All backtest predictions, stored with their models' importances; they are made anew only when the lines change."""
+    path = os.path.join(table_path(spark, "backtest_predictions", data_dir), table_state(spark, data_dir, "invoice_lines"))
+    return computed_once(spark, path, lambda: demand.walk_forward_backtest(features.lag_features(_panel(spark, data_dir))))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

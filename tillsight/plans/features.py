@@ -81,8 +81,8 @@ WITH r AS (SELECT stock_code, date, row_number() OVER (PARTITION BY stock_code O
                   count(*) OVER (PARTITION BY stock_code) AS n FROM ({LAG_FEATURES_SQL}) l),
 f AS (SELECT stock_code, n, CAST(unnest(range(30)) AS INTEGER) AS fold FROM (SELECT DISTINCT stock_code, n FROM r)
       WHERE n >= 45)
-SELECT f.stock_code, f.fold, r.date, CASE WHEN r.rn = f.n - 30 + f.fold THEN 'test' ELSE 'train' END AS role
-FROM f JOIN r ON r.stock_code = f.stock_code AND r.rn <= f.n - 30 + f.fold
+SELECT f.stock_code, f.fold, r.date, CASE WHEN r.rn = f.n - 29 + f.fold THEN 'test' ELSE 'train' END AS role
+FROM f JOIN r ON r.stock_code = f.stock_code AND r.rn <= f.n - 29 + f.fold
 """
 
 LIVE_DWELL_FEATURES_SQL = f"""

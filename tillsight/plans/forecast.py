@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions import strip_edges, utc_date
 from ..operators import reports, series
 from ..operators.arima import ar_difference_forecast, order_grid, seasonal_search
-from ..operators.stockplan import daily_seasonal_models, plan_lines
+from ..operators.stockplan import daily_seasonal_models, plan_series
 from ..operators.stockplan import stock_plan as _stock_plan
 from ..session import table_path
 from ..sources.sinks import read_keyed_table, write_keyed_table
@@ -71,7 +71,7 @@ def _plan_start(lines: DataFrame):
 
 def daily_seasonal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = invoice_lines(spark, data_dir)
-    return daily_seasonal_models(series.trailing_daily(plan_lines(lines), 90))
+    return daily_seasonal_models(plan_series(lines))
 
 
 def stock_plan(spark: SparkSession, data_dir: str, horizon: int = 14, out_dir: str | None = None) -> DataFrame:
@@ -95,12 +95,10 @@ def stock_plan(spark: SparkSession, data_dir: str, horizon: int = 14, out_dir: s
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str, history_days: int = 30) -> DataFrame:
+    """The last days of the series that each product's plan is made from, followed by the planned days."""
     lines = invoice_lines(spark, data_dir)
     plan, _ = _stock_plan(lines, _plan_start(lines), 14)
-    trailing = series.daily_trailing(lines)
-    recent = (trailing.withColumn("_r", F.row_number().over(Window.partitionBy("stock_code").orderBy(F.col("date").desc())))
-              .where(F.col("_r") <= history_days)
-              .join(plan.select("stock_code").distinct(), "stock_code", "left_semi")
+    recent = (plan_series(lines).where(F.col("date") > F.date_sub(utc_date("last_ts"), history_days))
               .select("stock_code", "date", F.lit("history").alias("kind"), "quantity"))
     ahead = plan.select("stock_code", "date", F.lit("forecast").alias("kind"),
                         F.col("predicted_quantity").cast("double").alias("quantity"))

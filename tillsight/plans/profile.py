@@ -38,7 +38,7 @@ def approx_describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.histograms(invoice_lines(spark, data_dir))
+    return profiling.histograms(*profiling.summarise_measures(invoice_lines(spark, data_dir)))
 
 
 def stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:

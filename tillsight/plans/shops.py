@@ -9,7 +9,7 @@ from ..functions import strip_edges, utc_date, zero_if_missing
 from ..operators import series, shops, tags
 from ..operators import footfall as footfall_ops
 from ..operators.cleaning import dated_lines
-from ..operators.stockplan import daily_seasonal_models, plan_lines, stock_plan
+from ..operators.stockplan import daily_seasonal_models, plan_series, stock_plan
 from ..session import table_path
 from ..sources.sinks import read_keyed_table, write_keyed_table
 from ..sources.tables import frames, invoice_lines, read_table, scan_lines, tag_map
@@ -63,7 +63,7 @@ def stock_plan_backtest(spark: SparkSession, data_dir: str, horizon: int = 14) -
     cut = F.date_sub(lines.select(F.max(utc_date("invoice_ts"))).scalar(), horizon)
     known = lines.where(utc_date("invoice_ts") <= cut)
     path = table_path(spark, "backtest_models", data_dir)
-    write_keyed_table(daily_seasonal_models(series.trailing_daily(plan_lines(known), 90), horizon), path, ["stock_code"])
+    write_keyed_table(daily_seasonal_models(plan_series(known), horizon), path, ["stock_code"])
     models = read_keyed_table(spark, path)
     start = F.date_add(cut, 1)
     plans = stock_plan(known, start, horizon, models=models)[0].where("method = 'model'").unionByName(

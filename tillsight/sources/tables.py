@@ -19,6 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the names, sizes and times of a table's files: it changes when the table does."""
+    files = read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest, count = files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.count(F.lit(1))).first()
+    return f"{count}-{(digest or 0) & (1 << 64) - 1:016x}"
+
+
 def once_per(df: DataFrame, key: str | list[str], columns: list[str] | None = None) -> DataFrame:
     """Keep one copy of rows repeated under the same key.
 
