@@ -11,7 +11,7 @@ from tillsight.operators.demand import refresh_schedule
 from tillsight.operators.tags import debounce
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 2, 3600])
+@pytest.mark.parametrize("bucket_seconds", [1, 2, 600])
 def test_debounce_matches_sequential_scan(spark, bucket_seconds):
     # Made-up reads from two readers, some closer than the lockout, some exactly one second apart.
     random.seed(5)

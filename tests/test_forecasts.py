@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -15,8 +16,8 @@ LAST = dt.datetime(2024, 6, 30, 18)
 WEEK = [5, 1, 2, 8, 3, 0, 4]
 
 
-def line(i, code, ts, quantity, price=2.5):
-    return (i, f"I{i}", ts, code, f"thing {code.strip()}", quantity, price, 10.0 + i % 5, 100.0, None, "UK", None)
+def line(i, code, ts, quantity):
+    return (i, f"I{i}", ts, code, f"thing {code.strip()}", quantity, Decimal("2.5"), 10.0 + i % 5, 100.0, None, "UK", None)
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import round_half_even, utc_date
@@ -100,19 +100,37 @@ def next_day_need(panel: DataFrame, next_rows: DataFrame, preset: str = "monitor
                     F.coalesce("status", F.lit("short")).alias("status")))
 
 
-def score_rows(rows: DataFrame, models: DataFrame, key: str = "scan_id") -> DataFrame:
-    """Score feature rows with their product's model (rows carry ``stock_code`` and FEATURES)."""
-    joined = rows.join(models.where(F.col("status") == "ok"), "stock_code")
+def need_steps(next_rows: DataFrame, models: DataFrame, feature: str = "people_lag_1") -> DataFrame:
+    """Tomorrow's unit need of each product as a step function of one feature, the others being known.
 
-    def score(batches):
-        for pdf in batches:
-            for _, g in pdf.groupby("stock_code", sort=False):
-                preds = boosting.predict(forest_of(g.iloc[0]), g[FEATURES].to_numpy(float))
-                yield pd.DataFrame({key: g[key].to_numpy(), "stock_code": g["stock_code"].to_numpy(),
-                                    "prediction": preds})
+    Trees only compare a feature with thresholds, so between two neighbouring
+    thresholds the need is constant. Returns ``stock_code, starts, needs``:
+    from ``starts[i]`` on, and below the next start, the need is ``needs[i]``.
+    See ``need_at``.
+    """
+    at = FEATURES.index(feature)
 
-    key_type = dict(rows.dtypes)[key]
-    return joined.mapInPandas(score, f"{key} {key_type}, stock_code string, prediction double")
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = []
+            for row in pdf.to_dict("records"):
+                forest = forest_of(row)
+                starts = np.concatenate([[-np.inf], np.unique(forest.threshold[forest.feature == at])])
+                X = np.tile([float(row[f]) for f in FEATURES], (len(starts), 1))
+                X[:, at] = starts
+                needs = np.maximum(0, np.round(boosting.predict(forest, X))).astype(int)
+                kept = np.append(True, needs[1:] != needs[:-1])
+                found.append((row["stock_code"], starts[kept].tolist(), needs[kept].tolist()))
+            yield pd.DataFrame(found, columns=["stock_code", "starts", "needs"])
+
+    fitted = models.where(F.col("status") == "ok").drop("n_rows", "status")
+    return for_fits(next_rows.join(fitted, "stock_code"), "stock_code").mapInPandas(
+        steps, "stock_code string, starts array<double>, needs array<bigint>")
+
+
+def need_at(value: Column) -> Column:
+    """The need where the feature of ``need_steps`` has this value; NULL for an unknown value or product."""
+    return F.get("needs", F.size(F.filter("starts", lambda start: start <= value)) - 1)
 
 
 def walk_forward_backtest(rows: DataFrame, folds: int = 30, min_rows: int = 45, preset: str = "monitor",

@@ -6,12 +6,17 @@ The same expressions serve batch and streaming reads of the reader lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from bisect import bisect_left
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import strip_edges, utc_date, zero_if_missing
 from ..sources.tables import once_per
 from .cleaning import dated_lines
+from .ranking import numbered
 
 SCAN_PREFIX = "RFID_UID:"
 NOT_MAPPED = "Not Mapped"
@@ -92,7 +97,7 @@ def unmapped_candidates(lines: DataFrame, tag_map: DataFrame) -> DataFrame:
 def best_unmapped_product(lines: DataFrame, tag_map: DataFrame) -> DataFrame:
     """The untagged code with the highest net quantity (ties to the smaller code)."""
     return (unmapped_candidates(lines, tag_map)
-            .orderBy(F.col("net_quantity").desc(), "stock_code").limit(1))
+            .orderBy(*best_sellers_first()).limit(1))
 
 
 def new_tags(events: DataFrame, tag_map: DataFrame) -> DataFrame:
@@ -101,79 +106,82 @@ def new_tags(events: DataFrame, tag_map: DataFrame) -> DataFrame:
     return firsts.join(tag_map.select("rfid_uid").distinct(), "rfid_uid", "left_anti")
 
 
-def assign_new_tags(events: DataFrame, tag_map: DataFrame, lines: DataFrame,
-                    first_rank: int = 1) -> DataFrame:
-    """Pair the k-th new tag (by first scan) with the k-th best unmapped product.
+def best_sellers_first() -> list[Column]:
+    return [F.col("net_quantity").desc(), F.col("stock_code")]
+
+
+def in_order_of_arrival() -> list[Column]:
+    return [F.col("first_scan_id"), F.col("rfid_uid")]
 
-    Both sides are already one row per tag / per product. The candidate side
-    is cut to as many products as there are new tags before it is numbered,
-    so neither ranking grows beyond the number of new tags.
+
+def pair_tags(tags: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Give the k-th new tag (by first scan) the k-th best product; tags beyond the products get none.
+
+    Both rankings are split into ranges, so neither needs a task that sees all rows.
     """
-    tags = new_tags(events, tag_map)
-    n_tags = tags.count()
-    ranked_tags = tags.withColumn(
-        "rank", (F.row_number().over(Window.orderBy("first_scan_id", "rfid_uid")) + (first_rank - 1)).cast("bigint"))
-    order = [F.col("net_quantity").desc(), F.col("stock_code")]
-    top = unmapped_candidates(lines, tag_map).orderBy(*order).limit(max(n_tags, 0))
-    top = top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("_pos"),
-                     "stock_code", "description")
-    return (ranked_tags.withColumn("_pos", F.col("rank") - (first_rank - 1))
-            .join(top, "_pos", "left")
-            .select("rfid_uid", "rank", "first_scan_id", "stock_code", "description"))
-
-
-def debounce(events: DataFrame, key: str, gap_seconds: float, order: list[str],
-             bucket_seconds: int = 3600) -> DataFrame:
-    """Keep an event only if it comes ``gap_seconds`` after the last *kept* event of its key.
+    ranked = numbered(candidates.select("stock_code", "description", "net_quantity"), best_sellers_first(), "rank")
+    return numbered(tags, in_order_of_arrival(), "rank").join(ranked, "rank", "left").select(
+        "rfid_uid", "rank", "first_scan_id", "stock_code", "description")
 
-    Events split into bursts wherever the gap to the previous event is at least
-    ``gap_seconds`` (such an event is always kept). Within a burst the kept
-    chain is a sequential fold, done with ``aggregate`` over the burst's events
-    in order; bursts are short, as their events are all closer than the gap.
 
-    Ordering windows run per (key, hour) so that a busy key is split over many
-    tasks; the previous event and the open burst are carried across hours by a
-    small per-(key, hour) summary. Returns the input rows that are kept.
+def assign_new_tags(events: DataFrame, tag_map: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pair the tags that the map lacks with the best-selling products that have no tag."""
+    return pair_tags(new_tags(events, tag_map), unmapped_candidates(lines, tag_map))
+
+
+def _last_kept(times: np.ndarray, gap: int) -> np.ndarray:
+    """For each event the last one kept after it, if it is kept itself."""
+    after = np.searchsorted(times, times + gap)
+    last = np.where(after < len(times), after, np.arange(len(times)))
+    while (last[last] != last).any():
+        last = last[last]
+    return times[last]
+
+
+def debounce(events: DataFrame, key: str, gap_seconds: float, order: list[str], bucket_seconds: int = 600) -> DataFrame:
+    """Keep an event only if it comes ``gap_seconds`` after the last *kept* event of its key.
+
+    ``order`` names the time column first. A key's events are split into buckets
+    of time. Which events of a bucket are kept depends only on the last one kept
+    before it, and only through the bucket's first ``gap_seconds``. So each
+    bucket is first summed up by what it would hand on in each case; these short
+    summaries are joined in order of time, and then every bucket can be decided
+    by itself. Returns the input rows that are kept.
     """
-    gap_us = int(round(gap_seconds * 1_000_000))
-    t_us = F.unix_micros("ts")
-    in_bucket = Window.partitionBy(key, "_b").orderBy(*order)
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    e = (events.withColumn("_t", t_us)
-         .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
-         .withColumn("_prev", F.lag("_t").over(in_bucket)))
-    last_before = (e.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
-                   .select(key, "_b", F.lag("_last").over(by_bucket).alias("_carry_t")))
-    e = (e.join(last_before, [key, "_b"])
-         .withColumn("_prev", F.coalesce("_prev", "_carry_t"))
-         .withColumn("_start", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_us))
-         .withColumn("_open", F.last(F.when(F.col("_start"), F.col("_t")), ignorenulls=True)
-                     .over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
-    open_before = (e.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_o"))
-                   .select(key, "_b", F.last("_o", ignorenulls=True)
-                           .over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_o")))
-    marked = (e.join(open_before, [key, "_b"])
-              .withColumn("_burst", F.coalesce("_open", "_carry_o")))
-    sort_key = F.struct(*[F.col(c) for c in order])
-    bursts = marked.groupBy(key, "_burst").agg(
-        F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), F.col("_t").alias("t"),
-                                             F.struct(*[F.col(c) for c in events.columns]).alias("row"))))
-        .alias("ev"))
-    init = F.struct(F.lit(None).cast("bigint").alias("last"),
-                    F.array().cast("array<bigint>").alias("kept"),
-                    F.lit(0).alias("i"))
-
-    def step(acc, ev):
-        keep = acc["last"].isNull() | (ev["t"] - acc["last"] >= gap_us)
-        return F.struct(F.when(keep, ev["t"]).otherwise(acc["last"]).alias("last"),
-                        F.when(keep, F.array_append(acc["kept"], acc["i"].cast("bigint"))).otherwise(acc["kept"])
-                        .alias("kept"),
-                        (acc["i"] + 1).alias("i"))
-
-    folded = bursts.select("ev", F.aggregate("ev", init, step)["kept"].alias("kept"))
-    kept = folded.select(F.explode(F.transform("kept", lambda i: F.element_at("ev", (i + 1).cast("int"))["row"]))
-                         .alias("r"))
-    return kept.select("r.*")
+    gap, bucket = int(round(gap_seconds * 1_000_000)), bucket_seconds * 1_000_000
+    kind = events.schema[key].dataType.simpleString()
+    timed = events.withColumn("_t", F.unix_micros(order[0])).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
+
+    def sum_up(part: pa.Table) -> pa.Table:
+        times = np.sort(part["_t"].to_numpy())
+        first = times[:np.searchsorted(times, times[0] + gap) + 1]
+        last = _last_kept(times, gap)[:len(first)]
+        steps = np.flatnonzero(np.append(last[1:] != last[:-1], True))
+        row = [part[key][:1].combine_chunks(), part["_b"][:1].combine_chunks(), [first[steps]], [last[steps]]]
+        kinds = [row[0].type, pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        return pa.table([pa.array(v, k) for v, k in zip(row, kinds)], names=[key, "_b", "starts", "lasts"])
+
+    def hand_on(buckets: pa.Table) -> pa.Table:
+        buckets, kept, before = buckets.sort_by("_b"), None, []
+        for starts, lasts in zip(buckets["starts"].to_pylist(), buckets["lasts"].to_pylist()):
+            before.append(kept)
+            at = 0 if kept is None else bisect_left(starts, kept + gap)
+            kept = lasts[at] if at < len(lasts) else kept
+        return buckets.select([key, "_b"]).append_column("before", pa.array(before, pa.int64()))
+
+    def keep(part: pa.Table, carried: pa.Table) -> pa.Table:
+        part = part.sort_by([("_t", "ascending"), *((c, "ascending") for c in order[1:])])
+        times, before, kept = part["_t"].to_numpy(), carried["before"][0].as_py(), []
+        at = 0 if before is None else int(np.searchsorted(times, before + gap))
+        while at < len(times):
+            kept.append(at)
+            at = int(np.searchsorted(times, times[at] + gap))
+        return part.drop_columns(["_t", "_b"]).take(pa.array(kept, pa.int64()))
+
+    summaries = (timed.select(key, "_b", "_t").groupBy(key, "_b")
+                 .applyInArrow(sum_up, f"{key} {kind}, _b long, starts array<long>, lasts array<long>"))
+    carried = summaries.groupBy(key).applyInArrow(hand_on, f"{key} {kind}, _b long, before long")
+    return timed.groupBy(key, "_b").cogroup(carried.groupBy(key, "_b")).applyInArrow(keep, events.schema)
 
 
 def debounce_scans(events: DataFrame, lockout_seconds: float = 1.0) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import strip_edges
 from ..operators import demand, features, series, tags
+from ..operators.modelstore import ModelStore
 from ..session import table_path
 from ..sources.sinks import computed_once
 from ..sources.tables import invoice_lines, scan_lines, table_state, tag_map
@@ -58,20 +59,16 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.feature_importance(backtest_predictions(spark, data_dir))
 
 
-def refresh_stale_models(spark: SparkSession, data_dir: str, max_age_seconds: int = 3600) -> DataFrame:
-    """The model table after every scan of a mapped product, kept current in event time.
+def refresh_stale_models(spark: SparkSession, data_dir: str, max_age_seconds: int = 3600, root: str | None = None) -> DataFrame:
+    """Keep the stored model table current for scanned products, and return it.
 
-    A scan refits its product's model when none exists or the model is older
-    than ``max_age_seconds`` at the scan's time; a failed fit leaves no entry.
-    Models learn only from days that were over at their fit time.
+    A scan has its product's model fitted when none exists or the model is older
+    than ``max_age_seconds`` at the scan's time. Models stored by an earlier run
+    are used as long as they are young enough.
     """
     events = tags.scan_events(scan_lines(spark, data_dir))
     resolved = tags.resolve_tags(events, tags.latest_tag_map(tag_map(spark, data_dir)))
     scans = resolved.where("mapped").select("scan_id", strip_edges("stock_code").alias("stock_code"), "ts")
-    refits = (demand.refresh_schedule(scans, max_age_seconds).groupBy("stock_code")
-              .agg(F.max("ts").alias("trained_at"), F.count(F.lit(1)).alias("refits")))
-    rows = features.lag_features(_panel(spark, data_dir))
-    models = demand.train_demand_models(demand.known_at_fit(rows, refits))
-    return (refits.join(models, "stock_code").where(F.col("status") == "ok")
-            .select("stock_code", "trained_at", "refits", "n_rows", "base_score", "max_depth", "feature",
-                    "threshold", "value", "importance"))
+    store = ModelStore(spark, root or table_path(spark, "demand_models", data_dir))
+    store.refresh(scans, features.lag_features(_panel(spark, data_dir)), max_age_seconds)
+    return store.models()

@@ -81,10 +81,10 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
     lines = invoice_lines(spark, data_dir)
     panel = series.build_daily_panel(lines)
     static = new_output_path(spark, "live_inputs")
-    features.next_step_features(panel).write.parquet(os.path.join(static, "next_rows"))
-    demand.train_demand_models(features.lag_features(panel)).write.parquet(os.path.join(static, "models"))
+    steps = demand.need_steps(features.next_step_features(panel), demand.train_demand_models(features.lag_features(panel)))
     trimmed = lines.withColumn("stock_code", strip_edges("stock_code"))
-    reports.average_line_quantity(trimmed).write.parquet(os.path.join(static, "averages"))
+    (reports.average_line_quantity(trimmed).join(steps, "stock_code", "full")
+     .write.parquet(os.path.join(static, "products")))
     f = frames(spark, data_dir)
     ticks = footfall.store_dwell_ticks(footfall.rolling_average_dwell(f, footfall.person_detections(f, dedupe=False)))
     (ticks.withColumn("day", F.to_date("tick")).write.partitionBy("store_id", "day")
@@ -96,9 +96,8 @@ def live_scan_recommendations(spark: SparkSession, data_dir: str, max_files_per_
                                        spark.read.parquet(os.path.join(static, "cands")))
     registry.initialise()
     stored = {name: spark.read.parquet(os.path.join(static, name))
-              for name in ("next_rows", "models", "averages", "ticks", "tick_days")}
-    rec = Recommender(spark, root, registry, stored["next_rows"], stored["models"], stored["averages"], stored["ticks"],
-                      stored["tick_days"])
+              for name in ("products", "ticks", "tick_days")}
+    rec = Recommender(spark, root, registry, stored["products"], stored["ticks"], stored["tick_days"])
     scans = _source(spark, data_dir, "scan_lines", landed, max_files_per_trigger)
     query = (scans.writeStream.foreachBatch(rec.process)
              .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start())
