@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tillsight.sources import files
+from tillsight.sources import files, sales_feed, sinks
 
 
 def test_tag_map_round_trip_and_missing(spark):
@@ -31,3 +31,22 @@ def test_sales_csv_keeps_quoted_text(spark):
     kept = files.select_products(spark.createDataFrame([("123", "x"), ("124", "y")], "stock_code string, description string"),
                                  ["124"]).collect()
     assert [r["stock_code"] for r in kept] == ["124"]
+
+
+def test_sales_from_csv_text(spark):
+    # Two made-up files: one with a quoted comma and a blank line, one without its quantity.
+    head = "InvoiceDate,StockCode,Description,Quantity,People_Count,Time_Spent,Invoice,Price,CustomerID,Country"
+    texts = [("a.csv", f'{head}\r\n2024-01-02 10:00:00,123,"MUG, BLUE",2,4,60,I1,1.5,7,UK\r\n\r\n'),
+             ("b.csv", "InvoiceDate,StockCode\n2024-01-02 10:00:00,123")]
+    rows = sales_feed.parse_sales_feed(sales_feed.lines_of_texts(spark.createDataFrame(texts, "file_name string, text string"))).collect()
+    assert sorted((r.file_name, r.line_no, r.description, r.quantity, r.reason is None) for r in rows) == [
+        ("a.csv", 2, "MUG, BLUE", 2.0, True), ("b.csv", 2, None, None, False)]
+
+
+def test_reports_are_read_back_as_written(spark, tmp_path):
+    df = spark.createDataFrame([(f" cam{i % 3}", i, 0.1 * i, "2024-01-01 00:00:00") for i in range(50)], "a string, b long, c double, d string")
+    back = sinks.write_csv_report(df, str(tmp_path / "report"), ["a", "b"])
+    assert back.schema == df.schema and sorted(back.collect()) == sorted(df.collect())
+    parts = sorted((tmp_path / "report").glob("part-*.csv"))
+    lines = [x for part in parts for x in part.read_text().splitlines()]
+    assert lines[0] == "a,b,c,d" and [x.split(",")[0] for x in lines if x != "a,b,c,d"] == sorted(r.a for r in df.collect())

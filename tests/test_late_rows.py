@@ -9,13 +9,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tillsight.operators import tags
-from tillsight.plans import feed, streams
+from tillsight.plans import feed, footfall, streams
 from tillsight.sources import sales_feed
 
 from .conftest import data_dir
 
 FRAMES = ("frame_id long, camera_id string, store_id string, frame_no long, ts timestamp, track_ids array<long>, "
           "class_ids array<int>, confidences array<double>")
+
 NOON = datetime(2024, 3, 1, 12)
 
 
@@ -27,6 +28,13 @@ def _land(spark, parts, schema):
     return folder
 
 
+def _named(spark, parts, table):
+    """The same rows as a table in a data folder."""
+    folder = tempfile.mkdtemp(prefix="data-")
+    spark.createDataFrame([r for part in parts for r in part], FRAMES).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
 def test_tracks_keep_frames_five_hours_late(spark):
     times = [0, 5 * 3600, 1, 5 * 3600 + 1, 2]
     parts = [[(i, "c", "s", i, NOON + timedelta(seconds=t), [7], [0], [0.9])] for i, t in enumerate(times)]
@@ -36,6 +44,20 @@ def test_tracks_keep_frames_five_hours_late(spark):
         assert [(r.first_seen, r.last_seen, r.sightings) for r in rows] == [(NOON, NOON + timedelta(seconds=times[3]), 5)]
 
 
+def test_average_dwell_does_not_depend_on_batches(spark):
+    # Track 7 comes back after six hours; track 8 is seen half an hour late, before it was known; one frame comes twice.
+    seen = [(0, [7]), (2, [7, 8]), (100, []), (400, [9]), (3000, [9]), (2990, [8]), (1500, [8]), (6 * 3600, [7]), (6 * 3600 + 5, [7, 9])]
+    parts = [[(i, "c", "s", i, NOON + timedelta(seconds=t + 0.25), ids, [0] * len(ids), [0.9] * len(ids))] for i, (t, ids) in enumerate(seen)]
+    parts.append(parts[1 + 6])
+    want = footfall.rolling_average_dwell(spark, _named(spark, parts, "frames")).collect()
+    assert max(r.avg_dwell_sec for r in want) > 6 * 3600 - 2000
+    for files in (1, None):
+        folder = _land(spark, parts, FRAMES)
+        for _ in range(2):
+            rows = streams.stream_average_dwell(spark, "unused", files, landed=folder).collect()
+            assert sorted(map(tuple, rows)) == sorted(map(tuple, want))
+
+
 def test_lockout_keeps_scans_five_hours_late(spark):
     schema = "scan_id long, store_id string, reader_id string, ts timestamp, line string"
     times = [0.6, 5 * 3600, 0, 5 * 3600 - 0.5, 1.2]

@@ -56,29 +56,23 @@ def ar_difference_forecast(series: DataFrame, p: int = 5, horizon: int = 1, min_
 
     def solve(batches):
         for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                code, n = r[key], int(r["n_points"])
-                if n < min_points:
-                    out.append((code, 1, None, "short", r["last_order"]))
-                    continue
-                xtx = np.empty((p, p))
-                for i in range(1, p + 1):
-                    for j in range(i, p + 1):
-                        xtx[i - 1, j - 1] = xtx[j - 1, i - 1] = r[f"s{i}_{j}"]
-                xty = np.array([r[f"s0_{i}"] for i in range(1, p + 1)], float)
-                hist = [r[f"last_d{i}"] for i in range(p)]
-                if any(v is None or not np.isfinite(v) for v in hist) or not np.all(np.isfinite(xtx)):
-                    out.append((code, 1, None, "failed", r["last_order"]))
-                    continue
-                phi = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-                y, h = float(r["last_y"]), list(map(float, hist))
-                for step in range(1, horizon + 1):
-                    nxt = float(np.dot(phi, h))
-                    y += nxt
-                    h = [nxt] + h[:-1]
-                    out.append((code, step, y, "ok", r["last_order"]))
-            yield pd.DataFrame(out, columns=[key, "step", "forecast", "status", "last_order"])
+            xtx = np.empty((len(pdf), p, p))
+            for i in range(1, p + 1):
+                for j in range(i, p + 1):
+                    xtx[:, i - 1, j - 1] = xtx[:, j - 1, i - 1] = pdf[f"s{i}_{j}"]
+            xty = pdf[[f"s0_{i}" for i in range(1, p + 1)]].to_numpy(float)
+            recent = pdf[[f"last_d{i}" for i in range(p)]].to_numpy(float)
+            enough = (pdf["n_points"] >= min_points).to_numpy()
+            ok = enough & np.isfinite(recent).all(axis=1) & np.isfinite(xtx).all(axis=(1, 2))
+            phi = np.zeros((len(pdf), p))
+            phi[ok] = np.einsum("nij,nj->ni", np.linalg.pinv(xtx[ok], rcond=p * np.finfo(float).eps, hermitian=True), xty[ok])
+            status = np.where(ok, "ok", np.where(enough, "failed", "short"))
+            level = pdf["last_y"].to_numpy(float)
+            for step in range(1, horizon + 1):
+                change = (phi * recent).sum(axis=1)
+                level, recent = level + change, np.column_stack([change, recent[:, :-1]])
+                yield pd.DataFrame({key: pdf[key], "step": step, "forecast": np.where(ok, level, np.nan), "status": status,
+                                    "last_order": pdf["last_order"]})[ok | (step == 1)]
 
     return flat.mapInPandas(solve, f"{key} string, step int, forecast double, status string, "
                                    f"last_order {order_type}")

@@ -18,8 +18,7 @@ def person_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_dwell(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dwell of every tracked person; also written as a CSV report ordered by camera and track."""
     report = footfall.track_dwell(footfall.person_detections(frames(spark, data_dir), dedupe=False))
-    write_csv_report(report, out_dir or new_output_path(spark, "dwell_report"), ["camera_id", "track_id"])
-    return report
+    return write_csv_report(report, out_dir or new_output_path(spark, "dwell_report"), ["camera_id", "track_id"])
 
 
 def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

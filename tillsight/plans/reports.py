@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import demand, features, footfall, profiling, reports, series, tags
+from ..operators import demand, footfall, profiling, reports, series, tags
 from ..operators.cleaning import report_lines
 from ..operators.arima import seasonal_search
 from ..session import new_output_path
 from ..sources.sinks import read_keyed_table, write_csv_report, write_keyed_table
 from ..sources.tables import frames, invoice_lines, tag_map
+from .demand import backtest_predictions
 from .forecast import HOURLY_GRID, _ranked_candidates, weekly_forecast_of
 
 
@@ -34,13 +35,12 @@ def dwell_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     det = footfall.person_detections(f, dedupe=False)
     ticks = footfall.rolling_average_dwell(f, det)
     write_keyed_table(ticks, os.path.join(root, "dwell_ticks"), ["camera_id", "tick"])
-    report = footfall.track_dwell(det)
-    write_csv_report(report, os.path.join(root, "dwell_report"), ["camera_id", "track_id"])
-    return report
+    return write_csv_report(footfall.track_dwell(det), os.path.join(root, "dwell_report"), ["camera_id", "track_id"])
 
 
 def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Data profile, stockout rates, tag coverage and the walk-forward backtest, as one long table."""
+    """Data profile with statistics and histograms of the measures, stockout rates, tag coverage and the
+    walk-forward backtest, as one long table."""
     root = out_dir or new_output_path(spark, "metrics_report")
     lines = invoice_lines(spark, data_dir)
     panel_path = os.path.join(root, "daily_panel")
@@ -48,7 +48,12 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     panel = read_keyed_table(spark, panel_path)
     overview = profiling.dataset_overview(lines, report_lines(lines).select(F.count(F.lit(1))).scalar(),
                                           panel.select(F.count(F.lit(1))).scalar())
+    values, stats = profiling.summarise_measures(lines)
+    bins = F.format_string("%s %s", "measure", "bin")
     parts = [
+        _long(profiling.category_distribution(lines), "categories", F.lit(None), F.col("category"), {"lines": "lines"}),
+        _long(stats, "measures", F.lit(None), F.col("measure"), {c: c for c in stats.columns[1:]}),
+        _long(profiling.histograms(values, stats), "histograms", F.lit(None), bins, {c: c for c in ("lower", "upper", "count")}),
         _long(overview, "profile", F.lit(None), F.lit("sales"),
               {c: c for c in ["raw_rows", "delivered_rows", "dated_rows", "report_rows", "products", "panel_rows"]}),
         _long(profiling.lines_per_product(lines), "profile", F.lit(None), F.lit("sales"),
@@ -62,10 +67,7 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         _long(tags.tag_coverage(lines, tag_map(spark, data_dir)), "tags", F.lit(None), F.lit("map"),
               {c: c for c in ["map_rows", "mapped_products", "unmapped_products"]}),
     ]
-    preds_path = os.path.join(root, "backtest")
-    rows = features.lag_features(panel)
-    demand.walk_forward_backtest(features.walk_forward_folds(rows)).write.parquet(preds_path)
-    preds = spark.read.parquet(preds_path)
+    preds = backtest_predictions(spark, data_dir)
     parts.append(_long(demand.backtest_metrics(preds), "backtest", F.col("stock_code"), F.lit("metrics"),
                        {"mae": "mae", "rmse": "rmse", "r2": "r2"}))
     parts.append(_long(demand.feature_importance(preds), "importance", F.col("stock_code"), F.col("feature"),
@@ -77,18 +79,23 @@ def metrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def weekly_forecast_report(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
-    """Product comparison, volume extremes, a multi-week forecast for the most frequent
-    description's code, and the forecast rankings of recently frequent codes."""
+    """Product comparison, foot traffic against sales, launch dates of the products that sold least and most, a
+    multi-week forecast for the latter, and the forecast rankings of recently frequent codes."""
     lines = invoice_lines(spark, data_dir)
     compare = reports.compare_products(lines)
     extremes = reports.volume_extremes(lines)
-    chosen = (reports.code_for_description(lines)
-              .join(compare.where("slot = 1").select("description"), "description"))
+    launches = reports.launch_vs_volume(lines).join(extremes.select("kind", "description"), "description").select(
+        "kind", "description", F.unix_date("first_sale").alias("first_sale_day"))
+    chosen = reports.code_for_description(lines).join(extremes.where("kind = 'highest'"), "description")
     weekly = series.weekly_series(lines).join(chosen.select("stock_code"), "stock_code", "left_semi")
     fc = weekly_forecast_of(weekly, horizon).where(F.col("status") == "ok")
     return (_long(compare, "compare_products", F.lit(None), F.col("description"), {"total_quantity": "total_quantity"})
             .unionByName(_long(extremes, "volume_extremes", F.lit(None), F.concat_ws(": ", "kind", "description"),
                                {"total_quantity": "total_quantity"}))
+            .unionByName(_long(launches, "launches", F.lit(None), F.concat_ws(": ", "kind", "description"),
+                               {"first_sale_day": "first_sale_day"}))
+            .unionByName(_long(reports.traffic_vs_sales(lines), "traffic_vs_sales", F.lit(None), F.col("date"),
+                               {"people": "people", "invoices": "invoices"}))
             .unionByName(_long(fc, "weekly_forecast", F.col("stock_code"), F.col("week_end"), {"forecast": "forecast"}))
             .unionByName(_long(_ranked_candidates(spark, data_dir, True), "forecast_top", F.col("stock_code"),
                                F.col("label"), {"rank": "rank", "forecast": "forecast"}))

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
+# Streams with timers keep their state in RocksDB, on disk rather than on the heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "tillsight", master: str | None = None,
@@ -39,9 +41,10 @@ def build_session(app_name: str = "tillsight", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make sure calendar functions see UTC and Python workers can import this package."""
+    """Make sure calendar functions see UTC, streams can use timers and Python workers can import this package."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     ship_package(spark)
     return spark
 

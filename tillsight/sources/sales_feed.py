@@ -103,6 +103,12 @@ def _timestamp(c: F.Column) -> F.Column:
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in TIMESTAMP_FORMATS])
 
 
+def lines_of_texts(files: DataFrame) -> DataFrame:
+    """Whole CSV texts (``file_name, text``) as the numbered lines that ``parse_sales_feed`` reads."""
+    return files.select("file_name", F.posexplode(F.split("text", "\n")).alias("_at", "_line")).where(F.col("_line") != "").select(
+        "file_name", (F.col("_at") + 1).cast("long").alias("line_no"), F.encode("_line", "UTF-8").alias("line"))
+
+
 def parse_sales_feed(feed: DataFrame) -> DataFrame:
     """Every body line with its typed values and a rejection ``reason`` (NULL when accepted)."""
     body = _body(feed)

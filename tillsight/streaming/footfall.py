@@ -8,18 +8,19 @@ changelog keeps the latest value. Frames later than the watermark are left out.
 
 from __future__ import annotations
 
-import json
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from ..operators.footfall import DWELL_WINDOW_SECONDS, person_detections
 
 LATENESS = "1 hour"
-RETENTION_SECONDS = 3600
 
 
 def track_sightings(frames: DataFrame) -> DataFrame:
@@ -58,57 +59,65 @@ def _spread(det: pd.DataFrame, start_s: int, window_s: int) -> pd.DataFrame:
     return pd.DataFrame({"tick": ticks, "dwell": np.repeat(dwell, n)})
 
 
-def _dwell_state(window_s: int, retention_s: int):
-    def update(key, batches, state):
-        camera = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        st = json.loads(state.get[0]) if state.exists else {"det": [], "first": {}, "last": {}, "ticks": [],
-                                                            "store": None}
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new[new["t_us"] >= wm_us]
+class RollingDwell(StatefulProcessor):
+    """Per camera: sightings of the last minutes, and when each track was first seen.
+
+    Sightings are kept minute by minute, until event time has passed them by the
+    window; a timer then removes them. The first sighting of a track, one number,
+    stays, so the dwell of a track that returns after hours counts from there
+    whichever micro-batches its frames came in.
+    """
+
+    def __init__(self, window_s: int):
+        self.window_s = window_s
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.first_seen = handle.getMapState("first_seen", "track long", "t_us long")
+        self.minutes = handle.getMapState("minutes", "minute long", "tracks binary, times binary, ticks binary")
+
+    def _add(self, new: pd.DataFrame) -> None:
+        for minute, rows in new.groupby(new["t_us"] // 60_000_000):
+            seen = rows.dropna(subset=["track_id"])
+            parts = [seen["track_id"].to_numpy(np.int64), seen["t_us"].to_numpy(np.int64), rows["t_us"].to_numpy(np.int64) // 1_000_000]
+            if self.minutes.containsKey((int(minute),)):
+                stored = (np.frombuffer(part, np.int64) for part in self.minutes.getValue((int(minute),)))
+                parts = [np.concatenate(both) for both in zip(stored, parts)]
+            else:
+                self.handle.registerTimer((int(minute + 1) * 60 + self.window_s) * 1000)
+            tracks, times = np.unique(np.stack(parts[:2]), axis=1)
+            self.minutes.updateValue((int(minute),), (tracks.tobytes(), times.tobytes(), np.unique(parts[2]).tobytes()))
+        for track, t_us in new.dropna(subset=["track_id"]).groupby("track_id")["t_us"].min().items():
+            before = self.first_seen.getValue((int(track),)) if self.first_seen.containsKey((int(track),)) else None
+            if before is None or t_us < before[0]:
+                self.first_seen.updateValue((int(track),), (int(t_us),))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True)
+        new = new[new["t_us"] >= timerValues.getCurrentWatermarkInMs() * 1000]
         if new.empty:
             return
-        store = st["store"] or new["store_id"].iloc[0]
-        first = {int(k): v for k, v in st["first"].items()}
-        last = {int(k): v for k, v in st["last"].items()}
-        nd = new.dropna(subset=["track_id"])
-        for tr, tu in zip(nd["track_id"].astype(np.int64), nd["t_us"].astype(np.int64)):
-            first[tr] = min(first.get(tr, tu), tu)
-            last[tr] = max(last.get(tr, tu), tu)
-        det = pd.DataFrame(st["det"], columns=["track", "t_us"])
-        det = pd.concat([det, pd.DataFrame({"track": nd["track_id"].astype(np.int64),
-                                            "t_us": nd["t_us"].astype(np.int64)})]).drop_duplicates()
-        det = det.astype({"track": np.int64, "t_us": np.int64})
-        ticks = set(st["ticks"]) | set((new["t_us"] // 1_000_000).astype(np.int64).tolist())
-        start_s = int(new["t_us"].min() // 1_000_000)
-        todo = sorted(t for t in ticks if t >= start_s)
-        det["first_us"] = det["track"].map(first).astype(np.int64)
-        spread = _spread(det, start_s, window_s)
-        per = spread.groupby("tick")["dwell"].agg(["mean", "count"])
-        out = pd.DataFrame({"tick": todo}).merge(per, left_on="tick", right_index=True, how="left")
-        # prune what no future (non-late) frame can need
-        keep_from = wm_us - (window_s + 2) * 1_000_000
-        det = det[det["t_us"] >= keep_from]
-        alive = {tr for tr, lu in last.items() if lu >= wm_us - retention_s * 1_000_000}
-        st = {"det": det[["track", "t_us"]].astype(int).values.tolist(),
-              "first": {str(k): first[k] for k in alive}, "last": {str(k): last[k] for k in alive},
-              "ticks": sorted(t for t in ticks if t >= wm_us // 1_000_000 - 1), "store": store}
-        state.update((json.dumps(st),))
-        newest = max(last.values()) if last else int(new["t_us"].max())
-        state.setTimeoutTimestamp(int(max(newest, int(new["t_us"].max())) // 1000 + retention_s * 1000))
-        yield pd.DataFrame({"camera_id": camera, "store_id": store,
-                            "tick": pd.to_datetime(out["tick"].to_numpy(np.int64), unit="s"),
-                            "avg_dwell_sec": out["mean"].fillna(0.0).to_numpy(float),
-                            "n_tracks": out["count"].fillna(0).astype(np.int64).to_numpy()})
-
-    return update
-
-
-def average_dwell(frames: DataFrame, window_s: int = DWELL_WINDOW_SECONDS, lateness: str = LATENESS,
-                  retention_s: int = RETENTION_SECONDS) -> DataFrame:
+        self._add(new)
+        start_s = int(new["t_us"].min()) // 1_000_000
+        stored = [v for (minute,), v in self.minutes.iterator() if (minute + 1) * 60 >= start_s - self.window_s]
+        tracks, times, ticks = (np.concatenate([np.frombuffer(part, np.int64) for part in parts]) for parts in zip(*stored))
+        first = {track: self.first_seen.getValue((int(track),))[0] for track in np.unique(tracks)}
+        seen = pd.DataFrame({"track": tracks, "t_us": times, "first_us": [first[t] for t in tracks]})
+        means = _spread(seen, start_s, self.window_s).groupby("tick")["dwell"].agg(["mean", "count"])
+        out = pd.DataFrame({"tick": np.unique(ticks[ticks >= start_s])}).merge(means, left_on="tick", right_index=True, how="left")
+        yield pd.DataFrame({"camera_id": key[0], "store_id": new["store_id"].iloc[0], "tick": pd.to_datetime(out["tick"], unit="s"),
+                            "avg_dwell_sec": out["mean"].fillna(0.0), "n_tracks": out["count"].fillna(0).astype(np.int64)})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        minute = (expiredTimerInfo.getExpiryTimeInMs() // 1000 - self.window_s) // 60 - 1
+        self.minutes.removeKey((minute,))
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+def average_dwell(frames: DataFrame, window_s: int = DWELL_WINDOW_SECONDS, lateness: str = LATENESS) -> DataFrame:
     """Rolling average dwell per camera and tick, as revisable updates (key: camera, tick)."""
     tracks = F.transform(F.filter(F.arrays_zip(F.col("track_ids").alias("track_id"),
                                                F.col("class_ids").alias("class_id"),
@@ -118,6 +127,6 @@ def average_dwell(frames: DataFrame, window_s: int = DWELL_WINDOW_SECONDS, laten
     rows = (frames.withWatermark("ts", lateness)
             .select("camera_id", "store_id", "ts", F.unix_micros("ts").alias("t_us"),
                     F.explode_outer(tracks).alias("track_id")))
-    return rows.groupBy("camera_id").applyInPandasWithState(
-        _dwell_state(window_s, retention_s), DWELL_OUT, "payload string", "update",
-        GroupStateTimeout.EventTimeTimeout)
+    # Streams also set up their state in a process beside the driver, which cannot import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return rows.groupBy("camera_id").transformWithStateInPandas(RollingDwell(window_s), DWELL_OUT, "Update", "EventTime")
