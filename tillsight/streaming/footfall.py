@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StatefulProcessor
 from ..operators.footfall import DWELL_WINDOW_SECONDS, person_detections
 
 LATENESS = "1 hour"
+TRACKS_TOGETHER = 256
 
 
 def track_sightings(frames: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ class RollingDwell(StatefulProcessor):
     Sightings are kept minute by minute, until event time has passed them by the
     window; a timer then removes them. The first sighting of a track, one number,
     stays, so the dwell of a track that returns after hours counts from there
-    whichever micro-batches its frames came in.
+    whichever micro-batches its frames came in. Tracks are numbered as they
+    appear, so the first sightings of neighbours are stored together.
     """
 
     def __init__(self, window_s: int):
@@ -73,24 +75,32 @@ class RollingDwell(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.first_seen = handle.getMapState("first_seen", "track long", "t_us long")
+        self.first_seen = handle.getMapState("first_seen", "block long", "times binary")
         self.minutes = handle.getMapState("minutes", "minute long", "tracks binary, times binary, ticks binary")
 
     def _add(self, new: pd.DataFrame) -> None:
         for minute, rows in new.groupby(new["t_us"] // 60_000_000):
             seen = rows.dropna(subset=["track_id"])
             parts = [seen["track_id"].to_numpy(np.int64), seen["t_us"].to_numpy(np.int64), rows["t_us"].to_numpy(np.int64) // 1_000_000]
-            if self.minutes.containsKey((int(minute),)):
-                stored = (np.frombuffer(part, np.int64) for part in self.minutes.getValue((int(minute),)))
-                parts = [np.concatenate(both) for both in zip(stored, parts)]
+            if stored := self.minutes.getValue((int(minute),)):
+                parts = [np.concatenate([np.frombuffer(old, np.int64), part]) for old, part in zip(stored, parts)]
             else:
                 self.handle.registerTimer((int(minute + 1) * 60 + self.window_s) * 1000)
             tracks, times = np.unique(np.stack(parts[:2]), axis=1)
             self.minutes.updateValue((int(minute),), (tracks.tobytes(), times.tobytes(), np.unique(parts[2]).tobytes()))
-        for track, t_us in new.dropna(subset=["track_id"]).groupby("track_id")["t_us"].min().items():
-            before = self.first_seen.getValue((int(track),)) if self.first_seen.containsKey((int(track),)) else None
-            if before is None or t_us < before[0]:
-                self.first_seen.updateValue((int(track),), (int(t_us),))
+
+    def _first(self, tracks: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """When the track of each sighting was first seen; these sightings count, too."""
+        found = np.empty_like(times)
+        for block in np.unique(tracks // TRACKS_TOGETHER):
+            own = tracks // TRACKS_TOGETHER == block
+            stored = self.first_seen.getValue((int(block),))
+            first = np.frombuffer(stored[0], np.int64).copy() if stored else np.full(TRACKS_TOGETHER, np.iinfo(np.int64).max)
+            np.minimum.at(first, tracks[own] % TRACKS_TOGETHER, times[own])
+            if not stored or first.tobytes() != stored[0]:
+                self.first_seen.updateValue((int(block),), (first.tobytes(),))
+            found[own] = first[tracks[own] % TRACKS_TOGETHER]
+        return found
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(rows), ignore_index=True)
@@ -101,8 +111,7 @@ class RollingDwell(StatefulProcessor):
         start_s = int(new["t_us"].min()) // 1_000_000
         stored = [v for (minute,), v in self.minutes.iterator() if (minute + 1) * 60 >= start_s - self.window_s]
         tracks, times, ticks = (np.concatenate([np.frombuffer(part, np.int64) for part in parts]) for parts in zip(*stored))
-        first = {track: self.first_seen.getValue((int(track),))[0] for track in np.unique(tracks)}
-        seen = pd.DataFrame({"track": tracks, "t_us": times, "first_us": [first[t] for t in tracks]})
+        seen = pd.DataFrame({"track": tracks, "t_us": times, "first_us": self._first(tracks, times)})
         means = _spread(seen, start_s, self.window_s).groupby("tick")["dwell"].agg(["mean", "count"])
         out = pd.DataFrame({"tick": np.unique(ticks[ticks >= start_s])}).merge(means, left_on="tick", right_index=True, how="left")
         yield pd.DataFrame({"camera_id": key[0], "store_id": new["store_id"].iloc[0], "tick": pd.to_datetime(out["tick"], unit="s"),
