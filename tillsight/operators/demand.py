@@ -134,10 +134,10 @@ def need_at(value: Column) -> Column:
 
 
 def walk_forward_backtest(rows: DataFrame, folds: int = 30, min_rows: int = 45, preset: str = "monitor",
-                          together: int = 5) -> DataFrame:
+                          together: int = 5, inputs: list[str] = FEATURES) -> DataFrame:
     """Predict each of a product's last ``folds`` rows by a model refitted on all rows before it (clamped, rounded).
 
-    ``rows`` are lag rows. A product's rows go to a task once for every
+    ``rows`` are lag rows, of which models see the columns ``inputs``. A product's rows go to a task once for every
     ``together`` folds, so a product with a long history still uses several tasks.
     Returns ``stock_code, fold, date, actual, predicted, importance``.
     """
@@ -145,7 +145,7 @@ def walk_forward_backtest(rows: DataFrame, folds: int = 30, min_rows: int = 45,
 
     def run_folds(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_rn")
-        X, y, found = pdf[FEATURES].to_numpy(float), pdf["quantity"].to_numpy(float), []
+        X, y, found = pdf[inputs].to_numpy(float), pdf["quantity"].to_numpy(float), []
         code, group, n = pdf["stock_code"].iloc[0], int(pdf["_group"].iloc[0]), int(pdf["_n"].iloc[0])
         for fold in range(group * together, min(folds, (group + 1) * together)):
             test = n - folds + fold
@@ -156,13 +156,53 @@ def walk_forward_backtest(rows: DataFrame, folds: int = 30, min_rows: int = 45,
                               forest.importance.tolist()))
         return pd.DataFrame(found, columns=columns)
 
-    spread = folded_rows(rows.select("stock_code", "date", "quantity", *FEATURES), folds, min_rows, together)
+    spread = folded_rows(rows.select("stock_code", "date", "quantity", *inputs), folds, min_rows, together)
     needed = spread.where(F.col("_rn") <= F.col("_n") - folds + (F.col("_group") + 1) * together)
     return (for_fits(needed, "stock_code", "_group").groupBy("stock_code", "_group")
             .applyInPandas(run_folds, "stock_code string, fold int, date date, actual double, predicted bigint, "
                                       "importance array<double>"))
 
 
+def footfall_uplift(with_footfall: DataFrame, sales_only: DataFrame) -> DataFrame:
+    """By how many percent footfall and dwell history lower each product's mean forecast error; negative where they raise it."""
+    plain, full = (backtest_metrics(p).select("stock_code", F.col("mae").alias(name))
+                   for p, name in ((sales_only, "mae_sales_only"), (with_footfall, "mae_with_footfall")))
+    better = F.when(F.col("mae_sales_only") != 0, 100 * (F.col("mae_sales_only") - F.col("mae_with_footfall")) / F.col("mae_sales_only"))
+    return plain.join(full, "stock_code").select("*", better.alias("uplift_pct"))
+
+
+def live_need_backtest(rows: DataFrame, scanned: DataFrame, min_rows: int = MIN_PANEL_DAYS - 3, preset: str = "monitor",
+                       together: int = 5) -> DataFrame:
+    """What the live forecast would have said on past days, with the live dwell and without, against what sold.
+
+    ``rows`` are lag rows; ``scanned`` holds ``stock_code, date, scans,
+    live_dwell`` with the day after the scans as ``date``. Each forecast comes
+    from a model fitted on the earlier rows, ``min_rows`` at least.
+    """
+    by_code = Window.partitionBy("stock_code").orderBy("date")
+    numbered = rows.select("stock_code", "date", "quantity", *FEATURES, F.row_number().over(by_code).alias("_rn"))
+    tests = numbered.where(F.col("_rn") > min_rows).join(scanned, ["stock_code", "date"]).select(
+        "stock_code", "_rn", "scans", "live_dwell", F.floor((F.row_number().over(by_code) - 1) / together).cast("int").alias("_own"))
+    groups = tests.groupBy("stock_code", F.col("_own").alias("_group")).agg(F.max("_rn").alias("_upto"))
+    spread = numbered.join(tests, ["stock_code", "_rn"], "left").join(groups, "stock_code").where("_rn <= _upto").drop("_upto")
+    columns = ["stock_code", "date", "scans", "people_lag_1", "live_dwell", "need_plain", "need_live", "actual"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_rn")
+        X, y, found = pdf[FEATURES].to_numpy(float), pdf["quantity"].to_numpy(float), []
+        for at in np.flatnonzero(pdf["_own"] == pdf["_group"]):
+            row, forest = pdf.iloc[at], _fit_or_none(X[:at], y[:at], preset)
+            both = np.tile(X[at], (2, 1))
+            both[1, FEATURES.index("people_lag_1")] = row["live_dwell"]
+            needs = [None, None] if forest is None else [max(0, int(p)) for p in np.round(boosting.predict(forest, both))]
+            found.append((row["stock_code"], row["date"], int(row["scans"]), row["people_lag_1"], row["live_dwell"], *needs, y[at]))
+        return pd.DataFrame(found, columns=columns)
+
+    return for_fits(spread, "stock_code", "_group").groupBy("stock_code", "_group").applyInPandas(
+        run, "stock_code string, date date, scans bigint, people_lag_1 double, live_dwell double, need_plain bigint, need_live bigint, "
+             "actual double")
+
+
 def backtest_metrics(predictions: DataFrame) -> DataFrame:
     """MAE, RMSE and R^2 per product; constant actuals give R^2 1 for a perfect fit, else 0."""
     e = F.col("actual") - F.col("predicted")

@@ -8,12 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import strip_edges
+from ..functions import strip_edges, utc_date
 from ..operators import demand, features, series, tags
 from ..operators.modelstore import ModelStore
 from ..session import table_path
 from ..sources.sinks import computed_once
 from ..sources.tables import invoice_lines, scan_lines, table_state, tag_map
+from .footfall import scan_dwell_hold
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,24 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.feature_importance(backtest_predictions(spark, data_dir))
 
 
+def footfall_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether footfall and dwell improve next-day forecasts over sales history alone, product by product."""
+    sales = [c for c in features.FEATURES if c.startswith("quantity_")]
+    path = os.path.join(table_path(spark, "sales_only_predictions", data_dir), table_state(spark, data_dir, "invoice_lines"))
+    plain = computed_once(spark, path, lambda: demand.walk_forward_backtest(features.lag_features(_panel(spark, data_dir)), inputs=sales))
+    return demand.footfall_uplift(backtest_predictions(spark, data_dir), plain)
+
+
+def live_need_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the live forecast for all days on which a product was scanned."""
+    events = tags.scan_events(scan_lines(spark, data_dir))
+    scans = tags.resolve_tags(events, tags.latest_tag_map(tag_map(spark, data_dir))).where("mapped")
+    dwell = scan_dwell_hold(spark, data_dir).select("scan_id", "dwell_sec")
+    scanned = scans.join(dwell, "scan_id").groupBy(strip_edges("stock_code").alias("stock_code"), F.date_add(utc_date("ts"), 1).alias("date")).agg(
+        F.count(F.lit(1)).alias("scans"), F.max_by("dwell_sec", F.struct("ts", "scan_id")).alias("live_dwell"))
+    return demand.live_need_backtest(features.lag_features(_panel(spark, data_dir)), scanned)
+
+
 def refresh_stale_models(spark: SparkSession, data_dir: str, max_age_seconds: int = 3600, root: str | None = None) -> DataFrame:
     """Keep the stored model table current for scanned products, and return it.
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import strip_edges, utc_date, zero_if_missing
-from ..operators import series, shops, tags
+from ..operators import measured, series, shops, tags
 from ..operators import footfall as footfall_ops
 from ..operators.cleaning import dated_lines
 from ..operators.stockplan import daily_seasonal_models, plan_series, stock_plan
 from ..session import table_path
 from ..sources.sinks import read_keyed_table, write_keyed_table
 from ..sources.tables import frames, invoice_lines, read_table, scan_lines, tag_map
-from . import footfall
+from . import footfall, forecast
 from . import tags as tag_jobs
 
 
@@ -79,6 +79,17 @@ def stock_plan_backtest(spark: SparkSession, data_dir: str, horizon: int = 14) -
     return judged.withColumn("best", place == 1)
 
 
+def shop_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock plan of every product, split among the shops that sell it."""
+    totals = forecast.stock_plan(spark, data_dir).select("stock_code", "total_stock_needed").distinct()
+    return shops.shop_stock_plan(totals, invoice_lines(spark, data_dir), read_table(spark, data_dir, "invoice_shops"))
+
+
+def measured_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people and dwell that cameras measured in the five minutes up to every sales line."""
+    return measured.measured_footfall(invoice_lines(spark, data_dir), read_table(spark, data_dir, "invoice_shops"), frames(spark, data_dir))
+
+
 _SHOP = "(SELECT invoice, arg_min(struct_pack(s := store_id), receipt_id).s AS store_id FROM invoice_shops GROUP BY 1)"
 _LINES = "(SELECT DISTINCT ON (line_id) *, CAST(timezone('UTC', invoice_ts) AS DATE) AS date FROM invoice_lines)"
 
@@ -121,3 +132,19 @@ SELECT code_a, code_b, invoices_both, na.n AS invoices_a, nb.n AS invoices_b,
        invoices_both * (SELECT count(DISTINCT invoice) FROM b) / (na.n * nb.n) AS lift
 FROM p JOIN n na ON na.code = code_a JOIN n nb ON nb.code = code_b
 """
+
+MEASURED_FOOTFALL_SQL = f"""
+WITH o AS ({footfall.FRAME_OCCUPANCY_SQL}), d AS ({footfall.PERSON_DETECTIONS_SQL}),
+l AS (SELECT line_id, store_id, timezone('UTC', invoice_ts) AS t FROM {_LINES} x LEFT JOIN {_SHOP} r USING (invoice)),
+c AS (SELECT line_id, camera_id, count(*) AS n, avg(people) AS people
+      FROM l JOIN (SELECT DISTINCT store_id, camera_id FROM frames) USING (store_id) JOIN o USING (camera_id)
+      WHERE o.ts BETWEEN t - INTERVAL 300 SECOND AND t GROUP BY ALL),
+k AS (SELECT line_id, t, d.camera_id, d.track_id FROM l JOIN d USING (store_id) WHERE d.ts BETWEEN t - INTERVAL 300 SECOND AND t GROUP BY ALL),
+s AS (SELECT line_id, camera_id, track_id, epoch_us(max(d.ts)) - epoch_us(min(d.ts)) AS span
+      FROM k JOIN d USING (camera_id, track_id) WHERE d.ts <= t GROUP BY ALL)
+SELECT l.line_id, l.store_id, coalesce((SELECT sum(n) FROM c WHERE c.line_id = l.line_id), 0)::BIGINT AS frames,
+       (SELECT sum(people) FROM c WHERE c.line_id = l.line_id) AS people_count,
+       CASE WHEN EXISTS (SELECT 1 FROM c WHERE c.line_id = l.line_id)
+            THEN coalesce((SELECT avg(span) / 1e6 FROM s WHERE s.line_id = l.line_id), 0) END AS time_spent
+FROM l
+"""
