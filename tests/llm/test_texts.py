@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -147,6 +150,8 @@ def test_tokens_round_trip(spark, docs):
     assert [r.start for r in stored] == [0, *np.cumsum([len(r.token_ids) for r in stored])[:-1]]
     assert in_order((r.doc_id, r.token_ids) for r in stored) == in_order(
         (i, [*library.encode(t, add_special_tokens=False).ids, 2]) for i, t in rows)
+    sums = {r.start: zlib.crc32(np.array(r.token_ids, dtype="<u4").tobytes()) for r in stored}
+    assert {r.start: r.ids_crc32 for r in tokenfile.document_digests(spark, path).collect()} == sums
 
 
 def test_direct_codes():
@@ -167,6 +172,7 @@ def test_personal_data(spark):
         "Tel." + " 415-555-0132," * 50: [("phone", 5 + 14 * i, 17 + 14 * i) for i in range(50)],
         "call 415-555-0132" + " then read on" * 4 + " 415-555-0199": [("phone", 5, 17)],
         "my-db-2-password=made-up-value-17": [("secret", 17, 33)],
+        "reach me at 415-555-0132 (mobile)": [("phone", 12, 24)], "415-555-0132 is the part, " + "x" * 20 + " phone": [],
         "call 555-123-4567": [("phone", 5, 17)], "part 555-123-4567": [], "": [], None: [], "a" * 100_000 + "1" * 100_000: [],
     }
     df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, spans int")
@@ -174,15 +180,43 @@ def test_personal_data(spark):
     assert found == texts
 
 
-def test_quality(docs):
-    want = []
-    for doc_id, text, *_ in documents():
+def test_plainly_matched_personal_data(spark):
+    # Random strings of the characters that the patterns are made of.
+    r, texts = random.Random(8), []
+    for _ in range(3000):
+        texts.append("".join(r.choice(["a", "é", "@", ".", "-", " ", "+", "(", ")", "_", "4", "0", "25", "4111 1111 1111 1111", "1.2.3.4", "a@b.c", "+12 (345) 678", "\n"])
+                             for _ in range(r.randint(0, 30))))
+
+    def digits(text):
+        return [int(c) for c in text if c in "0123456789"]
+
+    def luhn(text):
+        d = digits(text)[::-1]
+        return 14 <= len(d) <= 19 and (sum(d[::2]) + sum(sum(divmod(2 * x, 10)) for x in d[1::2])) % 10 == 0
+
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", luhn), "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)}
+    df = spark.createDataFrame(list(enumerate(texts)), "at int, text string")
+    count = Counter()
+    for row in personal.find_personal_data(df).collect():
+        want = sorted((m.start(), k, m.end()) for k, (pattern, good) in kinds.items() for m in re.finditer(pattern, texts[row.at]) if good(m[0]))
+        assert sorted((s.start, s.kind, s.end) for s in row.personal_data if s.plain) == want
+        count.update(k for _, k, _ in want)
+    assert min(count[k] for k in kinds) > 20
+
+
+def test_quality(spark):
+    rows = documents() + [(950, "#a *b* $5 % & | <x> ##", "", "")]
+    docs, want = spark.createDataFrame(rows, SCHEMA), []
+    for doc_id, text, *_ in rows:
         w, full = words(text), [x for x in (text or "").split("\n") if words(x)]
         count = Counter(tuple(w[a:a + 5]) for a in range(len(w) - 4))
         again = {k for a in range(len(w) - 4) if count[tuple(w[a:a + 5])] > 1 for k in range(a, a + 5)}
-        want.append((doc_id, len(w), sum(map(len, w)), len(full) - len(set(full)), len(again)))
+        symbols = sum(c in "#*$%&|<>" for c in text or "")
+        want.append((doc_id, len(w), sum(map(len, w)), symbols, len(full) - len(set(full)), len(again)))
     found = quality.score_quality(docs)
-    assert in_order(map(tuple, found.select("doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words").collect())) == in_order(want)
+    assert in_order(map(tuple, found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect())) == in_order(want)
     good = quality.posterior({"11111111": 900, "11000111": 80, "1111-111": 20})
     assert good["11111111"] > 0.5 > good["11000111"]
 

@@ -50,7 +50,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             t[0] = 1
             tables.append(np.cumprod(t))
         have = (tables[0], tables[1])
-        if size <= 4 * BLOCK_BYTES:  # tables for a single huge text are not kept
+        if size <= BLOCK_BYTES + (1 << 16):  # tables for a single huge text are not kept
             _POWERS[base] = have
     return have[0][:n], have[1][:n]
 

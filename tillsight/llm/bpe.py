@@ -164,20 +164,14 @@ class FragmentEncoder:
         return ids, np.diff(before[np.searchsorted(bounds, block.offsets)])
 
 
-_ENCODERS: dict[int, FragmentEncoder] = {}
-
-
 def encoder_for(tokenizer_json: str, words_only: bool = False) -> FragmentEncoder:
-    """The encoder of this worker process; it is built once and kept for later tasks.
+    """A new encoder, for one task: a worker process that goes on to other work should not hold on to it.
 
     ``words_only`` says that the vocabulary drops white space and case.
     """
-    key = hash((tokenizer_json, words_only))
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = (FragmentEncoder(tokenizer_json, word_ends(), lowered_word) if words_only else
-                          FragmentEncoder(tokenizer_json, forced_boundaries(token_bytes(tokenizer_json)), spaced_word))
-    return _ENCODERS[key]
+    if words_only:
+        return FragmentEncoder(tokenizer_json, word_ends(), lowered_word)
+    return FragmentEncoder(tokenizer_json, forced_boundaries(token_bytes(tokenizer_json)), spaced_word)
 
 
 def read_tokenizer(path: str) -> str:

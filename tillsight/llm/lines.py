@@ -98,10 +98,14 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     quarters of all their runs, without regard to case and spacing. Lines
     without words stay. Rows that repeat both id and text count as one document
     and all keep their first lines. A missing text stays missing. Rows keep
-    their number, other columns stay.
+    their number, other columns stay; one named ``n_removed_lines`` is replaced.
     """
-    spark = prepare(docs.sparkSession)
-    work_dir(spark)
+    work_dir(prepare(docs.sparkSession))
+    cut = _without_repeated_lines(sketch.set_aside(docs, doc_id, text), doc_id, text)
+    return sketch.brought_back(cut, docs.columns, "n_removed_lines")
+
+
+def _without_repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     keyed = docs.withColumn("_key", F.xxhash64(F.col(doc_id), F.col(text)))
     lines = (keyed.select(F.col(doc_id).alias("doc"), "_key", F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
              .where(F.col("line").rlike("[^ \t-\r]")).withColumn("line_key", F.xxhash64("line"))
@@ -135,10 +139,10 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                                              names=["run", "line_key", "place", "n", "i"])
 
     schema = f"run long, line_key long, place {lines.schema['place'].dataType.simpleString()}, n long, i long"
-    path = new_output_path(spark, "prefixes")
+    path = new_output_path(docs.sparkSession, "prefixes")
     plain.mapInArrow(entries_of, schema).groupBy("run", "line_key").agg(
         F.min("place").alias("place"), F.first("n").alias("n"), F.first("i").alias("i")).write.parquet(path)
-    entries = spark.read.parquet(path)
+    entries = docs.sparkSession.read.parquet(path)
 
     first = entries.groupBy("run").agg(F.min(F.struct("place", "line_key", "n", "i")).alias("f"))
     first = first.select("run", F.col("f.line_key").alias("other"), F.col("f.n").alias("m"), F.col("f.i").alias("j"))

@@ -14,7 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import sketch
+
 CONTEXT_CHARS = 40
+AFTER_CHARS = 20
 MIN_SCORE = 0.5
 
 
@@ -27,8 +30,9 @@ class Detector:
     ``MIN_SCORE``, and which overlaps no span reported before.
 
     A match has context if ``context`` occurs in the ``CONTEXT_CHARS`` characters
-    before it. Unless it must stand ``adjacent``, context also passes from match
-    to match over gaps of that length, so it holds for a list of any length.
+    before it. Unless it must stand ``adjacent``, the ``AFTER_CHARS`` characters
+    after it count too, as in "(mobile)", and context before it also passes from
+    match to match over short gaps, so it holds for a list of any length.
     """
 
     kind: str
@@ -105,7 +109,11 @@ _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,text:string,score:d
 def _proposals(text: Column, detector: Detector) -> Column:
     """All confirmed, well scored matches of one pattern with their positions in code points."""
     matches = F.regexp_extract_all(text, F.lit(detector.pattern), F.lit(0))
-    pieces = F.arrays_zip(F.split(text, detector.pattern, -1).alias("gap"), matches.alias("match"))
+    gaps = F.split(text, detector.pattern, -1)
+    columns = [gaps.alias("gap"), matches.alias("match")]
+    if detector.context and not detector.adjacent:
+        columns.append(F.slice(gaps, 2, F.greatest(F.lit(0), F.size(gaps) - 1)).alias("after"))
+    pieces = F.arrays_zip(*columns)
 
     def step(walked: Column, piece: Column) -> Column:
         start = walked["at"] + F.length(piece["gap"])
@@ -116,7 +124,9 @@ def _proposals(text: Column, detector: Detector) -> Column:
             near = F.lower(before).rlike(detector.context)
             if not detector.adjacent:
                 near = near | (walked["near"] & (F.length(piece["gap"]) <= CONTEXT_CHARS))
-            score = score + F.when(near, detector.bonus).otherwise(0.0)
+            told = near if detector.adjacent else near | F.coalesce(
+                F.lower(F.left(piece["after"], F.lit(AFTER_CHARS))).rlike(detector.context), F.lit(False))
+            score = score + F.when(told, detector.bonus).otherwise(0.0)
             before = _last(F.concat(before, F.coalesce(piece["match"], F.lit(""))))
         good = piece["match"].isNotNull() & detector.confirmed(piece["match"])
         if not detector.plain:
@@ -145,6 +155,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "person
     texts get an empty array; equal rows get equal arrays; all other columns
     stay, one named like ``spans`` is replaced.
     """
+    return sketch.brought_back(_with_spans(sketch.set_aside(docs, text), text, spans), docs.columns, spans)
+
+
+def _with_spans(docs: DataFrame, text: str, spans: str) -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     columns = []
     for i, detector in enumerate(DETECTORS):

@@ -141,9 +141,10 @@ def score_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
     The measures are written once to the shared work folder. Only the count of
     each pattern of votes, at most three to the power of the number of rules,
-    meets on the driver. Rows keep their number, also where ids repeat.
+    meets on the driver. Rows keep their number, also where ids repeat. Other
+    columns stay, those named like added ones are replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("votes", "quality")
     path = new_output_path(spark, "quality")
     measure(docs, text).withColumn("votes", F.concat(*rule_votes().values())).write.parquet(path)
     rows = spark.read.parquet(path)

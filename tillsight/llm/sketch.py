@@ -53,8 +53,8 @@ def has(bits: Column, *keys: Column) -> Column:
 
 def without(df: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not in the single column of ``keys``; only rows that may be are shuffled."""
-    maybe = has(seen(keys), key)
-    return df.where(~maybe).union(df.where(maybe).join(keys, key == F.col(keys.columns[0]), "left_anti"))
+    maybe, named = has(seen(keys), key), keys.toDF("_without")
+    return df.where(~maybe).union(df.where(maybe).join(named, key == named["_without"], "left_anti"))
 
 
 def rarity(keys: DataFrame) -> Column:
@@ -93,3 +93,14 @@ def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which unsigned hashes may be in a bitmap; those that went in always are."""
     place = hashes >> np.uint64(64 - PYTHON_BITS)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others as one struct ``_row``, where no column that an operator adds can clash with them."""
+    return docs.select(F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("_row"), *used)
+
+
+def brought_back(docs: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """``columns`` in their order, as they were before ``set_aside``, and then the columns ``added`` under their own names."""
+    aside = docs.schema["_row"].dataType.names
+    return docs.select(*[F.col("_row")[c].alias(c) if c in aside else F.col(c) for c in columns if c not in added], *added)
