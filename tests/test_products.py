@@ -6,8 +6,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 
-from tillsight.operators import demand, features, shops
+from tillsight.operators import demand, features, shared, shops
 from tillsight.operators.products import match_returns
 from tillsight.plans import products
 from tillsight.plans import shops as shop_jobs
@@ -93,3 +94,21 @@ def test_footfall_in_forecasts(spark):
     assert found[day(100)].need_live > 45 and abs(found[day(149)].need_live - found[day(149)].actual) < 15
     changed = demand.live_need_backtest(rows.where(rows.date <= day(101)), scanned).collect()
     assert {x.date: x.need_plain for x in changed} == {d: x.need_plain for d, x in found.items() if d <= day(101)}
+
+
+def test_shared_model_forecasts_new_products(spark, tmp_path):
+    # Made-up sales: all products sell five times as much on Saturdays; the newest has been there for four days.
+    r = random.Random(1)
+    end = dt.date(2024, 6, 28)  # a Friday
+    units = lambda day, size: float(size * (5 if day.weekday() == 5 else 1) + r.randint(0, 1))
+    panel = [(f"P{p}", end - dt.timedelta(days=k), units(end - dt.timedelta(days=k), 4 + p), 5.0, 9.0) for p in range(12) for k in range(120 if p else 4)]
+    df = spark.createDataFrame(panel, "stock_code string, date date, quantity double, avg_people_count double, avg_time_spent double")
+    rows, following = features.lag_features(df), features.next_step_features(df)
+    earlier = shared.fit_shared_model(rows.where(rows.date <= end - dt.timedelta(days=30)))
+    earlier.save(str(tmp_path / "model"))
+    found = {x.stock_code: x for x in shared.shared_forecast(rows, following, shared.fit_shared_model(rows), earlier).collect()}
+    assert len(found) == 12 and {x.date for x in found.values()} == {end + dt.timedelta(days=1)}
+    assert found["P0"].test_days == 1 and found["P3"].test_days == 30
+    assert found["P0"].need > 12 and all(x.mae < 0.6 * x.mae_naive for p, x in found.items() if p != "P0")
+    again = shared.shared_forecast(rows, following, PipelineModel.load(str(tmp_path / "model")), None)
+    assert again.where("need > 12 and mae is null").count() == 12

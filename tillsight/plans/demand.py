@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import strip_edges, utc_date
-from ..operators import demand, features, series, tags
+from ..operators import demand, features, series, shared, tags
 from ..operators.modelstore import ModelStore
-from ..session import table_path
+from ..session import new_output_path, table_path
 from ..sources.sinks import computed_once
 from ..sources.tables import invoice_lines, scan_lines, table_state, tag_map
 from .footfall import scan_dwell_hold
@@ -78,6 +78,22 @@ def live_need_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.live_need_backtest(features.lag_features(_panel(spark, data_dir)), scanned)
 
 
+def shared_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every product, however new, by one model of all products; the model is saved for later use."""
+    root = out_dir or new_output_path(spark, "shared_model")
+    panel = _panel(spark, data_dir)
+    for name, rows in (("rows", features.lag_features(panel)), ("next_rows", features.next_step_features(panel))):
+        rows.write.parquet(os.path.join(root, name))
+    rows, next_rows = (spark.read.parquet(os.path.join(root, name)) for name in ("rows", "next_rows"))
+    last = rows.select(F.max("date")).first()[0]
+    if last is None:
+        return next_rows.select("stock_code", "date").selectExpr("*", "0L as need", "0L as test_days", "double(null) as mae", "double(null) as mae_naive")
+    earlier = rows.where(F.col("date") <= F.date_sub(F.lit(last), shared.TEST_DAYS))
+    model = shared.fit_shared_model(rows)
+    model.save(os.path.join(root, "model"))
+    return shared.shared_forecast(rows, next_rows, model, None if earlier.isEmpty() else shared.fit_shared_model(earlier))
+
+
 def refresh_stale_models(spark: SparkSession, data_dir: str, max_age_seconds: int = 3600, root: str | None = None) -> DataFrame:
     """Keep the stored model table current for scanned products, and return it.
 
