@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
 }
 # Streams with timers keep their state in RocksDB, on disk rather than on the heap.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Python tasks receive rows in pieces of this size, so long texts need little memory on either side.
+ARROW_BATCH = "8m"
 
 
 def build_session(app_name: str = "tillsight", master: str | None = None,
@@ -41,10 +43,11 @@ def build_session(app_name: str = "tillsight", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make sure calendar functions see UTC, streams can use timers and Python workers can import this package."""
+    """Make sure calendar functions see UTC, streams can use timers, and Python tasks get small pieces and can import this package."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH)
     ship_package(spark)
     return spark
 
