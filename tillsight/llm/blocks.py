@@ -1,6 +1,6 @@
 """Vectorised access to the words of many texts at once.
 
-Python tasks receive Arrow batches. A ``TextBlock`` views a few megabytes of
+Python tasks receive Arrow batches. A ``TextBlock`` views half a megabyte of
 their text as one byte array and finds words, word hashes and hashes of word
 windows with NumPy, so no Python code runs per word. Words are maximal runs of
 characters other than space, tab, line feed, vertical tab, form feed and
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

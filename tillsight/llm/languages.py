@@ -20,7 +20,7 @@ from .blocks import TextBlock, split_batch
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def _trigrams(block: TextBlock) -> np.ndarray:

@@ -7,10 +7,13 @@ counting bits, with the chance of equal bits taken out; pairs that pass are
 compared on their full sets.
 
 Equal sets are one node from the start, so exact copies cost nothing more.
-Within a band's bucket every node is first compared with one hub only, and if
-that leaves them in different components with a second one. Nodes still in
-another component than their hub are then compared with the rest of the bucket: no pair that could still join two components is left out,
-and a large group of copies never yields all its pairs.
+Within a band's bucket every node is first compared with one hub only: the node
+that meets most others in all its buckets. Of many edited copies of a text that
+is the one closest to the original, to which every copy is at least as similar
+as to the other copies. Nodes still in another component than their hub are then
+compared with the rest of the bucket, unless too few of their shingles occur
+elsewhere: no pair that could still join two components is left out, and a large
+group of copies never yields all its pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +33,6 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BITS = 2
-# So many different hubs a group of copies has; more need more comparisons of full sets.
-HUBS = 4
 # Over four standard deviations of the estimate at the threshold, for 128 hashes of two bits.
 ESTIMATE_MARGIN = 0.2
 
@@ -207,10 +208,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     nodes = rows.where("set_id is not null").dropDuplicates(["set_id"]).select(
         "set_id", "text_key", "n_shingles", "bands", "bits").checkpoint()
-    places = nodes.select("set_id", F.posexplode("bands").alias("turn", "band"))
-    first = F.min(F.struct(F.xxhash64("set_id", F.col("turn") % HUBS), "set_id"))
-    shared = places.groupBy("band").agg(first["set_id"].alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = places.drop("turn").join(shared, "band").checkpoint()
+    places = nodes.select("set_id", F.explode("bands").alias("band"))
+    sizes = places.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
+    buckets = places.join(sizes, "band").checkpoint()
+    known = buckets.groupBy("set_id").agg(F.sum("met").alias("met"))
+    hubs = buckets.drop("met").join(known, "set_id").groupBy("band").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("hub"))
+    buckets = buckets.drop("met").join(hubs, "band").checkpoint()
     bits = nodes.select("set_id", "bits")
 
     def alike(x: str, y: str) -> Column:
