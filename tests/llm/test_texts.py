@@ -83,6 +83,8 @@ def test_near_duplicate_estimate(spark):
     row = spark.createDataFrame([tuple(b.tolist() for b in bits)], "a array<long>, b array<long>, c array<long>")
     close, far = row.select(near_duplicates.estimate(F.col("a"), F.col("b")), near_duplicates.estimate(F.col("a"), F.col("c"))).first()
     assert abs(close - 356 / 436) < 0.2 and abs(far) < 0.2
+    least = row.select(near_duplicates.least_difference(F.col("a"), F.col("b")), near_duplicates.least_difference(F.col("a"), F.col("a"))).first()
+    assert 50 <= least[0] <= 80 and least[1] == 0  # 40 words at each end differ
 
 
 def test_repeated_passages(docs):
@@ -96,6 +98,26 @@ def test_repeated_passages(docs):
     assert in_order(map(tuple, found.select("doc_id", "n_words", "n_removed", "text").collect())) == in_order(want)
 
 
+def test_passages_repeated_in_part(spark):
+    # Pieces of one made-up passage, cut anywhere and repeated within texts, so that places share windows that others lack.
+    r = random.Random(4)
+    passage, rows = [f"p{i}" for i in range(120)], []
+    for i in range(60):
+        w = []
+        for _ in range(r.randint(1, 4)):
+            a = r.randrange(100)
+            w += passage[a:a + r.randint(20, 70)] + [f"own{r.randrange(40)}" for _ in range(r.choice([0, 0, 1, 30]))]
+        rows.append((i, " ".join(w)))
+    rows.append((60, "again " * 90))
+    count = Counter(tuple(w[a:a + 35]) for w in (t.split() for _, t in rows) for a in range(len(w) - 34))
+    want = {}
+    for i, t in rows:
+        w = t.split()
+        want[i] = len({k for a in range(len(w) - 34) if count[tuple(w[a:a + 35])] > 1 for k in range(a, a + 35)})
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == want
+
+
 def test_repeated_lines(docs):
     want, seen, done = [], [], {}
     for doc_id, text, *_ in sorted(documents(), key=lambda r: (r[0] is not None, r[0] or 0)):

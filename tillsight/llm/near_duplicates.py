@@ -3,8 +3,9 @@
 A text is the set of its distinct runs of five words. Texts whose smallest
 hashes agree throughout a band are candidates. Two low bits of every smallest
 hash, packed into four integers, estimate the similarity of a candidate pair by
-counting bits, with the chance of equal bits taken out; pairs that pass are
-compared on their full sets.
+counting bits, with the chance of equal bits taken out. A small map of the cells
+that a set's hashes fall in bounds how much two sets differ at least. Pairs that
+pass both are compared on their full sets.
 
 Equal sets are one node from the start, so exact copies cost nothing more.
 Within a band's bucket every node is first compared with one hub only: the node
@@ -35,6 +36,7 @@ HASHES = BANDS * ROWS
 BITS = 2
 # Over four standard deviations of the estimate at the threshold, for 128 hashes of two bits.
 ESTIMATE_MARGIN = 0.2
+CELL_BITS = 11
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, HASHES), dtype=np.uint32) | np.uint32(1)
 
@@ -63,7 +65,7 @@ def _set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Set id, band keys and packed low bits for each non-empty set."""
+    """Set id, band keys, and packed low bits followed by the map of cells, for each non-empty set."""
     first = np.cumsum(sizes) - sizes
     folded = (hashes ^ (hashes >> np.uint64(32))).astype(np.uint32)
     least = np.stack([np.minimum.reduceat(folded * a + b, first) for a, b in _SEEDS.T], axis=1)
@@ -71,7 +73,10 @@ def _signatures(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     keys = mix(np.add.reduce(mixed.reshape(-1, BANDS, ROWS) * np.array([1, 3, 5, 7], dtype=np.uint64), axis=2))
     low = (mixed & np.uint64(2**BITS - 1)).reshape(-1, HASHES * BITS // 64, 64 // BITS)
     packed = np.bitwise_or.reduce(low << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
-    return signed(_set_ids(hashes, sizes)), signed(keys), signed(packed)
+    cells = np.zeros((len(sizes), 1 << CELL_BITS), dtype=bool)
+    cells[np.repeat(np.arange(len(sizes)), sizes), hashes >> np.uint64(64 - CELL_BITS)] = True
+    cells = np.packbits(cells, axis=1, bitorder="little").view(np.int64)
+    return signed(_set_ids(hashes, sizes)), signed(keys), np.concatenate([signed(packed), cells], axis=1)
 
 
 _SIGNED = "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, bits array<long>"
@@ -119,6 +124,12 @@ def estimate(a: Column, b: Column) -> Column:
     return (equal - 2**-BITS) / (1 - 2**-BITS)
 
 
+def least_difference(a: Column, b: Column) -> Column:
+    """How many shingles at least only one of two sets has: a cell that one of them leaves empty holds such a shingle."""
+    first = HASHES * BITS // 64
+    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(first, first + (1 << CELL_BITS) // 64))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, from links ``a``-``b``.
 
@@ -214,30 +225,31 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     known = buckets.groupBy("set_id").agg(F.sum("met").alias("met"))
     hubs = buckets.drop("met").join(known, "set_id").groupBy("band").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("hub"))
     buckets = buckets.drop("met").join(hubs, "band").checkpoint()
-    bits = nodes.select("set_id", "bits")
+    bits = nodes.select("set_id", "bits", "n_shingles")
+    # Sets of n and m shingles that are similar share at least this part of n + m.
+    share = percent / (100 + percent)
 
-    def alike(x: str, y: str) -> Column:
-        return estimate(F.col(x), F.col(y)) >= percent / 100 - ESTIMATE_MARGIN
+    def alike(x: str, n: str, y: str, m: str) -> Column:
+        differ = least_difference(F.col(x), F.col(y)) <= (1 - 2 * share) * (F.col(n) + F.col(m)) + 1e-6
+        return (estimate(F.col(x), F.col(y)) >= percent / 100 - ESTIMATE_MARGIN) & differ
 
     pairs = buckets.where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    pairs = (pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b").checkpoint())
+    pairs = (pairs.join(bits.toDF("a", "x", "n"), "a").join(bits.toDF("b", "y", "m"), "b").where(alike("x", "n", "y", "m")).select("a", "b").checkpoint())
     links = _confirmed(pairs, nodes, texts, percent).checkpoint()
 
     labels = components(links)
     placed = (buckets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
               .join(labels.toDF("hub", "hub_component"), "hub", "left")
-              .withColumn("hub_component", F.coalesce("hub_component", "hub")).join(nodes.select("set_id", "bits", "n_shingles"), "set_id"))
+              .withColumn("hub_component", F.coalesce("hub_component", "hub")).join(bits, "set_id"))
     apart = placed.where("component != hub_component").select(
         "band", F.col("set_id").alias("a"), F.col("component").alias("ca"), F.col("bits").alias("x"), F.col("n_shingles").alias("n")).checkpoint()
 
-    # Sets of n and m shingles that are similar share at least this part of n + m.
-    share = percent / (100 + percent)
     common = _in_common(apart.select(F.col("a").alias("set_id")), nodes, texts).withColumnRenamed("set_id", "a")
     apart = apart.join(common, "a").where(100 * F.col("common") >= percent * F.col("n"))
     others = placed.where("set_id != hub").select(
         "band", F.col("set_id").alias("b"), F.col("component").alias("cb"), F.col("bits").alias("y"), F.col("n_shingles").alias("m"))
     possible = F.least("common", "m") >= share * (F.col("n") + F.col("m")) - 1e-6
-    pairs = apart.join(others, "band").where((F.col("ca") != F.col("cb")) & possible & alike("x", "y"))
+    pairs = apart.join(others, "band").where((F.col("ca") != F.col("cb")) & possible & alike("x", "n", "y", "m"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     labels = components(links.union(_confirmed(pairs, nodes, texts, percent)))
 
