@@ -290,25 +290,35 @@ def test_fluency(docs):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
-@pytest.mark.parametrize("share", [1, 1000])
-def test_fluency_counts_rare_pairs(docs, monkeypatch, share):
-    monkeypatch.setattr(fluency, "SHARE", share)
+@pytest.mark.parametrize("shard", [1 << 22, 1 << 10])
+def test_fluency_of_pairs(docs, monkeypatch, shard):
+    monkeypatch.setattr(fluency, "SHARD", shard)
     texts = [words(lower(t)) + [None] for _, t, *_ in documents()]
     count, pairs = Counter(x for w in texts for x in w), Counter(p for w in texts for p in zip(w, w[1:]))
-    n, size, explained = sum(count.values()), sum(count.values()) + len(count) + 1, Counter()
-    least = -(-n // share)
-    for p, times in pairs.items():
-        pairs[p] = (least * 2 ** int(np.log2(times / least)) if times * share >= n else times) - 0.75
-        explained[p[0]] += pairs[p]
+    size = sum(count.values()) + len(count) + 1
 
     def chance(before, word):
-        rest = 1 - min(0.99, explained[before] / count[before])
-        return pairs[before, word] / count[before] + rest * (count[word] + 1) / size
+        step = max((s for s in fluency.STEPS.tolist() if s <= pairs[before, word]), default=0)
+        return (step + fluency.MASS * (count[word] + 1) / size) / (count[before] + fluency.MASS)
 
     want = [np.log10((count[w[0]] + 1) / size) + sum(np.log10(chance(*p)) for p in zip(w, w[1:])) for w in texts]
     found = [r.score for r in fluency.score_texts(docs, fluency.train(docs)).collect()]
-    # The filter takes a few rare pairs for frequent ones.
-    assert np.allclose(sorted(found), sorted(want), rtol=1e-4 if share == 1 else 0.03, atol=0.01 if share == 1 else 1)
+    # The filter takes a few counts for the next higher step, never for a lower one.
+    more = np.sort(found) - np.sort(want)
+    assert (more > -1e-6).all() and np.median(more) < 1e-6 and more.sum() < 0.001 * sum(map(len, texts))
+
+
+def test_log_frequency_filter():
+    r = np.random.default_rng(2)
+    keys, counts = r.integers(0, 2**32, 200_000).astype(np.uint64), r.zipf(1.7, 200_000)
+    keys, first = np.unique(keys, return_index=True)
+    counts = np.minimum(counts[first], 10**9)
+    found = fluency.LogFrequencyFilter.of(keys, counts)
+    steps = np.append(0, fluency.STEPS)[found.steps(keys)]
+    exact = fluency.STEPS[np.searchsorted(fluency.STEPS, counts, side="right") - 1]
+    assert (steps >= exact).all() and (steps != exact).mean() < 0.002
+    others = np.setdiff1d(r.integers(0, 2**32, 200_000).astype(np.uint64), keys)
+    assert (found.steps(others) > 0).mean() < 0.001
 
 
 def test_empty_tables(spark):

@@ -1,14 +1,16 @@
-"""Scores texts by a word-pair language model whose counts live in a log-frequency Bloom filter.
-
-The filter holds each frequent pair once per power of two that its count
-reaches. A pair's count is read by probing for one level after another until a
-probe fails. Words and pairs count as frequent by their share of all training
-tokens, so at most ``SHARE`` of each exist whatever the size of the corpus, and
-the model that every task receives has a fixed upper bound.
-
-Counts of all other words and pairs stay in tables. They join the rare words and
-pairs of each text by a shuffle. Each adds a term of its own to the text's score,
-so terms are summed in any order. Words are told apart by 63-bit hashes.
+"""Scores texts by a word-pair language model whose pair counts live in log-frequency Bloom filters.
+
+A filter holds each pair once for every step that its count reaches. A count is
+read by probing for one step after another until a probe fails. It is rounded
+down to a step, and one pair in some 1,500 that never occurred is taken for one
+that did. Words have exact counts.
+
+What the model holds grows with the texts it learned from, so no task holds all
+of it. It is a table of shards, each with the words and pairs whose hashes begin
+alike. Texts are read in blocks: a block asks every shard once for all its
+different words and pairs, however often they occur, and gets a byte for each
+pair. So frequent words and pairs cost no more than rare ones, and all follow
+one rule. Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,77 +20,70 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import new_output_path, prepare
 from .blocks import TextBlock, mix, signed, split_batch
 
-SHARE = 1 << 22
-DISCOUNT = 0.75
-MOST_FOLLOWED = 0.99
+# The weight of single words against the followers seen after a word, in occurrences of that word.
+MASS = 300
+# Bytes of text in a block, and those that a shard learns from.
+BLOCK = 1 << 20
+SHARD = 1 << 22
 END = np.uint64(0x5851F42D4C957F2D)
-RARE = 1 << 63
+# 1, 2, 3, 4, 6, 8, 12, ...: two steps for each doubling.
+STEPS = np.array(sorted({1} | {a << i for a in (2, 3) for i in range(60)}), dtype=np.int64)
 
 
 class LogFrequencyFilter:
-    """Approximate counts of hashed keys in a few bits each; a count is never read too low by more than half."""
-
-    PROBES = 6
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: int):
-        self.least = max(1, least)
-        levels = np.log2(np.maximum(counts, self.least) / self.least).astype(np.int64) + 1
-        self.levels = int(levels.max(initial=0))
-        self.size = 1 << int(max(64, 9 * levels.sum())).bit_length()
-        bits = np.zeros(self.size, dtype=bool)
-        for level in range(self.levels):
-            for place in self._places(keys[levels > level], level):
-                bits[place] = True
-        self.bits = np.packbits(bits, bitorder="little")
-
-    def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        a = mix(keys + np.uint64(level + 1))
+    """Counts of hashed keys, rounded down to ``STEPS``, in about two bytes for each step of a key."""
+
+    BITS, PROBES = 16, 11
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> LogFrequencyFilter:
+        reached = np.searchsorted(STEPS, counts, side="right")
+        found = cls(np.zeros(8 * int(cls.BITS * reached.sum() // 8 + 8), dtype=bool))
+        for step in range(int(reached.max(initial=0))):
+            for place in cls._places(keys[reached > step], step, len(found.bits)):
+                found.bits[place] = True
+        found.bits = np.packbits(found.bits, bitorder="little")
+        return found
+
+    @classmethod
+    def _places(cls, keys: np.ndarray, step: int, size: int) -> Iterator[np.ndarray]:
+        a = mix(keys + np.uint64((step + 1) << 32))
         b = mix(a) | np.uint64(1)
-        for i in range(self.PROBES):
-            yield (a + np.uint64(i) * b) & np.uint64(self.size - 1)
+        for i in range(cls.PROBES):
+            yield (a + np.uint64(i) * b) % np.uint64(size)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The largest power-of-two step that each key's count reaches; 0 for keys that were not entered."""
-        found, left = np.zeros(len(keys)), np.arange(len(keys))
-        for level in range(self.levels):
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """How many steps each key's count reaches; 0 for keys that were not entered."""
+        found, left = np.zeros(len(keys), dtype=np.int8), np.arange(len(keys))
+        for step in range(len(STEPS) if len(self.bits) else 0):
             there = np.ones(len(left), dtype=bool)
-            for place in self._places(keys[left], level):
+            for place in self._places(keys[left], step, 8 * len(self.bits)):
                 there &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[there]
-            found[left] = self.least * 2.0**level
+            if not len(left):
+                break
+            found[left] = step + 1
         return found
 
 
 @dataclass
 class FluencyModel:
-    """Frequent words with their counts, the share of each one's followers that pairs explain, and their pairs.
+    """The path of the table of shards, how many leading bits of a hash name one, and all tokens and different words learned."""
 
-    ``rare_words`` and ``all_pairs`` are the paths of the tables with the other counts.
-    """
-
-    words: np.ndarray
-    counts: np.ndarray
-    followed: np.ndarray
-    pairs: LogFrequencyFilter
+    path: str
+    shard_bits: int
     tokens: int
     vocabulary: int
-    rare_words: str
-    all_pairs: str
-
-    def codes(self, words: np.ndarray) -> np.ndarray:
-        """The index of each frequent word; for others their hash as a negative number."""
-        others = signed(words | np.uint64(RARE))
-        if not len(self.words):
-            return others
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, others)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,82 +93,86 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(block.word_hashes(), bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def _pair_keys(tokens: np.ndarray) -> np.ndarray:
-    """A key for each token and its successor."""
-    return mix(tokens[:-1] * np.uint64(3) + mix(tokens[1:]))
+def _pairs(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each token that follows another one of its text, and the places of these tokens."""
+    follows = np.ones(len(tokens), dtype=bool)
+    follows[bounds[:-1]] = False
+    at = np.flatnonzero(follows)
+    return mix(tokens[at - 1] * np.uint64(3) + mix(tokens[at])), at
+
+
+def _by_shard(bits: int, *groups: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    """One row for each shard, from groups of columns of which the first is sorted and tells the shard."""
+    shards = [(g[0] >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64) for g in groups]
+    present = np.unique(np.concatenate(shards))
+    columns = {"shard": pa.array(present)}
+    for g, owner in zip(groups, shards):
+        ends = pa.array(np.append(np.searchsorted(owner, present), len(owner)), pa.int32())
+        for values in g:
+            columns[f"c{len(columns)}"] = pa.ListArray.from_arrays(ends, pa.array(signed(values) if values.dtype == np.uint64 else values))
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+def _short(pairs: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits of a pair's key after those that name its shard."""
+    return (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
 
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    return table[column].combine_chunks().flatten().to_numpy() if len(table) else np.zeros(0, dtype=np.int64)
 
-def _frequent(n: Column, total: int) -> Column:
-    return n * SHARE >= total
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, counts, len(found)).astype(np.int64)
+
+
+def _learn(rows: pa.Table) -> pa.Table:
+    words, counts = _summed(_flat(rows, "words").view(np.uint64), _flat(rows, "word_counts"))
+    pairs = LogFrequencyFilter.of(*_summed(_flat(rows, "pairs").view(np.uint32).astype(np.uint64), _flat(rows, "pair_counts")))
+    return pa.table({"shard": rows["shard"][:1], "known": pa.array([signed(words)]), "counts": pa.array([counts]), "filter": [pairs.bits.tobytes()]})
 
 
 def train(docs: DataFrame, text: str = "text") -> FluencyModel:
     """Count all words and word pairs of all given texts; missing texts count as empty."""
     spark = prepare(docs.sparkSession)
     docs = docs.select(F.col(text).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (size // SHARD).bit_length()
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in split_batch(batch, "text"):
-                found, n = np.unique(_tokens(part.column("text"))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(n)], names=["word", "n"])
-
-    table = new_output_path(spark, "words")
-    docs.mapInArrow(words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(table)
-    counts = spark.read.parquet(table)
-    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(_frequent(F.col("n"), total)).toArrow()
-    known = frequent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    model = FluencyModel(known[order], frequent["n"].to_numpy()[order], np.zeros(len(order)),
-                         LogFrequencyFilter(known[:0], known[:0], 1), total, vocabulary,
-                         new_output_path(spark, "rare-words"), new_output_path(spark, "pairs"))
-    sent = spark.sparkContext.broadcast(model)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in split_batch(batch, "text"):
+            for part in split_batch(batch, "text", BLOCK):
                 tokens, bounds = _tokens(part.column("text"))
-                inside = np.ones(len(tokens) - 1, dtype=bool)
-                inside[bounds[1:-1] - 1] = False
-                keys, first, n = np.unique(_pair_keys(tokens)[inside], return_index=True, return_counts=True)
-                words = sent.value.codes(tokens[:-1][inside][first])
-                yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(words), pa.array(n)],
-                                                 names=["pair", "first", "n"])
-
-    (docs.mapInArrow(pairs, "pair long, first long, n long").groupBy("pair")
-     .agg(F.min("first").alias("first"), F.sum("n").alias("n")).write.parquet(model.all_pairs))
-    stored = spark.read.parquet(model.all_pairs)
-    found = stored.where(_frequent(F.col("n"), total)).toArrow()
-    keys, n = found["pair"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    model.pairs = LogFrequencyFilter(keys, n, -(-total // SHARE))
-    followers = np.bincount(found["first"].to_numpy(), np.maximum(0, model.pairs.counts(keys) - DISCOUNT), len(order))
-    others = (stored.where(~_frequent(F.col("n"), total)).groupBy(F.col("first").alias("word"))
-              .agg(F.sum(F.col("n") - DISCOUNT).alias("followers")))
-    more = others.where("word >= 0").toArrow()
-    followers = followers + np.bincount(more["word"].to_numpy(), more["followers"].to_numpy(), len(order))
-    model.followed = np.minimum(MOST_FOLLOWED, followers / np.maximum(1, model.counts))
-    rare = counts.where(~_frequent(F.col("n"), total)).select(F.col("word").bitwiseOR(F.lit(-RARE)).alias("word"), "n")
-    rest = 1 - F.least(F.lit(MOST_FOLLOWED), F.coalesce("followers", F.lit(0.0)) / F.col("n"))
-    (rare.join(others.where("word < 0"), "word", "left").select("word", "n", rest.alias("rest"))
-     .write.parquet(model.rare_words))
-    return model
-
-
-PAIR = T.StructType().add("pair", T.LongType()).add("weight", T.FloatType())
-RARE_PAIR = T.StructType(list(PAIR)).add("first", T.LongType()).add("second", T.LongType())
-
-
-def _weighed(pairs: DataFrame, words: DataFrame, size: int) -> DataFrame:
-    """Complete the weights of pairs by their rare words; pairs with a word never seen in training go."""
-    first, second = F.col("first") < 0, F.col("second") < 0
-    # Each join looks up a rare word, the same one twice if the other is frequent: so no frequent word gathers rows.
-    left = words.select(F.col("word").alias("a"), (F.col("n") * F.col("rest")).alias("left"))
-    single = words.select(F.col("word").alias("b"), ((F.col("n") + 1) / F.lit(float(size))).alias("single"))
-    found = (pairs.withColumn("a", F.when(first, F.col("first")).otherwise(F.col("second")))
-             .withColumn("b", F.when(second, F.col("second")).otherwise(F.col("first"))).join(left, "a").join(single, "b"))
-    weight = F.col("weight") * F.when(first, F.col("left")).otherwise(1.0) * F.when(second, F.col("single")).otherwise(1.0)
-    return found.select("id", "pair", weight.cast("float").alias("weight"))
+                words, n = np.unique(tokens, return_counts=True)
+                pairs, m = np.unique(_pairs(tokens, bounds)[0], return_counts=True)
+                found = _by_shard(bits, (words, n.astype(np.int32)), (pairs, _short(pairs, bits), m.astype(np.int32)))
+                yield found.drop_columns("c3").rename_columns(["shard", "words", "word_counts", "pairs", "pair_counts"])
+
+    counted = docs.mapInArrow(count, "shard long, words array<long>, word_counts array<int>, pairs array<int>, pair_counts array<int>")
+    path = new_output_path(spark, "fluency")
+    counted.groupBy("shard").applyInArrow(_learn, "shard long, known array<long>, counts array<long>, filter binary").write.parquet(path)
+    sums = spark.read.parquet(path).select(F.size("known").alias("n"), F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("all"))
+    tokens, vocabulary = sums.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return FluencyModel(path, bits, tokens, vocabulary)
+
+
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """The count of every word and the step of every pair that blocks ask one shard for."""
+    words, pairs = _flat(asked, "words").view(np.uint64), _flat(asked, "pairs").view(np.uint32).astype(np.uint64)
+    counts, steps = np.zeros(len(words), dtype=np.int64), np.zeros(len(pairs), dtype=np.int8)
+    if len(model):
+        known, n = _flat(model, "known").view(np.uint64), _flat(model, "counts")
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            counts = np.where(known[at] == words, n[at], 0)
+        steps = LogFrequencyFilter(np.frombuffer(model["filter"][0].as_py(), dtype=np.uint8)).steps(pairs)
+
+    def lists(column: str, values: np.ndarray) -> pa.Array:
+        sizes = [0] if not len(asked) else np.append(0, np.cumsum(asked[column].combine_chunks().value_lengths().to_numpy()))
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(values))
+
+    return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": lists("words", counts), "steps": lists("pairs", steps)})
 
 
 def score_texts(docs: DataFrame, model: FluencyModel, text: str = "text") -> DataFrame:
@@ -181,71 +180,68 @@ def score_texts(docs: DataFrame, model: FluencyModel, text: str = "text") -> Dat
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``base_score`` (single words with one added to each count) and
-    ``score`` (pair counts less a discount; what they leave of a word's
-    followers is shared out by single words). A missing text has only its end. Rows keep their number, other
-    columns stay, those named like added ones are replaced.
+    ``score``: each word's probability after the one before it, from the count
+    of the pair and, with the weight of ``MASS`` occurrences, that of the single
+    word. A missing text has only its end. Rows keep their number, other columns
+    stay, those named like added ones are replaced.
     """
     spark = prepare(docs.sparkSession)
-    sent, size = spark.sparkContext.broadcast(model), model.tokens + model.vocabulary + 1
+    size, bits = model.tokens + model.vocabulary + 1, model.shard_bits
     added = ("n_tokens", "n_known", "base_score", "score")
     kept = [c for c in docs.columns if c != text and c not in added]
-    schema = (T.StructType([T.StructField("row", T.StructType([docs.schema[c] for c in kept]))]
-                           + [T.StructField(c, T.LongType() if c.startswith("n_") else T.DoubleType()) for c in added]
-                           + [T.StructField("rare", T.ArrayType(T.LongType())),
-                              T.StructField("pairs", T.ArrayType(PAIR)), T.StructField("rare_pairs", T.ArrayType(RARE_PAIR))]))
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.col(text).alias("text"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = sent.value
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in split_batch(batch, "text"):
+            for part in split_batch(batch, "text", BLOCK):
                 tokens, bounds = _tokens(part.column("text"))
-                codes = m.codes(tokens)
-                known, counts = codes >= 0, np.append(m.counts, 0)
-                at = np.where(known, codes, -1)
-                single = (counts[at] + 1) / size
-                follows = np.ones(len(tokens), dtype=bool)
-                follows[bounds[:-1]] = False
-                before = np.where(follows, np.append(-1, at[:-1]), -1)
-                keys = np.append(END, _pair_keys(tokens))
-                pair = np.zeros(len(tokens))
-                frequent = (before >= 0) & known
-                both = np.flatnonzero(frequent)
-                seen = m.pairs.counts(keys[both])
-                pair[both] = np.minimum(1, np.maximum(0, seen - DISCOUNT) / m.counts[before[both]])
-                rest = 1 - np.append(m.followed, 0)[before]
-                mixed = np.log10(np.where(known, pair + rest * single, rest))
-                weight = np.where(before >= 0, counts[before] * rest, 1) * np.where(known, single, 1)
-                stored = np.zeros(len(tokens), dtype=bool)
-                stored[both[seen == 0]] = True
-
-                def total(values: np.ndarray) -> np.ndarray:
-                    return np.add.reduceat(values, bounds[:-1])
-
-                def lists(chosen: np.ndarray, *columns: np.ndarray, item: T.StructType | None = None) -> pa.Array:
-                    ends = pa.array(np.concatenate([[0], np.cumsum(chosen)])[bounds], pa.int32())
-                    values = [pa.array(c[chosen]) for c in columns]
-                    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(values, item.names) if item else values[0])
-
-                links = signed(keys), weight.astype(np.float32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(np.diff(bounds)), pa.array(total(known.astype(np.int64))),
-                     pa.array(total(np.where(known, np.log10(single), 0))), pa.array(total(mixed)), lists(~known, codes),
-                     lists(stored, *links, item=PAIR),
-                     lists(follows & ~frequent, *links, np.append(0, codes[:-1]), codes, item=RARE_PAIR)], names=schema.names)
-
-    path = new_output_path(spark, "scores")
-    docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text")).mapInArrow(score, schema).withColumn(
-        "id", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    words = spark.read.parquet(model.rare_words)
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size)))
-    word_terms = rows.select("id", F.explode("rare").alias("word")).join(words, "word", "left").select(
-        "id", F.col("n").isNotNull().cast("long").alias("known"), chance.alias("base"),
-        (chance + F.log10(F.coalesce("rest", F.lit(1.0)))).alias("full"))
-    pairs = rows.select("id", F.inline("pairs")).unionByName(_weighed(rows.select("id", F.inline("rare_pairs")), words, size))
-    counts = spark.read.parquet(model.all_pairs).where(~_frequent(F.col("n"), model.tokens)).select("pair", "n")
-    pair_terms = pairs.join(counts, "pair").select("id", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
-                                                   F.log10(1 + (F.col("n") - DISCOUNT) / F.col("weight")).alias("full"))
-    terms = word_terms.unionByName(pair_terms).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("known", "base", "full")])
-    return rows.join(terms, "id", "left").select("row.*", "n_tokens", *[
-        (F.col(c) + F.coalesce(term, F.lit(0))).alias(c) for c, term in (("n_known", "known"), ("base_score", "base"), ("score", "full"))])
+                words, at = np.unique(tokens, return_inverse=True)
+                columns = part.column("row"), pa.array(bounds), pa.array(signed(words)), pa.array(at.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
+                                                 names=["rows", "bounds", "words", "places"])
+
+    schema = T.StructType([T.StructField("rows", T.ArrayType(rows.schema["row"].dataType))]
+                          + [T.StructField(c, T.ArrayType(t)) for c, t in (("bounds", T.LongType()), ("words", T.LongType()), ("places", T.IntegerType()))])
+    path = new_output_path(spark, "text-blocks")
+    rows.mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
+    blocks = spark.read.parquet(path)
+
+    def block_tokens(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        bounds, words, places = (batch.column(c)[i].values.to_numpy() for c in ("bounds", "words", "places"))
+        return words.view(np.uint64), places, bounds, words.view(np.uint64)[places]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                words, _, bounds, tokens = block_tokens(batch, i)
+                pairs = np.unique(_pairs(tokens, bounds)[0])
+                found = _by_shard(bits, (words,), (pairs, _short(pairs, bits))).drop_columns("c2").rename_columns(["shard", "words", "pairs"])
+                yield found.append_column("block", pa.array(np.full(len(found), batch.column("block")[i].as_py())))
+
+    # Many more texts than the model learned from are spread over copies of its shards.
+    copies = 1 + (blocks.count() * BLOCK >> bits) // (4 * SHARD)
+    asked = blocks.select("block", "bounds", "words", "places").mapInArrow(ask, "shard long, words array<long>, pairs array<int>, block long")
+    asked = asked.withColumn("copy", F.pmod("block", F.lit(copies)))
+    shards = spark.read.parquet(model.path).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    answers = asked.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy")).applyInArrow(
+        _answer, "block long, shard long, counts array<long>, steps array<tinyint>")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "counts", "steps")).alias("answers"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.append(0, STEPS)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                _, places, bounds, tokens = block_tokens(batch, i)
+                found = batch.column("answers")[i].values
+                found = found.take(pa.array(np.argsort(found.field("shard").to_numpy())))
+                n = found.field("counts").flatten().to_numpy()[places]
+                keys, at = _pairs(tokens, bounds)
+                together = sizes[found.field("steps").flatten().to_numpy()][np.unique(keys, return_inverse=True)[1]]
+                single = (n + 1) / size
+                chance = single.copy()
+                chance[at] = (np.minimum(together, n[at - 1]) + MASS * single[at]) / (n[at - 1] + MASS)
+                totals = [np.add.reduceat(x, bounds[:-1]) for x in ((n > 0).astype(np.int64), np.log10(single), np.log10(chance))]
+                yield pa.RecordBatch.from_arrays([batch.column("rows")[i].values, pa.array(np.diff(bounds)), *map(pa.array, totals)], names=["row", *added])
+
+    schema = T.StructType([rows.schema["row"]] + [T.StructField(c, T.LongType() if c.startswith("n_") else T.DoubleType()) for c in added])
+    return blocks.join(answers, "block").mapInArrow(score, schema).select(*[F.col("row")[c].alias(c) for c in kept], *added)
