@@ -30,8 +30,8 @@ from .blocks import TextBlock, mix, signed, split_batch
 # The weight of single words against the followers seen after a word, in occurrences of that word.
 MASS = 300
 # Bytes of text in a block, and those that a shard learns from.
-BLOCK = 1 << 20
-SHARD = 1 << 22
+BLOCK = 1 << 21
+SHARD = 1 << 23
 END = np.uint64(0x5851F42D4C957F2D)
 # 1, 2, 3, 4, 6, 8, 12, ...: two steps for each doubling.
 STEPS = np.array(sorted({1} | {a << i for a in (2, 3) for i in range(60)}), dtype=np.int64)
@@ -93,6 +93,28 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(block.word_hashes(), bounds[1:], END), bounds + np.arange(len(bounds))
 
 
+# The columns that travel between blocks and shards: their integers, and whether they are sorted.
+TRAVELLING = {"words": (np.uint64, True), "pairs": (np.uint32, True), "places": (np.uint32, False), "counts": (np.int64, False),
+              "word_counts": (np.int32, False), "pair_counts": (np.int32, False), "steps": (np.int8, False)}
+
+
+def _packed(name: str, values: np.ndarray) -> bytes:
+    """Integers as compressed bytes: steps between sorted ones, and bytes of equal weight side by side."""
+    kind, ordered = TRAVELLING[name]
+    values = values.astype(kind)
+    if ordered:
+        values = np.diff(values, prepend=kind(0))
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(name: str, data: bytes) -> np.ndarray:
+    kind, ordered = TRAVELLING[name]
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), dtype=np.uint8)
+    values = np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ordered else values
+
+
 def _pairs(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A key for each token that follows another one of its text, and the places of these tokens."""
     follows = np.ones(len(tokens), dtype=bool)
@@ -101,25 +123,26 @@ def _pairs(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return mix(tokens[at - 1] * np.uint64(3) + mix(tokens[at])), at
 
 
-def _by_shard(bits: int, *groups: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    """One row for each shard, from groups of columns of which the first is sorted and tells the shard."""
-    shards = [(g[0] >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64) for g in groups]
+def _by_shard(bits: int, *groups: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
+    """One row for each shard, from sorted hashes that tell the shard and the columns that belong to them."""
+    shards = [(hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64) for hashes, _ in groups]
     present = np.unique(np.concatenate(shards))
     columns = {"shard": pa.array(present)}
-    for g, owner in zip(groups, shards):
-        ends = pa.array(np.append(np.searchsorted(owner, present), len(owner)), pa.int32())
-        for values in g:
-            columns[f"c{len(columns)}"] = pa.ListArray.from_arrays(ends, pa.array(signed(values) if values.dtype == np.uint64 else values))
+    for (_, values), owner in zip(groups, shards):
+        ends = np.append(np.searchsorted(owner, present), len(owner))
+        columns |= {name: pa.array([_packed(name, v[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()) for name, v in values.items()}
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def _short(pairs: np.ndarray, bits: int) -> np.ndarray:
     """The 32 bits of a pair's key after those that name its shard."""
-    return (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
 
 
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    return table[column].combine_chunks().flatten().to_numpy() if len(table) else np.zeros(0, dtype=np.int64)
+def _all(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows of a packed column one after another, and where each row begins."""
+    rows = [_unpacked(name, data.as_py()) for data in table[name]]
+    return np.concatenate([np.zeros(0, dtype=TRAVELLING[name][0]), *rows]), np.append(0, np.cumsum([len(r) for r in rows], dtype=np.int64))
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,9 +151,11 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _learn(rows: pa.Table) -> pa.Table:
-    words, counts = _summed(_flat(rows, "words").view(np.uint64), _flat(rows, "word_counts"))
-    pairs = LogFrequencyFilter.of(*_summed(_flat(rows, "pairs").view(np.uint32).astype(np.uint64), _flat(rows, "pair_counts")))
-    return pa.table({"shard": rows["shard"][:1], "known": pa.array([signed(words)]), "counts": pa.array([counts]), "filter": [pairs.bits.tobytes()]})
+    words, word_counts, pairs, pair_counts = (_all(rows, c)[0] for c in ("words", "word_counts", "pairs", "pair_counts"))
+    words, counts = _summed(words, word_counts)
+    pairs = LogFrequencyFilter.of(*_summed(pairs.astype(np.uint64), pair_counts))
+    return pa.table({"shard": rows["shard"][:1], "tokens": [int(counts.sum())], "vocabulary": [len(words)], "known": [_packed("words", words)],
+                     "counts": [_packed("counts", counts)], "filter": [pairs.bits.tobytes()]})
 
 
 def train(docs: DataFrame, text: str = "text") -> FluencyModel:
@@ -146,33 +171,29 @@ def train(docs: DataFrame, text: str = "text") -> FluencyModel:
                 tokens, bounds = _tokens(part.column("text"))
                 words, n = np.unique(tokens, return_counts=True)
                 pairs, m = np.unique(_pairs(tokens, bounds)[0], return_counts=True)
-                found = _by_shard(bits, (words, n.astype(np.int32)), (pairs, _short(pairs, bits), m.astype(np.int32)))
-                yield found.drop_columns("c3").rename_columns(["shard", "words", "word_counts", "pairs", "pair_counts"])
+                yield _by_shard(bits, (words, {"words": words, "word_counts": n}), (pairs, {"pairs": _short(pairs, bits), "pair_counts": m}))
 
-    counted = docs.mapInArrow(count, "shard long, words array<long>, word_counts array<int>, pairs array<int>, pair_counts array<int>")
+    counted = docs.mapInArrow(count, "shard long, words binary, word_counts binary, pairs binary, pair_counts binary")
     path = new_output_path(spark, "fluency")
-    counted.groupBy("shard").applyInArrow(_learn, "shard long, known array<long>, counts array<long>, filter binary").write.parquet(path)
-    sums = spark.read.parquet(path).select(F.size("known").alias("n"), F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("all"))
-    tokens, vocabulary = sums.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    schema = "shard long, tokens long, vocabulary long, known binary, counts binary, filter binary"
+    counted.groupBy("shard").applyInArrow(_learn, schema).write.parquet(path)
+    tokens, vocabulary = spark.read.parquet(path).agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "vocabulary")]).first()
     return FluencyModel(path, bits, tokens, vocabulary)
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """The count of every word and the step of every pair that blocks ask one shard for."""
-    words, pairs = _flat(asked, "words").view(np.uint64), _flat(asked, "pairs").view(np.uint32).astype(np.uint64)
+    (words, word_ends), (pairs, pair_ends) = _all(asked, "words"), _all(asked, "pairs")
     counts, steps = np.zeros(len(words), dtype=np.int64), np.zeros(len(pairs), dtype=np.int8)
     if len(model):
-        known, n = _flat(model, "known").view(np.uint64), _flat(model, "counts")
+        known, n = _unpacked("words", model["known"][0].as_py()), _unpacked("counts", model["counts"][0].as_py())
         if len(known):
             at = np.minimum(np.searchsorted(known, words), len(known) - 1)
             counts = np.where(known[at] == words, n[at], 0)
-        steps = LogFrequencyFilter(np.frombuffer(model["filter"][0].as_py(), dtype=np.uint8)).steps(pairs)
-
-    def lists(column: str, values: np.ndarray) -> pa.Array:
-        sizes = [0] if not len(asked) else np.append(0, np.cumsum(asked[column].combine_chunks().value_lengths().to_numpy()))
-        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(values))
-
-    return pa.table({"block": asked["block"], "shard": asked["shard"], "counts": lists("words", counts), "steps": lists("pairs", steps)})
+        steps = LogFrequencyFilter(np.frombuffer(model["filter"][0].as_py(), dtype=np.uint8)).steps(pairs.astype(np.uint64))
+    answers = {name: pa.array([_packed(name, values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+               for name, values, ends in (("counts", counts, word_ends), ("steps", steps, pair_ends))}
+    return pa.table({"block": asked["block"], "shard": asked["shard"], **answers})
 
 
 def score_texts(docs: DataFrame, model: FluencyModel, text: str = "text") -> DataFrame:
@@ -196,35 +217,35 @@ def score_texts(docs: DataFrame, model: FluencyModel, text: str = "text") -> Dat
             for part in split_batch(batch, "text", BLOCK):
                 tokens, bounds = _tokens(part.column("text"))
                 words, at = np.unique(tokens, return_inverse=True)
-                columns = part.column("row"), pa.array(bounds), pa.array(signed(words)), pa.array(at.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (part.column("row"), pa.array(bounds))]
+                yield pa.RecordBatch.from_arrays([*lists, *[pa.array([_packed(*c)]) for c in (("words", words), ("places", at))]],
                                                  names=["rows", "bounds", "words", "places"])
 
-    schema = T.StructType([T.StructField("rows", T.ArrayType(rows.schema["row"].dataType))]
-                          + [T.StructField(c, T.ArrayType(t)) for c, t in (("bounds", T.LongType()), ("words", T.LongType()), ("places", T.IntegerType()))])
+    schema = T.StructType([T.StructField("rows", T.ArrayType(rows.schema["row"].dataType)), T.StructField("bounds", T.ArrayType(T.LongType())),
+                           T.StructField("words", T.BinaryType()), T.StructField("places", T.BinaryType())])
     path = new_output_path(spark, "text-blocks")
     rows.mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
     blocks = spark.read.parquet(path)
 
     def block_tokens(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        bounds, words, places = (batch.column(c)[i].values.to_numpy() for c in ("bounds", "words", "places"))
-        return words.view(np.uint64), places, bounds, words.view(np.uint64)[places]
+        words, places = (_unpacked(c, batch.column(c)[i].as_py()) for c in ("words", "places"))
+        return words, places, batch.column("bounds")[i].values.to_numpy(), words[places]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 words, _, bounds, tokens = block_tokens(batch, i)
                 pairs = np.unique(_pairs(tokens, bounds)[0])
-                found = _by_shard(bits, (words,), (pairs, _short(pairs, bits))).drop_columns("c2").rename_columns(["shard", "words", "pairs"])
+                found = _by_shard(bits, (words, {"words": words}), (pairs, {"pairs": _short(pairs, bits)}))
                 yield found.append_column("block", pa.array(np.full(len(found), batch.column("block")[i].as_py())))
 
     # Many more texts than the model learned from are spread over copies of its shards.
-    copies = 1 + (blocks.count() * BLOCK >> bits) // (4 * SHARD)
-    asked = blocks.select("block", "bounds", "words", "places").mapInArrow(ask, "shard long, words array<long>, pairs array<int>, block long")
+    copies = 1 + (blocks.count() * BLOCK >> bits) // (2 * SHARD)
+    asked = blocks.select("block", "bounds", "words", "places").mapInArrow(ask, "shard long, words binary, pairs binary, block long")
     asked = asked.withColumn("copy", F.pmod("block", F.lit(copies)))
     shards = spark.read.parquet(model.path).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
     answers = asked.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy")).applyInArrow(
-        _answer, "block long, shard long, counts array<long>, steps array<tinyint>")
+        _answer, "block long, shard long, counts binary, steps binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "counts", "steps")).alias("answers"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,11 +253,10 @@ def score_texts(docs: DataFrame, model: FluencyModel, text: str = "text") -> Dat
         for batch in batches:
             for i in range(batch.num_rows):
                 _, places, bounds, tokens = block_tokens(batch, i)
-                found = batch.column("answers")[i].values
-                found = found.take(pa.array(np.argsort(found.field("shard").to_numpy())))
-                n = found.field("counts").flatten().to_numpy()[places]
+                found = pa.Table.from_struct_array(batch.column("answers")[i].values).sort_by("shard")
+                n = _all(found, "counts")[0][places]
                 keys, at = _pairs(tokens, bounds)
-                together = sizes[found.field("steps").flatten().to_numpy()][np.unique(keys, return_inverse=True)[1]]
+                together = sizes[_all(found, "steps")[0]][np.unique(keys, return_inverse=True)[1]]
                 single = (n + 1) / size
                 chance = single.copy()
                 chance[at] = (np.minimum(together, n[at - 1]) + MASS * single[at]) / (n[at - 1] + MASS)
