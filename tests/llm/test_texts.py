@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,15 @@ def test_passages_repeated_in_part(spark):
     assert {r.doc_id: r.n_removed for r in found.collect()} == want
 
 
+def test_runs_of_different_lines_are_marked():
+    run, other = np.array([5 << 53 | 9 << 37, 5 << 53 | 8 << 37], dtype=np.uint64)
+    blocks = [[(np.array([run, other]), np.array([1, 1], dtype=np.uint32))], [(np.array([other, run]), np.array([1, 2], dtype=np.uint32))]]
+    chunk = pa.concat_tables([pa.Table.from_batches([lines._packed(b)]) for b in blocks])
+    found = lines._shared_runs(chunk).to_pylist()
+    assert chunk["chunk"].to_pylist() == [5, 5] and len(found) == 1 and found[0]["chunk"] == 5
+    assert np.flatnonzero(np.unpackbits(np.frombuffer(found[0]["bits"], np.uint8), bitorder="little")).tolist() == [9]
+
+
 def test_repeated_lines(docs):
     want, seen, done = [], [], {}
     for doc_id, text, *_ in sorted(documents(), key=lambda r: (r[0] is not None, r[0] or 0)):
