@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.operators.footfall import rolling_average_dwell
 from tillsight.plans import footfall, tags
 
 from .compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -79,3 +82,13 @@ def test_hold_with_daily_summary_equals_full_history(spark):
                           "left_semi")
     bounded = attach_latest(events, own_days, mode="hold", prior=prior_values(events, daily_last(ticks)))
     assert_same_rows(rows_of_spark(bounded, full.columns), rows_of_spark(full, full.columns), context="hold")
+
+
+def test_rolling_dwell_with_many_frames_a_second(spark):
+    # Made-up frames: ten a second for three seconds, the same person in each.
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(milliseconds=100 * i) for i in range(30)]
+    frames = spark.createDataFrame([("S", "C", t) for t in times], "store_id string, camera_id string, ts timestamp")
+    seen = spark.createDataFrame([("C", 1, t) for t in times], "camera_id string, track_id long, ts timestamp")
+    found = rolling_average_dwell(frames, seen).orderBy("tick").select("avg_dwell_sec", "n_tracks").collect()
+    assert [tuple(r) for r in found] == [(0.0, 1), (1.0, 1), (2.0, 1)]
