@@ -21,6 +21,14 @@ def test_boosting_fits_a_step():
     assert f.importance.argmax() == 0 and abs(f.importance.sum() - 1) < 1e-9
 
 
+def test_all_footfall_scenarios_come_from_one_fit(spark):
+    rng = np.random.default_rng(2)
+    rows = [("A", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(q), float(p), 1.0) for i, (q, p) in enumerate(rng.integers(1, 9, size=(30, 2)))]
+    sparse = spark.createDataFrame(rows, "stock_code string, date date, quantity double, avg_people_count double, avg_time_spent double")
+    found = {mode: sorted(map(str, demand.people_scenarios(sparse, mode).collect())) for mode in ("sweep", "scenarios", "both")}
+    assert found["both"] == sorted(found["sweep"] + found["scenarios"]) and len(found["both"]) == 13
+
+
 def _series(spark, values, start=dt.date(2024, 1, 1), code="A", step=1):
     rows = [(code, start + dt.timedelta(days=step * i), float(v)) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "stock_code string, date date, quantity double")
