@@ -21,6 +21,22 @@ def test_boosting_fits_a_step():
     assert f.importance.argmax() == 0 and abs(f.importance.sum() - 1) < 1e-9
 
 
+def test_models_grown_side_by_side_equal_those_grown_alone():
+    rng = np.random.default_rng(5)
+    data = [(rng.integers(0, 6, size=(n, 9)).astype(float), rng.normal(size=n)) for n in (1, 40, 41, 90)]
+    for preset in boosting.PRESETS.values():
+        for (X, y), together in zip(data, boosting.fit_many(data, **preset)):
+            alone = boosting.fit(X, y, **preset)
+            assert np.array_equal(alone.feature, together.feature) and np.array_equal(alone.threshold, together.threshold)
+            assert np.array_equal(boosting.predict(alone, X), boosting.predict(together, X))
+    X, y = data[3]
+    stump = boosting.fit(X, y, n_trees=1, max_depth=1, learning_rate=1.0)
+    cuts = [(f, (a + b) / 2) for f in range(9) for a, b in zip(np.unique(X[:, f]), np.unique(X[:, f])[1:])]
+    error = y - y.mean()
+    gain = {(f, c): sum(error[side].sum() ** 2 / (side.sum() + 1) for side in (X[:, f] < c, X[:, f] >= c)) for f, c in cuts}
+    assert (stump.feature[0], stump.threshold[0]) == max(gain, key=gain.get)
+
+
 def test_all_footfall_scenarios_come_from_one_fit(spark):
     rng = np.random.default_rng(2)
     rows = [("A", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(q), float(p), 1.0) for i, (q, p) in enumerate(rng.integers(1, 9, size=(30, 2)))]
