@@ -12,6 +12,7 @@ from tillsight.operators import tags as tag_ops
 from tillsight.plans import footfall, streams
 from tillsight.plans import tags as tag_jobs
 from tillsight.sources.tables import frames, scan_lines, tag_map
+from tillsight.streaming.io import Changelog, read_stream
 
 from .compare import assert_same_rows, rows_of_spark
 from .conftest import data_dir
@@ -114,3 +115,12 @@ def test_stream_lockout_equals_batch_with_late_files(spark):
     got = streams.stream_debounce_scans(spark, d, 1, root=root, landed=folder)
     want = tag_jobs.debounce_scans(spark, d)
     assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns), context="lockout")
+
+
+def test_a_table_in_a_folder_of_files_is_streamed_whole(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    spark.range(40).repartition(3).write.parquet(os.path.join(base, "scans.parquet"))
+    spark.range(7).coalesce(1).write.parquet(os.path.join(base, "other.parquet"))
+    log = Changelog(spark, os.path.join(base, "log"))
+    log.run(read_stream(spark, base, "scans"), "append")
+    assert sorted(r.id for r in log.all_rows().collect()) == list(range(40))
