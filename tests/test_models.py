@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,3 +173,12 @@ def test_refitted_models_see_no_later_days(spark):
     found = demand.known_at_fit(rows, refits)
     assert found.columns == rows.columns
     assert sorted((r.stock_code, r.date.day) for r in found.collect()) == [("a", d) for d in range(1, 5)]
+
+
+def test_groups_are_whole_however_their_rows_arrive():
+    rows = pd.DataFrame({"code": ["a"] * 5 + ["b"] + [None] * 3 + ["c"] * 4, "v": range(13)})
+    for size in (1, 4, 13):
+        batches = [rows[i:i + size] for i in range(0, 13, size)]
+        lists = list(demand._complete_groups(iter([rows[:0], *batches]), ["code"], 2))
+        assert [g["v"].tolist() for groups in lists for g in groups] == [[0, 1, 2, 3, 4], [5], [6, 7, 8], [9, 10, 11, 12]]
+        assert all(len(groups) <= 2 for groups in lists)
