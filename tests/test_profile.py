@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.plans import profile
+from tillsight.sources.tables import read_table
 
 from .compare import assert_same_rows, rows_of_duck, rows_of_spark
 from .conftest import data_dir, duck
@@ -48,3 +50,11 @@ def test_approx_quartiles_within_rank_bound(spark):
                 hi = sum(1 for v in vs if v <= got)
                 target = q * n
                 assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_large_shuffles_are_split_by_size(spark, tmp_path):
+    spark.range(1_500_000).selectExpr("id", "sha2(string(id), 256) AS text").write.parquet(str(tmp_path / "frames.parquet"))
+    table = read_table(spark, str(tmp_path), "frames")
+    rows = table.groupBy("id").agg(F.max("text").alias("text")).groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.max("text")).collect()
+    assert len(rows) > 4 and max(r["rows"] for r in rows) < 300_000
