@@ -38,6 +38,15 @@ def test_models_grown_side_by_side_equal_those_grown_alone():
     assert (stump.feature[0], stump.threshold[0]) == max(gain, key=gain.get)
 
 
+def test_models_of_one_size_share_their_samples(monkeypatch):
+    made, new = [], np.random.default_rng
+    data = [(new(n).normal(size=(77, 9)), new(n).normal(size=77)) for n in range(3)]
+    monkeypatch.setattr(np.random, "default_rng", lambda seed: made.append(seed) or new(seed))
+    boosting.fit_many(data, n_trees=7, subsample=0.8, colsample=0.8)
+    boosting.fit_many(data, n_trees=7, subsample=0.8, colsample=0.8)
+    assert len(made) == 1
+
+
 def test_all_footfall_scenarios_come_from_one_fit(spark):
     rng = np.random.default_rng(2)
     rows = [("A", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(q), float(p), 1.0) for i, (q, p) in enumerate(rng.integers(1, 9, size=(30, 2)))]
