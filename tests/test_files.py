@@ -5,7 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tillsight.sources import files, sales_feed, sinks
+from tillsight.sources.tables import read_table
 
 
 def test_tag_map_round_trip_and_missing(spark):
@@ -50,3 +55,14 @@ def test_reports_are_read_back_as_written(spark, tmp_path):
     parts = sorted((tmp_path / "report").glob("part-*.csv"))
     lines = [x for part in parts for x in part.read_text().splitlines()]
     assert lines[0] == "a,b,c,d" and [x.split(",")[0] for x in lines if x != "a,b,c,d"] == sorted(r.a for r in df.collect())
+
+
+def test_large_files_are_read_in_pieces(spark, tmp_path):
+    path = tmp_path / "frames.parquet"
+    noise = pa.table({"frame_id": np.random.default_rng(1).integers(0, 1 << 62, size=5_000_000)})  # made up, 40 MB
+    pq.write_table(noise, path, row_group_size=500_000)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "frames").rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
