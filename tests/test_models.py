@@ -89,6 +89,22 @@ def test_seasonal_model_continues_a_weekly_pattern():
     assert np.allclose(forecast, np.tile([5, 1, 2, 8, 3, 0, 4], 2), atol=1e-6)
 
 
+def test_seasonal_search_estimates_few_orders(monkeypatch):
+    estimate, calls = np.linalg.lstsq, []
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *a, **k: calls.append(1) or estimate(*a, **k))
+    grid = arima.order_grid(3, 3, 2, 2)
+    for seed in range(5):
+        y = np.random.default_rng(seed).poisson(5, 91) + np.tile([0.0, 1, 2, 3, 4, 9, 0], 13)
+        calls.clear()
+        order, aic, *_ = arima.fit_seasonal(y, 7, 1, 1, grid, 14)
+        assert len(calls) < len(grid) / 2
+        # Alone in the grid, and looking back as far, no other order is better.
+        for other in grid:
+            if other[2] == 2 or other[3] == 2:
+                rival = arima.fit_seasonal(y, 7, 1, 1, [other], 14)
+                assert rival is None or rival[1] >= aic - 1e-9
+
+
 def test_stock_plan_gate_and_fallback(spark):
     # Made-up sales lines: product A sells on 5 days only (fallback), B sells daily with a weekly cycle.
     rows = []

@@ -160,6 +160,39 @@ def _settles(lags: list[int], weights: np.ndarray) -> bool:
     return bool(np.all(np.abs(np.roots(polynomial)) < 0.999))
 
 
+def _aic(sigma2, points: int, weights):
+    return points * np.log(np.maximum(sigma2, 1e-12)) + 2 * (weights + 1)
+
+
+def _least_aic(w: np.ndarray, e: np.ndarray, t: np.ndarray, s: int, orders: list[tuple[int, int, int, int]]) -> np.ndarray:
+    """A close lower bound of each order's AIC, so that only the few orders that may be best are estimated one by one.
+
+    All lags are reduced to one small triangle, in which an order is a choice of columns. Orders that differ in ``p``
+    alone share a factorisation, as the regular lags of the series come last in it.
+    """
+    p_max, q_max, P_max, Q_max = np.max(orders, axis=0)
+    regular = [w[t - k] for k in range(1, p_max + 1)]
+    groups = [[w[t - s * k] for k in range(1, P_max + 1)], [e[t - k] for k in range(1, q_max + 1)], [e[t - s * k] for k in range(1, Q_max + 1)]]
+    triangle = np.linalg.qr(np.column_stack([*regular, *itertools.chain(*groups), w[t]]), mode="r")
+    first = np.cumsum([p_max, P_max, q_max])
+    # A column of zeros, which changes nothing, stands for each lag that an order lacks.
+    triangle = np.column_stack([triangle, np.zeros(len(triangle))])
+    target, none = triangle.shape[1] - 2, triangle.shape[1] - 1
+    others = sorted({o[1:] for o in orders})
+    chosen = np.full((len(others), target + 1), none)
+    chosen[:, -1] = target
+    for row, (q, P, Q) in zip(chosen, others):
+        used = [a + k for a, size in zip(first, (P, q, Q)) for k in range(size)] + list(range(p_max))
+        row[:len(used)] = used
+    reduced = np.linalg.qr(triangle.T[chosen].transpose(0, 2, 1), mode="r")[:, :, -1]
+    left = np.zeros((len(others), target + 2))  # what the first columns leave unexplained
+    left[:, :reduced.shape[1]] = np.cumsum(reduced[:, ::-1] ** 2, axis=1)[:, ::-1]
+    sizes = np.sum(orders, axis=1)
+    rest = np.sqrt(left[[others.index(o[1:]) for o in orders], sizes])
+    rest = np.maximum(0.0, rest - 1e-9 * np.linalg.norm(w[t]))  # more than rounding can make of it
+    return _aic(rest * rest / len(t), len(t), sizes)
+
+
 def fit_seasonal(y: np.ndarray, s: int, d: int, D: int, grid: list[tuple[int, int, int, int]], horizon: int):
     """Pick (p, q, P, Q) by AIC; return (order, aic, forecast, coefficients) or None.
 
@@ -188,30 +221,24 @@ def fit_seasonal(y: np.ndarray, s: int, d: int, D: int, grid: list[tuple[int, in
         return ([("w", k) for k in range(1, p + 1)] + [("w", s * k) for k in range(1, P + 1)]
                 + [("e", k) for k in range(1, q + 1)] + [("e", s * k) for k in range(1, Q + 1)])
 
-    feasible = []
-    for order in grid:
-        p, q, P, Q = order
-        if (q or Q) and m == 0:
-            continue
-        feasible.append(order)
-    if not feasible:
-        return None
-    def reach(order):
-        return max((k for _, k in lags_of(*order)), default=0)
-
+    feasible = [o for o in grid if m > 0 or not (o[1] or o[3])]
+    reach = {(p, q, P, Q): max(p, q, s * P, s * Q) for p, q, P, Q in feasible}
     # Orders are compared on the same points. Where a series is short, those that look back furthest go first.
-    while feasible and n - m - max(map(reach, feasible)) < max(len(lags_of(*o)) for o in feasible) + 3:
-        longest = max(map(reach, feasible))
-        feasible = [o for o in feasible if reach(o) < longest]
+    while feasible and n - m - max(reach[o] for o in feasible) < max(map(sum, feasible)) + 3:
+        longest = max(reach[o] for o in feasible)
+        feasible = [o for o in feasible if reach[o] < longest]
     if not feasible:
         return None
-    t0 = m + max(map(reach, feasible))
+    t0 = m + max(reach[o] for o in feasible)
     if n - t0 < 3:
         return None
     t = np.arange(t0, n)
     best = None
-    for order in feasible:
-        lags = lags_of(*order)
+    least = _least_aic(w, e0, t, s, feasible)
+    for i in np.argsort(least, kind="stable"):
+        if best is not None and least[i] > best[0]:
+            break
+        lags = lags_of(*feasible[i])
         if lags:
             X = np.column_stack([(w if src == "w" else e0)[t - k] for src, k in lags])
             beta = np.linalg.lstsq(X, w[t], rcond=None)[0]
@@ -222,15 +249,16 @@ def fit_seasonal(y: np.ndarray, s: int, d: int, D: int, grid: list[tuple[int, in
         sigma2 = float(resid @ resid) / len(t)
         if not np.isfinite(sigma2):
             continue
-        aic = len(t) * math.log(max(sigma2, 1e-12)) + 2 * (len(lags) + 1)
-        if best is None or aic < best[1]:
+        aic = _aic(sigma2, len(t), len(lags))
+        if best is None or (aic, i) < best[:2]:  # of equally good orders the first one of the grid
             own, shocks = ([(k, b) for b, (src, k) in zip(beta, lags) if src == kind] for kind in "we")
             if (_settles([k for k, _ in own], np.array([b for _, b in own]))
                     and _settles([k for k, _ in shocks], np.array([-b for _, b in shocks]))):
-                best = (order, aic, beta, lags)
+                best = (aic, i, beta, lags)
     if best is None:
         return None
-    order, aic, beta, lags = best
+    aic, i, beta, lags = best
+    order = feasible[i]
     wx, ex = list(w), list(e0)
     for _ in range(horizon):
         v = sum(b * (wx if src == "w" else ex)[len(wx) - k] for b, (src, k) in zip(beta, lags))
