@@ -89,6 +89,18 @@ def test_seasonal_model_continues_a_weekly_pattern():
     assert np.allclose(forecast, np.tile([5, 1, 2, 8, 3, 0, 4], 2), atol=1e-6)
 
 
+def test_seasonal_search_takes_products_together(spark):
+    rows = [(f"P{k}", dt.date(2024, 1, 1) + dt.timedelta(days=i), float((i * (k + 3)) % 7 + i % 3)) for k in range(6) for i in reversed(range(40 if k else 9))]
+    found = arima.seasonal_search(spark.createDataFrame(rows, "stock_code string, date date, quantity double"), 7, 3, arima.order_grid(1, 1, 1, 1), 1, 1, min_points=10)
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().toString()
+    for row in found.collect():
+        y = np.array([q for code, _, q in reversed(rows) if code == row.stock_code])
+        order, _, forecast, _ = (arima.fit_seasonal(y, 7, 1, 1, arima.order_grid(1, 1, 1, 1), 3) if len(y) >= 10 else ((None,) * 4, 0, None, 0))
+        assert (row.p, row.q, row.sp, row.sq) == order and row.n_points == len(y)
+        assert row.forecast == (None if forecast is None else forecast.tolist())
+    assert found.count() == 6
+
+
 def test_seasonal_search_estimates_few_orders(monkeypatch):
     estimate, calls = np.linalg.lstsq, []
     monkeypatch.setattr(np.linalg, "lstsq", lambda *a, **k: calls.append(1) or estimate(*a, **k))

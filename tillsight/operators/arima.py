@@ -8,8 +8,8 @@ vectorised solve per batch of products finishes the fit and the forecast.
 Seasonal models use two-stage (Hannan-Rissanen) regression: a long
 autoregression estimates the innovations, then the differenced series is
 regressed on its own and the innovations' regular and seasonal lags. Orders
-are chosen by AIC over a bounded grid on a common set of rows. Each product
-is one grouped task over its (short, aggregated) series.
+are chosen by AIC over a bounded grid on a common set of rows. A Python task
+takes the (short, aggregated) series of several products at a time.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import for_fits
+from .demand import fit_groups
 
 # ---------------------------------------------------------------------------
 # ARIMA(p, 1, 0) by conditional least squares, reduced in Spark
@@ -274,6 +274,7 @@ def order_grid(p_max: int, q_max: int, P_max: int, Q_max: int) -> list[tuple[int
     return list(itertools.product(range(p_max + 1), range(q_max + 1), range(P_max + 1), range(Q_max + 1)))
 
 
+TOGETHER = 50  # products that a task takes at a time
 SEASONAL_SCHEMA = ("stock_code string, status string, n_points int, p int, d int, q int, sp int, sd int, sq int, "
                    "period int, aic double, coefficients array<double>, forecast array<double>, "
                    "actual array<double>")
@@ -287,10 +288,9 @@ def seasonal_search(series: DataFrame, period: int, horizon: int, grid: list[tup
     ``d``/``D`` of None are chosen by test. With ``holdout`` > 0 the last
     ``holdout`` points are left out of the fit and returned as ``actual``.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
+    def fitted(pdf: pd.DataFrame) -> dict:
         code = pdf["stock_code"].iloc[0]
-        y = pdf[value].to_numpy(float)
+        y = pdf[value].to_numpy(float)[np.argsort(pdf[order].to_numpy(), kind="stable")]
         n = len(y)
         actual = None
         if holdout:
@@ -298,7 +298,7 @@ def seasonal_search(series: DataFrame, period: int, horizon: int, grid: list[tup
         row = dict(stock_code=code, status="short", n_points=n, p=None, d=None, q=None, sp=None, sd=None, sq=None,
                    period=period, aic=None, coefficients=None, forecast=None, actual=actual)
         if n < min_points:
-            return pd.DataFrame([row])
+            return row
         dd, DD = (d, D) if d is not None and D is not None else choose_differencing(y, period)
         try:
             fit = fit_seasonal(y, period, dd, DD, grid, horizon)
@@ -306,11 +306,11 @@ def seasonal_search(series: DataFrame, period: int, horizon: int, grid: list[tup
             fit = None
         if fit is None:
             row["status"] = "failed"
-            return pd.DataFrame([row])
+            return row
         (p, q, P, Q), aic, forecast, beta = fit
         row.update(status="ok", p=p, d=dd, q=q, sp=P, sd=DD, sq=Q, aic=float(aic),
                    coefficients=[float(b) for b in beta], forecast=[float(f) for f in forecast])
-        return pd.DataFrame([row])
+        return row
 
-    return (for_fits(series.select("stock_code", order, value), "stock_code")
-            .groupBy("stock_code").applyInPandas(run, SEASONAL_SCHEMA))
+    return fit_groups(series.select("stock_code", order, value), ["stock_code"],
+                      lambda products: pd.DataFrame([fitted(p) for p in products]), SEASONAL_SCHEMA, TOGETHER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import round_half_even, strip_edges, utc_date, zero_if_missing
+from ..session import new_output_path
 from .arima import order_grid, seasonal_search
 from .cleaning import dated_lines
 from .series import trailing_daily
@@ -21,6 +22,13 @@ def plan_lines(lines: DataFrame) -> DataFrame:
     return clean.select(strip_edges("stock_code").alias("stock_code"), "invoice_ts", zero_if_missing("quantity").alias("quantity"))
 
 
+def stored_plan_lines(lines: DataFrame) -> DataFrame:
+    """``plan_lines`` written once, for jobs that read them for models and for plans."""
+    path = new_output_path(lines.sparkSession, "plan_lines")
+    plan_lines(lines).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def plan_series(lines: DataFrame) -> DataFrame:
     """The daily net quantities that plans are made from; see ``trailing_daily``."""
     return trailing_daily(plan_lines(lines), SERIES_DAYS)
@@ -35,19 +43,20 @@ def daily_seasonal_models(series: DataFrame, horizon: int = 14, min_active_days:
             .withColumn("fitted_at", F.current_timestamp()))
 
 
-def stock_plan(lines: DataFrame, start, horizon: int = 14, min_active_days: int = 14, models: DataFrame | None = None):
+def stock_plan(lines: DataFrame, start, horizon: int = 14, min_active_days: int = 14, models: DataFrame | None = None,
+               sold: DataFrame | None = None):
     """Per-day plan rows and the model table.
 
     Days are ``start`` .. ``start + horizon - 1``. Model days need
     ``max(0, round_half_even(forecast))``. In the fallback the daily mean of the
     last 31 days, 1 at least, is the average need, and each day needs it
     rounded. A stored model table can be passed in ``models`` to plan without
-    refitting.
+    refitting, and stored plan lines in ``sold`` so that lines are not cleaned again.
     """
-    series = plan_series(lines)
+    sold = plan_lines(lines) if sold is None else sold
     if models is None:
-        models = daily_seasonal_models(series, horizon, min_active_days)
-    per_code = trailing_daily(plan_lines(lines), FALLBACK_DAYS).groupBy("stock_code").agg(
+        models = daily_seasonal_models(trailing_daily(sold, SERIES_DAYS), horizon, min_active_days)
+    per_code = trailing_daily(sold, FALLBACK_DAYS).groupBy("stock_code").agg(
         F.greatest(F.lit(1.0), F.avg("quantity")).alias("recent_mean"), F.max(utc_date("last_ts")).alias("history_end"))
     fitted = models.where(F.col("status") == "ok").select("stock_code", "forecast")
     joined = per_code.join(fitted, "stock_code", "left")

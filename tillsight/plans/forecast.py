@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions import strip_edges, utc_date
 from ..operators import reports, series
 from ..operators.arima import ar_difference_forecast, order_grid, seasonal_search
-from ..operators.stockplan import daily_seasonal_models, plan_series
+from ..operators.stockplan import daily_seasonal_models, plan_series, stored_plan_lines
 from ..operators.stockplan import stock_plan as _stock_plan
 from ..session import table_path
 from ..sources.sinks import read_keyed_table, write_keyed_table
@@ -80,11 +80,12 @@ def stock_plan(spark: SparkSession, data_dir: str, horizon: int = 14, out_dir: s
     Returns the stored per-day plan.
     """
     lines = invoice_lines(spark, data_dir)
-    plan, models = _stock_plan(lines, _plan_start(lines), horizon)
+    sold = stored_plan_lines(lines)
+    plan, models = _stock_plan(lines, _plan_start(lines), horizon, sold=sold)
     root = out_dir or os.path.dirname(table_path(spark, "stock_plan", data_dir))
     write_keyed_table(models, os.path.join(root, "stock_plan_models"), ["stock_code"])
     stored_models = read_keyed_table(spark, os.path.join(root, "stock_plan_models"))
-    plan, _ = _stock_plan(lines, _plan_start(lines), horizon, models=stored_models)
+    plan, _ = _stock_plan(lines, _plan_start(lines), horizon, models=stored_models, sold=sold)
     write_keyed_table(plan, os.path.join(root, "stock_plan_days"), ["stock_code", "date"])
     days = read_keyed_table(spark, os.path.join(root, "stock_plan_days"))
     products = days.groupBy("stock_code").agg(

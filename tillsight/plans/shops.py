@@ -9,7 +9,8 @@ from ..functions import strip_edges, utc_date, zero_if_missing
 from ..operators import measured, series, shops, tags
 from ..operators import footfall as footfall_ops
 from ..operators.cleaning import dated_lines
-from ..operators.stockplan import daily_seasonal_models, plan_series, stock_plan
+from ..operators.series import trailing_daily
+from ..operators.stockplan import SERIES_DAYS, daily_seasonal_models, stock_plan, stored_plan_lines
 from ..session import table_path
 from ..sources.sinks import read_keyed_table, write_keyed_table
 from ..sources.tables import frames, invoice_lines, read_table, scan_lines, tag_map
@@ -63,11 +64,12 @@ def stock_plan_backtest(spark: SparkSession, data_dir: str, horizon: int = 14) -
     cut = F.date_sub(lines.select(F.max(utc_date("invoice_ts"))).scalar(), horizon)
     known = lines.where(utc_date("invoice_ts") <= cut)
     path = table_path(spark, "backtest_models", data_dir)
-    write_keyed_table(daily_seasonal_models(plan_series(known), horizon), path, ["stock_code"])
+    sold = stored_plan_lines(known)
+    write_keyed_table(daily_seasonal_models(trailing_daily(sold, SERIES_DAYS), horizon), path, ["stock_code"])
     models = read_keyed_table(spark, path)
     start = F.date_add(cut, 1)
-    plans = stock_plan(known, start, horizon, models=models)[0].where("method = 'model'").unionByName(
-        stock_plan(known, start, horizon, models=models.limit(0))[0])
+    plans = stock_plan(known, start, horizon, models=models, sold=sold)[0].where("method = 'model'").unionByName(
+        stock_plan(known, start, horizon, models=models.limit(0), sold=sold)[0])
     later = dated_lines(lines.where(utc_date("invoice_ts") > cut), ["stock_code", "invoice_ts", "quantity"])
     sold = later.groupBy(strip_edges("stock_code").alias("stock_code"), utc_date("invoice_ts").alias("date")).agg(
         F.sum(zero_if_missing("quantity")).alias("sold"))
